@@ -322,3 +322,254 @@ def accuracy_by_set(spark, base_dir):
     """Accuracy of the credit-amount rule flag per sample set."""
     apps = with_sets(load_applications(spark, base_dir))
     return V.accuracy_by_group(apps.withColumn("rule_flag", rule_flag(apps)), "sample_set", "rule_flag", LABEL)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the jobs with a fixed result, run by the
+# tests on the same Parquet tables.
+
+APPS_SQL = """SELECT * REPLACE (CASE WHEN isfinite(credit_amount) OR isinf(credit_amount) THEN credit_amount END AS credit_amount)
+FROM applications"""
+
+SETS_SQL = f"""SELECT *, CASE WHEN month = '{OOT_MONTH}' THEN 'oot'
+  WHEN ((app_id % 2147483647) * 48271 + {SPLIT_SEED}) % 2147483647 % 100 < {int(TRAIN_SHARE * 100)} THEN 'train'
+  ELSE 'valid' END AS sample_set FROM ({APPS_SQL})"""
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _num_long(src: str = "a", extra: str = "creditability, month") -> str:
+    return _union([f"SELECT app_id, '{f}' AS feature, CAST({f} AS DOUBLE) AS x, {extra} FROM {src}" for f in NUMERIC])
+
+
+def _cat_long(src: str = "a", extra: str = "creditability", feats=CATEGORICAL) -> str:
+    return _union([f"SELECT app_id, '{f}' AS feature, CAST({f} AS VARCHAR) AS level, {extra} FROM {src}"
+                   for f in feats])
+
+
+_EDGES = f"""edges AS (
+  SELECT feature, list_distinct(quantile_cont(x, [1/6, 2/6, 3/6, 4/6, 5/6])) AS e
+  FROM nl WHERE x IS NOT NULL GROUP BY feature)"""
+
+_BINNED = f"""WITH a AS ({APPS_SQL}), nl AS ({_num_long()}), {_EDGES},
+binned AS (
+  SELECT nl.*, CAST(CASE WHEN x IS NULL THEN -1 ELSE len(list_filter(e, lambda v: v <= x)) END AS INTEGER) AS bin
+  FROM nl JOIN edges USING (feature))"""
+
+SCORECARD_HEAD_SQL = """SELECT creditability, app_id, month, status_of_existing_checking_account, duration_in_month
+FROM applications ORDER BY app_id LIMIT 5"""
+
+SAMPLE_SET_SPLIT_SQL = f"SELECT app_id, sample_set FROM ({SETS_SQL})"
+
+MISSRATE_BY_MONTH_SQL = f"""WITH a AS ({APPS_SQL}),
+l AS ({_union([f"SELECT month, '{f}' AS feature, CAST({f} IS NULL AS DOUBLE) AS m FROM a WHERE month IS NOT NULL"
+               for f in NUMERIC + CATEGORICAL])}),
+r AS (SELECT feature, month, avg(m) AS miss_rate FROM l GROUP BY feature, month)
+SELECT feature, month, miss_rate, stddev_samp(miss_rate) OVER (PARTITION BY feature) AS miss_rate_std FROM r"""
+
+IMPUTE_MEAN_SQL = f"""WITH a AS ({APPS_SQL})
+SELECT app_id, {", ".join(f"coalesce(CAST({f} AS DOUBLE), (SELECT avg({f}) FROM a)) AS {f}" for f in NUMERIC)} FROM a"""
+
+SCALE_MINMAX_SQL = f"""WITH a AS ({APPS_SQL}),
+s AS (SELECT {", ".join(f"min({f}) AS lo_{i}, max({f}) AS hi_{i}" for i, f in enumerate(NUMERIC))} FROM a)
+SELECT app_id, {", ".join(
+    f"CASE WHEN {f} IS NULL THEN NULL WHEN hi_{i} = lo_{i} THEN 0.0 ELSE ({f} - lo_{i}) / (hi_{i} - lo_{i}) END AS {f}"
+    for i, f in enumerate(NUMERIC))} FROM a, s"""
+
+SCALE_STANDARD_SQL = f"""WITH a AS ({APPS_SQL}),
+s AS (SELECT {", ".join(f"avg({f}) AS mu_{i}, stddev_pop({f}) AS sd_{i}" for i, f in enumerate(NUMERIC))} FROM a)
+SELECT app_id, {", ".join(
+    f"CASE WHEN {f} IS NULL THEN NULL WHEN sd_{i} = 0 THEN 0.0 ELSE ({f} - mu_{i}) / sd_{i} END AS {f}"
+    for i, f in enumerate(NUMERIC))} FROM a, s"""
+
+BIN_QUANTILE_SQL = f"""{_BINNED} SELECT app_id, feature, bin FROM binned"""
+
+BIN_SUMMARY_SQL = f"""{_BINNED}
+SELECT feature, bin, count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS share,
+  avg(creditability) AS bad_rate FROM binned GROUP BY feature, bin"""
+
+_STEP = """WITH a AS ({apps}),
+m AS (SELECT min(credit_amount) AS lo, (max(credit_amount) - min(credit_amount)) / 6 AS w FROM a),
+e AS (SELECT [lo + w, lo + 2 * w, lo + 3 * w, lo + 4 * w, lo + 5 * w] AS edges FROM m),
+b AS (SELECT a.app_id, a.creditability, CASE WHEN credit_amount IS NULL THEN NULL
+        ELSE CAST(len(list_filter(edges, lambda v: v <= credit_amount)) AS INTEGER) END AS bin, edges FROM a, e),
+lab AS (SELECT app_id, creditability, bin,
+  CASE WHEN bin IS NULL THEN NULL ELSE lpad(CAST(bin AS VARCHAR), 2, '0') || '.[' ||
+    CASE WHEN bin = 0 THEN '-inf' ELSE CAST(edges[bin] AS VARCHAR) END || ' ~ ' ||
+    CASE WHEN bin = 5 THEN 'inf' ELSE CAST(edges[bin + 1] AS VARCHAR) END || ')' END AS label FROM b)"""
+_STEP = _STEP.format(apps=APPS_SQL)
+
+BIN_STEP_LABELS_SQL = f"{_STEP} SELECT app_id, bin, label FROM lab"
+
+CROSSTAB_MARGINS_SQL = f"""{_STEP}
+SELECT coalesce(label, 'All') AS level, count(*) FILTER (creditability = 0) AS n0,
+  count(*) FILTER (creditability = 1) AS n1, count(*) AS "all"
+FROM lab WHERE label IS NOT NULL GROUP BY ROLLUP (label)"""
+
+IV_TABLE_SQL = f"""{_STEP},
+ct AS (SELECT coalesce(label, 'All') AS var_level, count(*) FILTER (creditability = 0) AS good,
+  count(*) FILTER (creditability = 1) AS bad, count(*) AS total
+  FROM lab WHERE label IS NOT NULL GROUP BY ROLLUP (label)),
+t AS (SELECT ct.*, (SELECT count(*) FROM a) AS n,
+  bad / max(CASE WHEN var_level = 'All' THEN bad END) OVER () AS p,
+  good / max(CASE WHEN var_level = 'All' THEN good END) OVER () AS q FROM ct),
+w AS (SELECT *, CASE WHEN var_level = 'All' THEN 0.0 WHEN p > 0 AND q > 0 THEN ln(p / q) END AS woe FROM t)
+SELECT 'credit_amount' AS varname, var_level, good, bad, total, total / n AS factor_per,
+  CASE WHEN total > 0 THEN bad / total END AS bad_per, p, q, woe,
+  coalesce(sum(CASE WHEN var_level <> 'All' AND woe IS NOT NULL THEN (p - q) * woe END) OVER (), 0.0) AS iv
+FROM w"""
+
+CREDIT_AMOUNT_RULE_SQL = f"""SELECT app_id, CASE WHEN credit_amount > {RULE_THRESHOLD} THEN 1 ELSE 0 END AS rule_flag
+FROM ({APPS_SQL})"""
+
+IV_ALL_FEATURES_SQL = f"""{_BINNED},
+lv AS (SELECT feature, CAST(bin AS VARCHAR) AS level, creditability FROM binned
+       UNION ALL SELECT feature, level, creditability FROM ({_cat_long()})),
+c AS (SELECT feature, level, count(*) FILTER (creditability = 1) AS b, count(*) FILTER (creditability = 0) AS g
+      FROM lv GROUP BY feature, level),
+pq AS (SELECT feature, b / sum(b) OVER (PARTITION BY feature) AS p, g / sum(g) OVER (PARTITION BY feature) AS q FROM c),
+iv AS (SELECT feature, coalesce(sum(CASE WHEN p > 0 AND q > 0 THEN (p - q) * ln(p / q) END), 0.0) AS iv
+       FROM pq GROUP BY feature)
+SELECT feature, iv, CAST(row_number() OVER (ORDER BY iv DESC, feature) AS INTEGER) AS rank FROM iv WHERE iv > 0.1"""
+
+_TRAIN_LONG = f"""WITH a AS ({SETS_SQL}),
+l AS ({_cat_long(extra="creditability, sample_set", feats=NUMERIC + CATEGORICAL)}),
+t AS (SELECT * FROM l WHERE sample_set = 'train')"""
+
+WOE_ENCODE_SQL = f"""{_TRAIN_LONG},
+c AS (SELECT feature, level, count(*) FILTER (creditability = 1) AS b, count(*) FILTER (creditability = 0) AS g
+      FROM t GROUP BY feature, level),
+w AS (SELECT feature, level, ln(((b + 1) / (sum(b) OVER (PARTITION BY feature) + 2))
+        / ((g + 1) / (sum(g) OVER (PARTITION BY feature) + 2))) AS woe FROM c)
+SELECT l.app_id, l.feature, coalesce(w.woe, 0.0) AS woe
+FROM l LEFT JOIN w ON l.feature = w.feature AND l.level IS NOT DISTINCT FROM w.level"""
+
+TARGET_ENCODE_SQL = f"""{_TRAIN_LONG},
+lc AS (SELECT * FROM l WHERE feature IN ({", ".join(f"'{c}'" for c in CATEGORICAL)})),
+pr AS (SELECT avg(creditability) AS prior FROM a WHERE sample_set = 'train'),
+c AS (SELECT feature, level, count(*) AS n, avg(creditability) AS m FROM t
+      WHERE feature IN ({", ".join(f"'{c}'" for c in CATEGORICAL)}) GROUP BY feature, level),
+e AS (SELECT feature, level, CASE WHEN n = 1 THEN prior
+        ELSE prior * (1 - 1 / (1 + exp(-(n - 1)))) + m / (1 + exp(-(n - 1))) END AS code FROM c, pr)
+SELECT lc.app_id, lc.feature, coalesce(e.code, (SELECT prior FROM pr)) AS code
+FROM lc LEFT JOIN e ON lc.feature = e.feature AND lc.level IS NOT DISTINCT FROM e.level"""
+
+PSI_FEATURES_SQL = f"""{_BINNED},
+base AS (SELECT app_id FROM a ORDER BY app_id LIMIT 500),
+m AS (SELECT binned.*, app_id IN (SELECT app_id FROM base) AS is_base FROM binned),
+c AS (SELECT feature, bin, count(*) FILTER (is_base) AS cb, count(*) FILTER (NOT is_base) AS ct FROM m GROUP BY ALL),
+s AS (SELECT feature, cb / sum(cb) OVER (PARTITION BY feature) AS b, ct / sum(ct) OVER (PARTITION BY feature) AS t FROM c),
+p AS (SELECT feature, coalesce(sum(CASE WHEN b > 0 AND t > 0 THEN (t - b) * ln(t / b) END), 0.0) AS psi
+      FROM s GROUP BY feature)
+SELECT feature, psi, psi < 0.1 AS keep FROM p"""
+
+BADRATE_BY_MONTH_SQL = f"""{_BINNED}
+SELECT feature, bin, month, avg(creditability) AS bad_rate, count(*) AS rows
+FROM binned WHERE month IS NOT NULL GROUP BY feature, bin, month"""
+
+BADRATE_RANK_VARIATION_SQL = f"""{_BINNED},
+bm AS (SELECT feature, bin, month, avg(creditability) AS bad_rate FROM binned WHERE month IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY feature, month ORDER BY bad_rate)
+        + (count(*) OVER (PARTITION BY feature, month, bad_rate) - 1) / 2.0 AS r FROM bm),
+sd AS (SELECT feature, bin, stddev_samp(r) AS sd FROM r GROUP BY feature, bin),
+v AS (SELECT feature, avg(sd) AS variation FROM sd GROUP BY feature)
+SELECT feature, variation, coalesce(variation < 0.8, false) AS keep FROM v"""
+
+LABEL_ENCODE_SQL = f"""WITH a AS ({APPS_SQL}),
+l AS (SELECT app_id, feature, coalesce(level, 'nan') AS level FROM ({_cat_long(extra="1 AS one")})),
+lv AS (SELECT DISTINCT feature, level FROM l),
+c AS (SELECT feature, level, CAST(row_number() OVER (PARTITION BY feature ORDER BY level COLLATE "C") - 1 AS INTEGER)
+      AS code FROM lv)
+SELECT l.app_id, l.feature, l.level, c.code FROM l JOIN c USING (feature, level)"""
+
+ORDINAL_ENCODE_SEEN_SQL = f"""{_TRAIN_LONG},
+f AS (SELECT feature, level, min(app_id) AS first FROM t WHERE level IS NOT NULL
+      AND feature IN ({", ".join(f"'{c}'" for c in CATEGORICAL)}) GROUP BY feature, level),
+c AS (SELECT feature, level, CAST(row_number() OVER (PARTITION BY feature ORDER BY first, level) AS INTEGER) AS code FROM f)
+SELECT l.app_id, l.feature, CAST(CASE WHEN l.level IS NULL THEN -2 WHEN c.code IS NULL THEN -1 ELSE c.code END AS INTEGER)
+  AS code
+FROM l LEFT JOIN c ON l.feature = c.feature AND l.level = c.level
+WHERE l.feature IN ({", ".join(f"'{c}'" for c in CATEGORICAL)})"""
+
+ONE_HOT_NAMED_SQL = f"""{_TRAIN_LONG},
+lc AS (SELECT * FROM l WHERE feature IN ({", ".join(f"'{c}'" for c in CATEGORICAL)})),
+lv AS (SELECT DISTINCT feature, level FROM t WHERE level IS NOT NULL
+       AND feature IN ({", ".join(f"'{c}'" for c in CATEGORICAL)})),
+ind AS (SELECT feature, feature || '_' || level AS indicator, level, 0 AS kind FROM lv
+        UNION ALL SELECT DISTINCT feature, feature || '_-1', NULL, 1 FROM lc
+        UNION ALL SELECT DISTINCT feature, feature || '_nan', NULL, 2 FROM lc)
+SELECT lc.app_id, lc.feature, ind.indicator,
+  CAST(CASE WHEN ind.kind = 0 THEN lc.level IS NOT DISTINCT FROM ind.level
+       WHEN ind.kind = 2 THEN lc.level IS NULL
+       ELSE lc.level IS NOT NULL AND NOT EXISTS (SELECT 1 FROM lv WHERE lv.feature = lc.feature AND lv.level = lc.level)
+  END AS INTEGER) AS value
+FROM lc JOIN ind ON lc.feature = ind.feature"""
+
+ONE_HOT_MATRIX_SQL = f"""{_TRAIN_LONG},
+lc AS (SELECT app_id, feature, coalesce(level, 'nan') AS level FROM l
+       WHERE feature IN ({", ".join(f"'{c}'" for c in CATEGORICAL)})),
+lv AS (SELECT DISTINCT feature, coalesce(level, 'nan') AS level FROM t
+       WHERE feature IN ({", ".join(f"'{c}'" for c in CATEGORICAL)}))
+SELECT lc.app_id, lc.feature, lv.level, CAST(lc.level = lv.level AS INTEGER) AS value
+FROM lc JOIN lv ON lc.feature = lv.feature"""
+
+_PAIRS = [(a, b) for i, a in enumerate(NUMERIC) for b in NUMERIC[i:]]
+
+CORR_PEARSON_SQL = f"""WITH a AS ({APPS_SQL}),
+p AS ({_union([f'''SELECT '{x}' AS f1, '{y}' AS f2,
+  CASE WHEN count({x} + {y}) >= 2 AND stddev_pop(CASE WHEN {y} IS NOT NULL THEN {x} END) > 0
+   AND stddev_pop(CASE WHEN {x} IS NOT NULL THEN {y} END) > 0 THEN corr({x}, {y}) END AS r,
+  count({x} + {y}) AS n FROM a''' for x, y in _PAIRS])})
+SELECT f1, f2, r, n FROM p UNION ALL SELECT f2, f1, r, n FROM p WHERE f1 <> f2"""
+
+CORR_SPEARMAN_SQL = f"""WITH a AS ({APPS_SQL}),
+p AS ({_union([f'''SELECT '{x}' AS f1, '{y}' AS f2,
+  CASE WHEN count(*) >= 2 AND stddev_pop(rx) > 0 AND stddev_pop(ry) > 0 THEN corr(rx, ry) END AS r, count(*) AS n
+  FROM (SELECT rank() OVER (ORDER BY {x}) + (count(*) OVER (PARTITION BY {x}) - 1) / 2.0 AS rx,
+               rank() OVER (ORDER BY {y}) + (count(*) OVER (PARTITION BY {y}) - 1) / 2.0 AS ry
+        FROM a WHERE {x} IS NOT NULL AND {y} IS NOT NULL)''' for x, y in _PAIRS])})
+SELECT f1, f2, r, n FROM p UNION ALL SELECT f2, f1, r, n FROM p WHERE f1 <> f2"""
+
+CHI2_SELECT_K_SQL = f"""WITH a AS ({APPS_SQL}),
+l AS ({_num_long(extra="creditability AS c")}),
+o AS (SELECT feature, c, count(*) AS rows, sum(coalesce(x, 0.0)) AS o FROM l GROUP BY feature, c),
+e AS (SELECT *, rows / sum(rows) OVER (PARTITION BY feature) * sum(o) OVER (PARTITION BY feature) AS e FROM o),
+s AS (SELECT feature, sum(CASE WHEN e <> 0 THEN (o - e) * (o - e) / e END) AS chi2 FROM e GROUP BY feature)
+SELECT feature, chi2, CAST(row_number() OVER (ORDER BY chi2 DESC NULLS LAST, feature) AS INTEGER) AS rank,
+  row_number() OVER (ORDER BY chi2 DESC NULLS LAST, feature) <= 5 AS selected FROM s"""
+
+FEATURE_TIME_CORRELATION_SQL = f"""WITH a AS (SELECT *, CAST(epoch(strptime(month || '-01', '%Y-%m-%d')) AS DOUBLE) AS t
+  FROM ({APPS_SQL}) WHERE month IS NOT NULL)
+{_union([f'''SELECT '{f}' AS feature, CASE WHEN stddev_pop(CASE WHEN {f} IS NOT NULL THEN t END) > 0
+  AND stddev_pop({f}) > 0 THEN corr({f}, t) END AS r FROM a''' for f in NUMERIC])}"""
+
+P_TO_SCORE_SQL = f"""WITH a AS ({APPS_SQL}),
+r AS (SELECT month, avg(creditability) AS p FROM a WHERE month IS NOT NULL GROUP BY month)
+SELECT month, p, CASE WHEN p > 0 AND p < 1 THEN
+  CAST(round_even(600 + 60 / ln(2) * ln(1 / 15) - 60 / ln(2) * ln(p / (1 - p)), 0) AS DOUBLE) END AS score FROM r"""
+
+AUC_EXACT_SQL = f"""WITH a AS ({APPS_SQL}),
+s AS (SELECT creditability AS y, rank() OVER (ORDER BY credit_amount)
+        + (count(*) OVER (PARTITION BY credit_amount) - 1) / 2.0 AS r FROM a WHERE credit_amount IS NOT NULL),
+t AS (SELECT count(*) FILTER (y = 1) AS n1, count(*) FILTER (y = 0) AS n0, sum(CASE WHEN y = 1 THEN r END) AS rs FROM s)
+SELECT n1, n0, CASE WHEN n1 > 0 AND n0 > 0 THEN (rs - n1 * (n1 + 1) / 2.0) / (n1 * n0) END AS auc FROM t"""
+
+ACCURACY_BY_SET_SQL = f"""WITH a AS ({SETS_SQL})
+SELECT sample_set, count(*) AS rows,
+  avg(CAST((CASE WHEN credit_amount > {RULE_THRESHOLD} THEN 1 ELSE 0 END) = creditability AS DOUBLE)) AS accuracy
+FROM a GROUP BY sample_set"""
+
+FEATURE_EVALUATION_SQL = """WITH o AS (SELECT * FROM order_features)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, 1 - avg(CAST(NOT (isfinite({c}) OR isinf({c})) OR {c} IS NULL AS DOUBLE)) AS cover_ratio,
+  CASE WHEN avg(CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END) <> 0 THEN stddev_pop(CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END)
+    / avg(CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END) END AS variation,
+  coalesce(stddev_pop(CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END) / nullif(avg(CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END), 0)
+    < 0.8, false) AS keep_variation FROM o"""
+    for c in ["orderv1_age", "orderv1_history_order_num", "orderv1_overdue_num", "orderv1_max_overdue_days",
+              "orderv1_mean_overdue_days", "orderv1_90_workday_application_amount_mean",
+              "orderv1_90_weekend_application_amount_mean", "orderv1_30_has_overdue_0_order_no_cnt",
+              "orderv1_180_has_overdue_1_application_amount_sum", "orderv1_365_application_amount_max",
+              "orderv1_365_application_term_mean"])
