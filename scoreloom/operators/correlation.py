@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import safe_corr
+from ..session import cut_lineage
 from .sequence import running_aggregates
 from .skew import salted_join
 
@@ -165,3 +166,88 @@ def chi2_scores(df: DataFrame, features: list[str], label: str, k: int = 5) -> D
     w = Window.orderBy(F.col("chi2").desc_nulls_last(), F.col("feature"))
     return scored.select("feature", "chi2", F.row_number().over(w).cast("int").alias("rank")) \
         .withColumn("selected", F.col("rank") <= k)
+
+
+def _dense_codes(cells: DataFrame, value: str) -> DataFrame:
+    """(pair, value, code): 0-based position of each distinct value within its pair."""
+    values = cells.select("pair", value).distinct()
+    run = running_aggregates(values, ["pair"], [value], pos_col="_code")
+    return run.select("pair", value, F.col("_code").alias(f"{value}_code"))
+
+
+def kendall_matrix(df: DataFrame, id_col: str, features: list[str]) -> DataFrame:
+    """(f1, f2, tau_b, n) for every ordered pair of features on the pair's complete rows.
+
+    tau_b = (C - D) / sqrt((P - Tx)(P - Ty)). Tied pairs (Tx, Ty, Txy) come
+    from value counts, and C = P - Tx - Ty + Txy - D, so only the discordant
+    count D needs pairs of rows, and those are never formed. Values are coded
+    by dense rank; a pair of rows with x_i < x_j and y_i > y_j differs first
+    (from the top bit) at exactly one bit level Lx of the x codes and one
+    level Ly of the y codes, with equal code prefixes above both levels, and
+    there row i has bits (0, 1) and row j has bits (1, 0). Every row is
+    therefore emitted once per (Lx, Ly) with its prefixes, and D is the sum
+    over (pair, Lx, Ly, prefixes) of count(0, 1) * count(1, 0): a plain sum
+    aggregation that combines map-side, so a hot prefix is never a hot task.
+    Rows are first reduced to distinct (a, b) cells with a weight.
+    """
+    spark = df.sparkSession
+    pairs = _pairs(features)
+    cells = pair_long(df, id_col, features).groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("w"))
+    cells = cut_lineage(cells)
+    coded = salted_join(cells, _dense_codes(cells, "a"), ["pair", "a"], spread_by=["b"])
+    coded = salted_join(coded, _dense_codes(cells, "b"), ["pair", "b"], spread_by=["a"])
+
+    dec = "decimal(38,0)"
+    w = F.col("w").cast(dec)
+
+    def half_pairs(c):
+        return F.sum(c.cast(dec) * (c.cast(dec) - F.lit(1)) / F.lit(2)).cast(dec)
+
+    totals = cells.groupBy("pair").agg(F.sum(w).alias("n"), half_pairs(F.col("w")).alias("txy"))
+    tx = cells.groupBy("pair", "a").agg(F.sum("w").alias("t")).groupBy("pair").agg(half_pairs(F.col("t")).alias("tx"))
+    ty = cells.groupBy("pair", "b").agg(F.sum("w").alias("t")).groupBy("pair").agg(half_pairs(F.col("t")).alias("ty"))
+
+    # bit widths per pair: one row per feature pair, a bounded table
+    widths = {r["pair"]: (max(1, int(r["ma"]).bit_length()), max(1, int(r["mb"]).bit_length()))
+              for r in coded.groupBy("pair").agg(F.max("a_code").alias("ma"), F.max("b_code").alias("mb")).collect()}
+    off_diagonal = [i for i, (a, b) in enumerate(pairs) if a != b and i in widths]
+    if off_diagonal:
+        bits_a = F.element_at(F.create_map(*[x for i in off_diagonal for x in (F.lit(i), F.lit(widths[i][0]))]),
+                              F.col("pair"))
+        bits_b = F.element_at(F.create_map(*[x for i in off_diagonal for x in (F.lit(i), F.lit(widths[i][1]))]),
+                              F.col("pair"))
+        levels = (coded.where(F.col("pair").isin(off_diagonal))
+                  .select("pair", "a_code", "b_code", "w", bits_b.alias("bb"),
+                          F.explode(F.sequence(F.lit(0), bits_a * bits_b - 1)).alias("_lvl"))
+                  .select("pair", "a_code", "b_code", "w",
+                          (F.col("_lvl") / F.col("bb")).cast("int").alias("lx"),
+                          F.pmod(F.col("_lvl"), F.col("bb")).alias("ly")))
+        split = (levels.select("pair", "lx", "ly", "w",
+                               F.expr("shiftright(a_code, lx + 1)").alias("gx"),
+                               F.expr("shiftright(b_code, ly + 1)").alias("gy"),
+                               F.expr("shiftright(a_code, lx) & 1").alias("bx"),
+                               F.expr("shiftright(b_code, ly) & 1").alias("by"))
+                 .where(F.col("bx") != F.col("by")))
+        cross = split.groupBy("pair", "lx", "ly", "gx", "gy").agg(
+            F.sum(F.when(F.col("bx") == 0, F.col("w")).otherwise(F.lit(0))).cast(dec).alias("c01"),
+            F.sum(F.when(F.col("bx") == 1, F.col("w")).otherwise(F.lit(0))).cast(dec).alias("c10"))
+        disc = cross.groupBy("pair").agg(F.sum(F.col("c01") * F.col("c10")).cast(dec).alias("d"))
+    else:
+        disc = spark.createDataFrame([], f"pair int, d {dec}")
+
+    n = F.col("n")
+    p = (n * (n - F.lit(1)) / F.lit(2)).cast(dec)
+    d = F.coalesce(F.col("d"), F.lit(0).cast(dec))
+    conc = p - F.col("tx") - F.col("ty") + F.col("txy") - d
+    denom = (p - F.col("tx")).cast("double") * (p - F.col("ty")).cast("double")
+    stats = (totals.join(tx, "pair").join(ty, "pair").join(disc, "pair", "left")
+             .select("pair", F.col("n").cast("bigint").alias("n"),
+                     F.when(denom > 0, (conc - d).cast("double") / F.sqrt(denom)).alias("tau_b")))
+    got = {r["pair"]: (r["tau_b"], r["n"]) for r in stats.collect()}
+    out = []
+    for i, (a, b) in enumerate(pairs):
+        tau, cnt = got.get(i, (None, 0))
+        out.append((a, b, tau, cnt))
+        if a != b:
+            out.append((b, a, tau, cnt))
+    return spark.createDataFrame(out, "f1 string, f2 string, tau_b double, n bigint")

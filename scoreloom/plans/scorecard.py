@@ -282,6 +282,11 @@ def corr_spearman(spark, base_dir):
     return C.spearman_matrix(load_applications(spark, base_dir), ID, NUMERIC)
 
 
+def corr_kendall(spark, base_dir):
+    """Kendall tau-b of every ordered pair of numeric features on the pair's complete rows."""
+    return C.kendall_matrix(load_applications(spark, base_dir), ID, NUMERIC)
+
+
 def pearson_pvalue(spark, base_dir):
     """n, r and the two-sided Student-t p-value of credit_amount against duration_in_month."""
     return C.pearson_with_pvalue(load_applications(spark, base_dir), "credit_amount", "duration_in_month")
@@ -532,6 +537,20 @@ p AS ({_union([f'''SELECT '{x}' AS f1, '{y}' AS f2,
         FROM a WHERE {x} IS NOT NULL AND {y} IS NOT NULL)''' for x, y in _PAIRS])})
 SELECT f1, f2, r, n FROM p UNION ALL SELECT f2, f1, r, n FROM p WHERE f1 <> f2"""
 
+# Kendall tau-b by comparing every pair of complete rows (the definition, quadratic in rows).
+CORR_KENDALL_SQL = f"""WITH a AS ({APPS_SQL}),
+p AS ({_union([f'''SELECT '{x}' AS f1, '{y}' AS f2, n,
+  CASE WHEN (np - tx) > 0 AND (np - ty) > 0 THEN (c - d) / sqrt((np - tx) * (np - ty)) END AS tau_b
+  FROM (SELECT count(*) AS n, count(*) * (count(*) - 1) / 2.0 AS np FROM a WHERE {x} IS NOT NULL AND {y} IS NOT NULL),
+       (SELECT coalesce(sum(CASE WHEN sign(i.{x} - j.{x}) * sign(i.{y} - j.{y}) > 0 THEN 1 ELSE 0 END), 0) AS c,
+               coalesce(sum(CASE WHEN sign(i.{x} - j.{x}) * sign(i.{y} - j.{y}) < 0 THEN 1 ELSE 0 END), 0) AS d,
+               coalesce(sum(CASE WHEN i.{x} = j.{x} THEN 1 ELSE 0 END), 0) AS tx,
+               coalesce(sum(CASE WHEN i.{y} = j.{y} THEN 1 ELSE 0 END), 0) AS ty
+        FROM a i JOIN a j ON i.app_id < j.app_id
+        WHERE i.{x} IS NOT NULL AND i.{y} IS NOT NULL AND j.{x} IS NOT NULL AND j.{y} IS NOT NULL)'''
+             for x, y in _PAIRS])})
+SELECT f1, f2, tau_b, n FROM p UNION ALL SELECT f2, f1, tau_b, n FROM p WHERE f1 <> f2"""
+
 CHI2_SELECT_K_SQL = f"""WITH a AS ({APPS_SQL}),
 l AS ({_num_long(extra="creditability AS c")}),
 o AS (SELECT feature, c, count(*) AS rows, sum(coalesce(x, 0.0)) AS o FROM l GROUP BY feature, c),

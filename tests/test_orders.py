@@ -45,8 +45,8 @@ def test_completed_years_leap_day(spark):
 def test_history_features_inclusive_cut_and_empty(spark):
     # Hand-made history: two orders of customer 1, none of customer 2.
     orders = spark.createDataFrame([
-        (1, "a", datetime.datetime(2020, 1, 1), 1, 5.0, "1990-01-02"),
-        (1, "b", datetime.datetime(2020, 1, 3), 0, 1.0, "1990-01-02"),
+        (1, "a", datetime.datetime(2020, 1, 1), 1, 5.0, "1990-01-04"),
+        (1, "b", datetime.datetime(2020, 1, 3), 0, 1.0, "1990-01-04"),
     ], "uid long, order_no string, create_time timestamp, has_overdue int, overdue_days double, birthday string")
     requests = spark.createDataFrame([
         (10, 1, datetime.datetime(2020, 1, 3)), (11, 1, datetime.datetime(2020, 1, 2)),
@@ -55,6 +55,7 @@ def test_history_features_inclusive_cut_and_empty(spark):
     from scoreloom.operators.history import manual_features_as_of
     got = {r.request_id: r for r in manual_features_as_of(orders, requests).collect()}
     assert got[10].f_history_order_num == 2 and got[10].f_max_overdue_days == 5.0
+    # the 30th birthday falls one day after the as-of time
     assert got[10].f_mean_overdue_days == 3.0 and got[10].f_age == 29
     assert got[11].f_history_order_num == 1 and got[11].f_overdue_num == 1
     for k in (12, 13, 14):
@@ -71,3 +72,36 @@ def test_books_flatten_and_features(spark, data_root):
     feats = P.books_manual_features(spark, base)
     assert feats.count() == books.count()
     assert feats.where("f_history_order_num = 0").count() == 0
+
+
+def test_stream_ingest_matches_batch_across_restarts(spark, data_root, tmp_path):
+    import pyarrow.parquet as pq
+    from scoreloom.sources.orders import CLEAN_ORDER_COLUMNS, clean_orders
+    from scoreloom.streaming.orders import read_clean_table, start_order_ingest
+
+    log = pq.read_table(os.path.join(data_root, "odd", "order_log.parquet")).to_pandas()
+    log = log.sort_values("ingested_at", kind="stable").reset_index(drop=True)
+    # uneven micro-batches in arrival order, then a late re-send of the earliest version of corrected orders
+    cuts = [0, 7, len(log) // 3, len(log) // 3 + 1, len(log)]
+    chunks = [log.iloc[a:b] for a, b in zip(cuts, cuts[1:])]
+    corrected = log[log.duplicated("order_no", keep=False)].drop_duplicates("order_no", keep="first")
+    chunks.append(corrected)
+    src, table, ckpt = tmp_path / "src", str(tmp_path / "table"), str(tmp_path / "ckpt")
+    src.mkdir()
+    for i, chunk in enumerate(chunks):
+        pq.write_table(pa_table(chunk), str(src / f"chunk_{i:03d}.parquet"))
+        # a new query per chunk: every run restarts from the checkpoint
+        start_order_ingest(spark, str(src), table, ckpt).awaitTermination()
+    # a restart with nothing new changes nothing
+    start_order_ingest(spark, str(src), table, ckpt).awaitTermination()
+
+    got = read_clean_table(spark, table)
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "order_log.parquet"))
+    want = clean_orders(raw).select(*CLEAN_ORDER_COLUMNS)
+    assert got.count() == got.select("order_no").distinct().count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def pa_table(frame):
+    import pyarrow as pa
+    return pa.Table.from_pandas(frame, preserve_index=False)
