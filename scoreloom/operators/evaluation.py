@@ -22,26 +22,30 @@ def p_to_score(p, pdo: float = 60.0, base: float = 600.0, odds: float = 1 / 15)
     return F.when(inside, F.bround(F.lit(a) - F.lit(b) * F.log(p / (1 - p)), 0)).cast("double")
 
 
-def auc_exact(df: DataFrame, score: str, label: str) -> DataFrame:
-    """One row (n1, n0, auc): Mann-Whitney form with average ranks for tied scores.
+def auc_exact(df: DataFrame, score: str, label: str, by: list[str] | None = None) -> DataFrame:
+    """(by..., n1, n0, auc): Mann-Whitney form with average ranks for tied scores.
 
-    Works from value counts; the running count over distinct scores is the
-    skew-safe ``running_aggregates`` (range slices), so no single task sees
-    all scores.
+    One row, or one row per group of ``by``. Works from value counts; the
+    running count over distinct scores is the skew-safe ``running_aggregates``
+    (range slices), so no single task sees all scores of a group.
     """
-    rows = df.where(F.col(score).isNotNull()).select(F.col(score).cast("double").alias("s"),
+    by = list(by or [])
+    rows = df.where(F.col(score).isNotNull()).select(*by, F.col(score).cast("double").alias("s"),
                                                      F.col(label).cast("int").alias("y"))
-    counts = rows.groupBy("s").agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col("y") == 1).alias("pos"))
-    counts = counts.withColumn("_k", F.lit(0))
-    run = running_aggregates(counts, ["_k"], ["s"], sums=["c"], pos_col="_vpos")
+    keys = by or ["_k"]
+    counts = rows.groupBy(*by, "s").agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col("y") == 1).alias("pos"))
+    if not by:
+        counts = counts.withColumn("_k", F.lit(0))
+    run = running_aggregates(counts, keys, ["s"], sums=["c"], pos_col="_vpos")
     avg_rank = F.col("run_sum_c") - F.col("c") + (F.col("c") + 1) / 2.0
-    agg = run.agg(F.sum(F.col("pos") * avg_rank).alias("rsum"), F.sum("pos").alias("n1"),
-                  F.sum(F.col("c") - F.col("pos")).alias("n0"))
+    aggs = [F.sum(F.col("pos") * avg_rank).alias("rsum"), F.sum("pos").alias("n1"),
+            F.sum(F.col("c") - F.col("pos")).alias("n0")]
+    agg = run.groupBy(*by).agg(*aggs) if by else run.agg(*aggs)
     n1, n0 = F.col("n1"), F.col("n0")
-    agg = agg.select(F.coalesce(n1, F.lit(0)).cast("bigint").alias("n1"),
+    agg = agg.select(*by, F.coalesce(n1, F.lit(0)).cast("bigint").alias("n1"),
                      F.coalesce(n0, F.lit(0)).cast("bigint").alias("n0"), "rsum")
-    return agg.select("n1", "n0", F.when((n1 > 0) & (n0 > 0),
-                                         (F.col("rsum") - n1 * (n1 + 1) / 2.0) / (n1 * n0)).alias("auc"))
+    return agg.select(*by, "n1", "n0", F.when((n1 > 0) & (n0 > 0),
+                                              (F.col("rsum") - n1 * (n1 + 1) / 2.0) / (n1 * n0)).alias("auc"))
 
 
 def accuracy_by_group(df: DataFrame, group: str, prediction: str, label: str) -> DataFrame:

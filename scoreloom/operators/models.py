@@ -13,15 +13,16 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .evaluation import auc_exact
@@ -141,13 +142,57 @@ def best_rounds(losses: list[float], patience: int) -> int:
     return best_i + 1
 
 
-def early_stopped_gbt(train: DataFrame, valid: DataFrame, max_rounds: int, patience: int, **params):
-    """Fit up to ``max_rounds`` trees; keep the count with the lowest validation log-loss (patience rule)."""
+def leaf_value_table(model) -> list[tuple]:
+    """(tree, leaf, weighted leaf value) of a tree ensemble, leaves numbered left to right as in
+    Spark's leaf index column; bounded by trees x 2^depth rows."""
+    rows = []
+    for t, (tree, wt) in enumerate(zip(model.trees, model.treeWeights)):
+        counter = [0]
+
+        def walk(node):
+            if node.getClass().getSimpleName() == "LeafNode":
+                rows.append((t, counter[0], float(wt * node.prediction())))
+                counter[0] += 1
+                return
+            walk(node.leftChild())
+            walk(node.rightChild())
+
+        walk(tree._java_obj.rootNode())
+    return rows
+
+
+def margin_by_round(model, df: DataFrame, id_col: str, label: str = "label") -> DataFrame:
+    """(id, label, round, margin): the ensemble margin of every row after each boosting round.
+
+    Leaf indices of all trees come from one transform; leaf values are a small
+    broadcast table; the running sum over trees is a window per row (as many
+    rows per id as trees).
+    """
+    values = df.sparkSession.createDataFrame(leaf_value_table(model), "tree int, leaf int, v double")
+    leaves = (model.copy().setLeafCol("_leaf").transform(df)
+              .select(id_col, label, F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"))
+              .select(id_col, label, F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")))
+    joined = leaves.join(F.broadcast(values), ["tree", "leaf"])
+    upto = Window.partitionBy(id_col).orderBy("tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(id_col, label, (F.col("tree") + 1).alias("round"), F.sum("v").over(upto).alias("margin"))
+
+
+def auc_by_round(model, valid: DataFrame, id_col: str, label: str = "label") -> list[float]:
+    """Exact validation AUC after each boosting round (one distributed job for all rounds)."""
+    margins = margin_by_round(model, valid, id_col, label)
+    got = {r["round"]: r["auc"] for r in auc_exact(margins, "margin", label, by=["round"]).collect()}
+    return [got.get(k + 1) for k in range(len(model.trees))]
+
+
+def early_stopped_gbt(train: DataFrame, valid: DataFrame, max_rounds: int, patience: int, id_col: str,
+                      **params):
+    """Fit up to ``max_rounds`` trees; keep the count with the highest validation AUC, stopping the
+    scan after ``patience`` rounds without a gain."""
     model = gbt(maxIter=max_rounds, **params).fit(train)
-    losses = list(model.evaluateEachIteration(valid))
-    rounds = best_rounds(losses, patience)
-    final = gbt(maxIter=rounds, **params).fit(train) if rounds < max_rounds else model
-    return final, rounds, losses
+    aucs = auc_by_round(model, valid, id_col)
+    rounds = best_rounds([-(a if a is not None else float("-inf")) for a in aucs], patience)
+    final = gbt(maxIter=rounds, **params).fit(train) if rounds < len(model.trees) else model
+    return final, rounds, aucs
 
 
 def cv_rounds(data: DataFrame, folds: int, max_rounds: int, patience: int, fold_col: str = "fold", **params):
@@ -185,17 +230,25 @@ def linear_svc(n_train: int, c: float) -> LinearSVC:
 
 def random_fourier(df: DataFrame, features: list[str], dims: int, gamma: float, seed: int,
                    out: str = "rff") -> DataFrame:
-    """z(x) = sqrt(2/D) cos(W x + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi): an RBF kernel in D columns."""
+    """z(x) = sqrt(2/D) cos(W x + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi): an RBF kernel in D columns.
+
+    The projection is one matrix product per Arrow batch (vectorised UDF);
+    W is a small fixed matrix shipped with the function.
+    """
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2 * gamma), size=(len(features), dims))
     b = rng.uniform(0, 2 * math.pi, size=dims)
     scale = math.sqrt(2.0 / dims)
-    cols = []
-    for k in range(dims):
-        lin = sum((F.col(f) * float(w[i, k]) for i, f in enumerate(features)), F.lit(float(b[k])))
-        cols.append((F.cos(lin) * scale).alias(f"_rff{k}"))
-    with_cols = df.select("*", *cols)
-    return assemble(with_cols, [f"_rff{k}" for k in range(dims)], out).drop(*[f"_rff{k}" for k in range(dims)])
+
+    @F.pandas_udf("array<double>")
+    def project(x: pd.Series) -> pd.Series:
+        if len(x) == 0:
+            return pd.Series([], dtype=object)
+        z = np.cos(np.vstack(x.to_numpy()).astype(float) @ w + b) * scale
+        return pd.Series(list(z))
+
+    x = F.array(*[F.col(f).cast("double") for f in features])
+    return df.withColumn(out, array_to_vector(project(x)))
 
 
 def mlp_early_stopped(train: DataFrame, valid: DataFrame, layers: list[int], chunk: int, max_iter: int,

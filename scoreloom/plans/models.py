@@ -153,10 +153,10 @@ BOOST_PARAMS = dict(stepSize=0.1, maxDepth=4, minInstancesPerNode=1, subsampling
 
 
 def boost_early_stop(spark, base_dir, max_rounds: int = 200, patience: int = 30):
-    """Boosted trees stopped when the validation loss has not improved for 30 rounds; AUC per set."""
+    """Boosted trees stopped when the validation AUC has not improved for 30 rounds; AUC per set."""
     data, _ = scorecard_features(spark, base_dir)
     train, valid = _split(data)
-    model, rounds, _ = M.early_stopped_gbt(train, valid, max_rounds, patience, **BOOST_PARAMS)
+    model, rounds, _ = M.early_stopped_gbt(train, valid, max_rounds, patience, S.ID, **BOOST_PARAMS)
     scored = model.transform(data).withColumn("p", M.positive_probability())
     return _metrics(spark, f"gbt_{rounds}_rounds", scored)
 

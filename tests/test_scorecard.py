@@ -12,7 +12,7 @@ WITH_SQL = [n for n in ["scorecard_head", "sample_set_split", "missrate_by_month
                         "credit_amount_rule", "crosstab_margins", "iv_all_features", "woe_encode", "target_encode",
                         "psi_features", "badrate_by_month", "badrate_rank_variation", "feature_evaluation",
                         "label_encode", "ordinal_encode_seen", "one_hot_named", "one_hot_matrix", "corr_pearson",
-                        "corr_spearman", "chi2_select_k", "feature_time_correlation", "p_to_score", "auc_exact",
+                        "corr_spearman", "corr_kendall", "chi2_select_k", "feature_time_correlation", "p_to_score", "auc_exact",
                         "accuracy_by_set"]]
 
 
