@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import completed_years, parse_birthday
+from ..functions.time import completed_years, gap_days, parse_birthday
 from .sequence import running_aggregates
 
 MANUAL_FEATURES = ["f_age", "f_history_order_num", "f_overdue_num",
@@ -89,3 +89,59 @@ def manual_features_grouped(history: DataFrame, key: str = "uid",
         key,
         completed_years(parse_birthday("_birthday"), F.col("_as_of")).alias("f_age"),
         "f_history_order_num", "f_overdue_num", "f_max_overdue_days", "f_mean_overdue_days")
+
+
+# Windowed features: look-back windows in days, category columns with the values
+# that split the history, and the measure columns with their aggregate functions.
+WINDOW_DAYS = [30, 90, 180, 365]
+WINDOW_CATEGORIES = {"has_overdue": [0, 1], "is_weekend": [0, 1]}
+WINDOW_MEASURES = {"order_no": ["cnt"], "application_amount": ["sum", "mean", "max", "min"]}
+
+
+def _window_aggregate(func: str, cond: F.Column, measure: F.Column) -> F.Column:
+    inside = F.when(cond, measure)
+    any_row = F.count_if(cond) > 0
+    if func == "cnt":
+        # rows in the cut, NULL measures included; NULL for an empty cut
+        return F.when(any_row, F.count_if(cond))
+    if func == "sum":
+        return F.when(any_row, F.sum(inside))
+    if func == "mean":
+        return F.avg(inside)
+    if func == "max":
+        return F.max(inside)
+    if func == "min":
+        return F.min(inside)
+    if func == "std":
+        return F.stddev_pop(inside)
+    raise ValueError(f"unknown aggregate {func}")
+
+
+def window_features_grouped(history: DataFrame, key: str = "uid", as_of: str = "back_time",
+                            time_col: str = "create_time", windows=None, categories=None, measures=None,
+                            prefix: str = "order_auto") -> DataFrame:
+    """Conditional aggregates per key over look-back windows, one hash aggregation.
+
+    ``history`` holds each key's rows inside its cut (time <= as-of) with the
+    as-of time on every row. A row is in window N when its whole-day gap to
+    the as-of time is below N. For every window, category value and measure
+    function the feature ``{prefix}_{N}_{category}_{value}_{measure}_{func}``
+    aggregates the rows of that cut; an empty cut gives NULL for every
+    function. All features are conditional aggregates of one ``groupBy(key)``
+    (partial aggregation map-side), so a customer with a large history costs
+    no more than its rows.
+    """
+    windows = windows or WINDOW_DAYS
+    categories = categories or WINDOW_CATEGORIES
+    measures = measures or WINDOW_MEASURES
+    gap = gap_days(F.col(as_of), F.col(time_col))
+    aggs = []
+    for n in windows:
+        for measure, funcs in measures.items():
+            for cat, values in categories.items():
+                for v in values:
+                    cond = (gap < F.lit(n)) & (F.col(cat) == F.lit(v))
+                    for func in funcs:
+                        aggs.append(_window_aggregate(func, cond, F.col(measure)).alias(
+                            f"{prefix}_{n}_{cat}_{v}_{measure}_{func}"))
+    return history.groupBy(key).agg(*aggs)

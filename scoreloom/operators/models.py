@@ -195,15 +195,22 @@ def early_stopped_gbt(train: DataFrame, valid: DataFrame, max_rounds: int, patie
     return final, rounds, aucs
 
 
-def cv_rounds(data: DataFrame, folds: int, max_rounds: int, patience: int, fold_col: str = "fold", **params):
-    """Boosting rounds by k-fold cross-validation: mean held-out log-loss per round, patience rule."""
-    total = None
-    for k in range(folds):
+def cv_rounds(data: DataFrame, folds: int, max_rounds: int, patience: int, id_col: str,
+              fold_col: str = "fold", **params):
+    """Boosting rounds by k-fold cross-validation: mean held-out AUC per round, patience rule.
+
+    The folds are fitted concurrently (independent Spark jobs); each fold's
+    AUC of every round comes from one job over its held-out rows.
+    """
+    def run(k):
         model = gbt(maxIter=max_rounds, **params).fit(data.where(F.col(fold_col) != k))
-        losses = np.array(model.evaluateEachIteration(data.where(F.col(fold_col) == k)))
-        total = losses if total is None else total + losses
-    mean = list(total / folds)
-    return best_rounds(mean, patience), mean
+        aucs = auc_by_round(model, data.where(F.col(fold_col) == k), id_col)
+        aucs += [aucs[-1]] * (max_rounds - len(aucs))  # a fit that stopped early keeps its last value
+        return np.array([a if a is not None else np.nan for a in aucs])
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        per_fold = list(pool.map(run, range(folds)))
+    mean = list(np.nanmean(np.vstack(per_fold), axis=0))
+    return best_rounds([-a for a in mean], patience), mean
 
 
 def evaluate_param_maps(train: DataFrame, valid: DataFrame, param_maps: list[dict], parallelism: int = 4):

@@ -149,7 +149,8 @@ def gbt_classifier(spark, base_dir):
         seed=SEED))
 
 
-BOOST_PARAMS = dict(stepSize=0.1, maxDepth=4, minInstancesPerNode=1, subsamplingRate=0.95, seed=1)
+# Baseline boosting parameters: rate 0.1, depth 4, minimum split gain 0.01, no row sampling.
+BOOST_PARAMS = dict(stepSize=0.1, maxDepth=4, minInfoGain=0.01, minInstancesPerNode=1, subsamplingRate=1.0, seed=1)
 
 
 def boost_early_stop(spark, base_dir, max_rounds: int = 200, patience: int = 30):
@@ -162,12 +163,13 @@ def boost_early_stop(spark, base_dir, max_rounds: int = 200, patience: int = 30)
 
 
 def cv_tree_count(spark, base_dir, folds: int = 3, max_rounds: int = 150, patience: int = 30):
-    """Boosting rounds chosen by 3-fold cross-validation (patience 30) on the train set."""
+    """Boosting rounds chosen by 3-fold cross-validation on the train set: the round with the best
+    mean held-out AUC, the scan stopping after 30 rounds without a gain."""
     data, _ = scorecard_features(spark, base_dir)
     train = data.where("sample_set = 'train'").withColumn("fold", F.pmod(F.xxhash64(S.ID), F.lit(folds)))
-    rounds, losses = M.cv_rounds(train, folds, max_rounds, patience, **BOOST_PARAMS)
-    return spark.createDataFrame([(rounds, float(losses[rounds - 1]), len(losses))],
-                                 "rounds int, cv_logloss double, rounds_evaluated int")
+    rounds, aucs = M.cv_rounds(train, folds, max_rounds, patience, S.ID, **BOOST_PARAMS)
+    return spark.createDataFrame([(rounds, float(aucs[rounds - 1]), len(aucs))],
+                                 "rounds int, cv_auc double, rounds_evaluated int")
 
 
 # Boosting grid: 2 x 2 x 2 x 2 x 2 x 1 = 32 combinations.

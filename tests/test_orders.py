@@ -105,3 +105,32 @@ def test_stream_ingest_matches_batch_across_restarts(spark, data_root, tmp_path)
 def pa_table(frame):
     import pyarrow as pa
     return pa.Table.from_pandas(frame, preserve_index=False)
+
+
+def test_books_window_features_match_row_by_row(spark, data_root):
+    import math
+
+    base = os.path.join(data_root, "odd")
+    got = {r["uid"]: r.asDict() for r in P.books_window_features(spark, base).collect()}
+    books = spark.read.parquet(os.path.join(base, "order_books.parquet"))
+    assert len(got) == books.count()
+    hist = P.books_window_history(books).toPandas()
+    some = 0
+    for uid, rows in hist.groupby("uid"):
+        gap = ((rows["back_time"] - rows["create_time"]).dt.total_seconds() // 86400).astype(int)
+        for n in (30, 90, 180, 365):
+            for cat in ("has_overdue", "is_weekend"):
+                for v in (0, 1):
+                    cut = rows[(gap < n) & (rows[cat] == v)]
+                    want = {"order_no_cnt": len(cut)}
+                    amounts = cut["application_amount"]
+                    want.update(application_amount_sum=amounts.sum(), application_amount_mean=amounts.mean(),
+                                application_amount_max=amounts.max(), application_amount_min=amounts.min())
+                    for name, value in want.items():
+                        col = f"order_auto_{n}_{cat}_{v}_{name}"
+                        if len(cut) == 0:
+                            assert got[uid][col] is None, col
+                        else:
+                            some += 1
+                            assert math.isclose(got[uid][col], value, rel_tol=1e-9, abs_tol=1e-9), (uid, col)
+    assert some > 0
