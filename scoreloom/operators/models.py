@@ -213,7 +213,7 @@ def cv_rounds(data: DataFrame, folds: int, max_rounds: int, patience: int, id_co
     return best_rounds([-a for a in mean], patience), mean
 
 
-def evaluate_param_maps(train: DataFrame, valid: DataFrame, param_maps: list[dict], parallelism: int = 4):
+def evaluate_param_maps(train: DataFrame, valid: DataFrame, param_maps: list[dict], parallelism: int = 8):
     """Fit one GBT per parameter map on train, exact AUC on valid; fits run concurrently."""
     def run(pm):
         model = gbt(**pm).fit(train)

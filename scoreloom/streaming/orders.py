@@ -55,6 +55,8 @@ def start_order_ingest(spark: SparkSession, source: str, table_dir: str, checkpo
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream from ``source`` (a folder or file pattern of raw order Parquet) into ``table_dir``.
 
+    A single file is streamed through a glob pattern that matches only it
+    (the file source needs a folder or a pattern).
     ``checkpoint`` must be a shared folder that survives restarts; restarting
     with the same checkpoint resumes after the last committed batch. With
     ``available_now`` the query processes what has arrived and stops.
@@ -62,13 +64,21 @@ def start_order_ingest(spark: SparkSession, source: str, table_dir: str, checkpo
     reader = spark.readStream.schema(RAW_ORDER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source)
+    stream = reader.parquet(single_file_pattern(source))
     writer = (stream.writeStream.foreachBatch(_upsert_batch(table_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def single_file_pattern(path: str) -> str:
+    """``dir/name.ext`` -> ``dir/name.ex[t]`` for a path ending in a file name; folders and patterns unchanged."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if "." not in name or any(ch in name for ch in "*?[{"):
+        return path
+    return path.rstrip("/")[:-1] + f"[{name[-1]}]"
+
+
 def _all_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
         return spark.read.schema(RAW_ORDER_SCHEMA).parquet(os.path.join(table_dir, VERSIONS))
