@@ -8,7 +8,7 @@ from scoreloom.operators import series as S
 from scoreloom.plans import series as P
 
 FIXED = ["series_basic_stats", "series_shape", "series_changes", "series_reoccurrence",
-         "series_strikes", "series_trend", "series_entropy"]
+         "series_strikes", "series_trend", "series_entropy", "series_peaks_quantiles"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -113,3 +113,30 @@ def _eq(a, b, tol=1e-9):
     if a is None or b is None:
         return a is None and b is None
     return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+
+
+def test_peaks_crossings_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from scoreloom.operators.series import peaks_crossings_quantiles, series_long
+    rng = np.random.default_rng(5)
+    rows = []
+    # made-up series: one long with repeated values, short ones, a constant one and a single point
+    lengths = {1: 130, 2: 7, 3: 2, 4: 1, 5: 40}
+    for uid, n in lengths.items():
+        vals = rng.integers(-3, 4, size=n).astype(float) if uid != 5 else np.full(n, 1.0)
+        rows += [(uid, i, float(v)) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "uid long, t long, v double")
+    got = {r["uid"]: r.asDict() for r in peaks_crossings_quantiles(series_long(df, "uid", ["t"], ["v"])).collect()}
+    for uid in lengths:
+        x = np.array([v for u, _, v in sorted(rows) if u == uid])
+        for m, name in ((-1, "neg1"), (0, "0"), (1, "1")):
+            assert got[uid][f"number_crossing_m{name}"] == np.where(np.diff(x > m))[0].size
+        for n in (1, 3, 5, 10, 50):
+            want = 0
+            for i in range(n, len(x) - n):
+                if all(x[i] > x[i - k] and x[i] > x[i + k] for k in range(1, n + 1)):
+                    want += 1
+            assert got[uid][f"number_peaks_n{n}"] == want, (uid, n)
+        for q in (0.1, 0.2, 0.3, 0.4, 0.6, 0.7, 0.8, 0.9):
+            assert abs(got[uid][f"quantile_q{int(round(q * 100))}"] - np.quantile(x, q)) < 1e-9
