@@ -211,22 +211,31 @@ def tune_random(spark, base_dir, trials: int = 13, rounds: int = 30, seed: int =
     return _tuning_report(spark, maps, M.evaluate_param_maps(train, valid, maps))
 
 
-def validation_curve(spark, base_dir, folds: int = 5):
-    """Train and validation accuracy (mean, population std over 5 folds) for 5 regularisation values."""
+def validation_curve(spark, base_dir, folds: int = 5, parallelism: int = 8):
+    """Train and validation accuracy (mean, population std over 5 folds) for 5 regularisation values.
+
+    The 25 (value, fold) fits are independent Spark jobs and run concurrently;
+    each fit's train and held-out accuracy come from one aggregation.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     data, _ = scorecard_features(spark, base_dir)
     data = data.where("sample_set <> 'oot'").withColumn("fold", F.pmod(F.xxhash64(S.ID), F.lit(folds))).cache()
     values = [10 ** (-6 + 5 * i / 4) for i in range(5)]
+
+    def run(task):
+        v, k = task
+        model = LinearSVC(regParam=v, maxIter=50, standardization=False).fit(data.where(F.col("fold") != k))
+        scored = model.transform(data).withColumn("ok", (F.col("prediction") == F.col("label")).cast("double"))
+        acc = {r["held"]: r["a"] for r in
+               scored.groupBy((F.col("fold") == k).alias("held")).agg(F.avg("ok").alias("a")).collect()}
+        return v, acc.get(False), acc.get(True)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, [(v, k) for v in values for k in range(folds)]))
     rows = []
     for v in values:
-        tr, va = [], []
-        for k in range(folds):
-            train = data.where(F.col("fold") != k)
-            model = LinearSVC(regParam=v, maxIter=50, standardization=False).fit(train)
-            scored = model.transform(data).withColumn("ok", (F.col("prediction") == F.col("label")).cast("double"))
-            acc = scored.groupBy((F.col("fold") == k).alias("held")).agg(F.avg("ok").alias("a")).collect()
-            d = {r["held"]: r["a"] for r in acc}
-            tr.append(d.get(False))
-            va.append(d.get(True))
+        tr = [a for val, a, _ in results if val == v]
+        va = [b for val, _, b in results if val == v]
         rows.append((v, float(np.mean(tr)), float(np.std(tr)), float(np.mean(va)), float(np.std(va))))
     return spark.createDataFrame(rows, "reg_param double, train_mean double, train_std double, "
                                        "valid_mean double, valid_std double")

@@ -109,3 +109,36 @@ def test_scorecard_scores_fall_with_probability_and_valid_auc(spark, data_root):
     valid = auc_exact(labelled.where("sample_set = 'valid'"), "p", "creditability").first()["auc"]
     assert valid >= 0.6
     assert scored.count() == scored.select("app_id").distinct().count()
+
+
+def test_discriminant_direction_matches_numpy(spark, small_labelled):
+    from scoreloom.operators.projection import discriminant_direction
+    pdf = small_labelled.select("a", "b", "c", "label").toPandas()
+    w = discriminant_direction(small_labelled, ["a", "b", "c"], "label")
+    x0, x1 = pdf[pdf.label == 0][["a", "b", "c"]].to_numpy(), pdf[pdf.label == 1][["a", "b", "c"]].to_numpy()
+    sw = (x0 - x0.mean(0)).T @ (x0 - x0.mean(0)) + (x1 - x1.mean(0)).T @ (x1 - x1.mean(0))
+    assert np.allclose(w, np.linalg.solve(sw, x1.mean(0) - x0.mean(0)), rtol=1e-8, atol=1e-12)
+
+
+def test_pca_components_match_numpy(spark, data_root):
+    import os
+
+    import pandas as pd
+
+    from scoreloom.plans import models as P
+    from scoreloom.plans import scorecard as S
+    base = os.path.join(data_root, "sf0.001")
+    got = P.pca_variance(spark, base).toPandas().sort_values("app_id")
+    apps = pd.read_parquet(os.path.join(base, "applications.parquet")).sort_values("app_id")
+    x = apps[S.NUMERIC].astype(float)
+    x = x.fillna(x.mean()).to_numpy()
+    xc = x - x.mean(0)
+    vals, vecs = np.linalg.eigh(np.cov(xc, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    k = int(np.searchsorted(np.cumsum(vals) / vals.sum(), 0.9 - 1e-12) + 1)
+    comps = np.vstack(got["components"].to_numpy())
+    assert comps.shape == (len(apps), k)
+    for j in range(k):
+        want = xc @ vecs[:, j]
+        assert np.allclose(np.abs(comps[:, j]), np.abs(want), rtol=1e-6, atol=1e-6)
