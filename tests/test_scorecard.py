@@ -42,7 +42,11 @@ def test_pearson_pvalue_known_answer(spark):
     row = pearson_with_pvalue(df, "a", "b").first()
     r = float(np.corrcoef(x, y)[0, 1])
     assert math.isclose(row.r, r, rel_tol=1e-9)
-    assert row.n == 8 and 0.0 < row.p < 0.001
+    # two-sided Student-t tail by direct numerical integration of the density (6 degrees of freedom)
+    t = r * math.sqrt(6 / (1 - r * r))
+    grid = np.linspace(abs(t), 2000.0, 4_000_001)
+    density = math.gamma(3.5) / (math.sqrt(6 * math.pi) * math.gamma(3.0)) * (1 + grid * grid / 6) ** -3.5
+    assert row.n == 8 and math.isclose(row.p, 2 * np.trapezoid(density, grid), rel_tol=1e-6)
 
 
 def test_vif_matches_least_squares(spark):
