@@ -61,37 +61,47 @@ def l2_logistic(n_train: int, c: float = 1.0, **kw) -> LogisticRegression:
                               maxIter=kw.pop("maxIter", 100), tol=kw.pop("tol", 1e-6), **kw)
 
 
-def stepwise_aic(train: DataFrame, candidates: list[str], label: str = "label", max_steps: int = 50):
-    """Forward-backward selection by AIC of binomial GLM fits. Returns [(step, action, feature, aic)]."""
+def stepwise_aic(train: DataFrame, candidates: list[str], label: str = "label", max_steps: int = 50,
+                 parallelism: int = 8):
+    """Forward-backward selection by AIC of binomial GLM fits. Returns [(step, action, feature, aic)].
+
+    The fits of one step are independent Spark jobs and run concurrently; the
+    AIC of a feature set is fitted once and remembered.
+    """
+    known: dict[frozenset, float] = {}
+
     def aic_of(cols: list[str]) -> float:
+        key = frozenset(cols)
+        if key in known:
+            return known[key]
         if not cols:
             p = train.agg(F.avg(label)).first()[0]
             n = train.count()
             ll = n * (p * math.log(p) + (1 - p) * math.log(1 - p)) if 0 < p < 1 else 0.0
-            return -2 * ll + 2
-        data = assemble(train, cols)
-        glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label, maxIter=25)
-        return glm.fit(data).summary.aic
+            value = -2 * ll + 2
+        else:
+            glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label, maxIter=25)
+            value = glm.fit(assemble(train, cols)).summary.aic
+        known[key] = value
+        return value
 
     selected: list[str] = []
     history = []
     current = aic_of(selected)
-    for step in range(max_steps):
-        best = (current, None, None)
-        for f in candidates:
-            if f not in selected:
-                a = aic_of(selected + [f])
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for step in range(max_steps):
+            moves = [("add", f, selected + [f]) for f in candidates if f not in selected]
+            moves += [("drop", f, [g for g in selected if g != f]) for f in selected]
+            aics = list(pool.map(lambda m: aic_of(m[2]), moves))
+            best = (current, None, None)
+            for (action, f, _), a in zip(moves, aics):
                 if a < best[0] - 1e-9:
-                    best = (a, "add", f)
-        for f in selected:
-            a = aic_of([g for g in selected if g != f])
-            if a < best[0] - 1e-9:
-                best = (a, "drop", f)
-        if best[1] is None:
-            break
-        current, action, f = best
-        selected = selected + [f] if action == "add" else [g for g in selected if g != f]
-        history.append((step + 1, action, f, float(current)))
+                    best = (a, action, f)
+            if best[1] is None:
+                break
+            current, action, f = best
+            selected = selected + [f] if action == "add" else [g for g in selected if g != f]
+            history.append((step + 1, action, f, float(current)))
     return selected, history
 
 
