@@ -195,32 +195,55 @@ def auc_by_round(model, valid: DataFrame, id_col: str, label: str = "label") ->
 
 
 def early_stopped_gbt(train: DataFrame, valid: DataFrame, max_rounds: int, patience: int, id_col: str,
-                      **params):
-    """Fit up to ``max_rounds`` trees; keep the count with the highest validation AUC, stopping the
-    scan after ``patience`` rounds without a gain."""
-    model = gbt(maxIter=max_rounds, **params).fit(train)
-    aucs = auc_by_round(model, valid, id_col)
-    rounds = best_rounds([-(a if a is not None else float("-inf")) for a in aucs], patience)
+                      first_fit: int = 64, **params):
+    """Boosted trees with the round count of the highest validation AUC, the scan stopping after
+    ``patience`` rounds without a gain (at most ``max_rounds``).
+
+    Without row sampling a fit of k rounds is the first k rounds of any longer
+    fit, so rounds are fitted in a doubling schedule (64, 128, ...) until the
+    patience window closes inside the fitted rounds: the same answer as one
+    fit of ``max_rounds`` at a fraction of its cost. Returns (model, rounds, aucs).
+    """
+    if params.get("subsamplingRate", 1.0) < 1.0:
+        first_fit = max_rounds  # sampled rounds differ between fits: fit the whole cap once
+    k = min(first_fit, max_rounds)
+    while True:
+        model = gbt(maxIter=k, **params).fit(train)
+        aucs = auc_by_round(model, valid, id_col)
+        rounds = best_rounds([-(a if a is not None else float("-inf")) for a in aucs], patience)
+        closed = rounds + patience <= len(aucs)
+        if closed or k >= max_rounds or len(model.trees) < k:
+            break
+        k = min(2 * k, max_rounds)
     final = gbt(maxIter=rounds, **params).fit(train) if rounds < len(model.trees) else model
     return final, rounds, aucs
 
 
 def cv_rounds(data: DataFrame, folds: int, max_rounds: int, patience: int, id_col: str,
-              fold_col: str = "fold", **params):
+              fold_col: str = "fold", first_fit: int = 64, **params):
     """Boosting rounds by k-fold cross-validation: mean held-out AUC per round, patience rule.
 
-    The folds are fitted concurrently (independent Spark jobs); each fold's
-    AUC of every round comes from one job over its held-out rows.
+    Folds are fitted concurrently (independent Spark jobs); each fold's AUC of
+    every round comes from one job over its held-out rows. Rounds grow in the
+    doubling schedule of ``early_stopped_gbt`` until the patience window closes.
     """
-    def run(k):
-        model = gbt(maxIter=max_rounds, **params).fit(data.where(F.col(fold_col) != k))
+    def run(k, rounds):
+        model = gbt(maxIter=rounds, **params).fit(data.where(F.col(fold_col) != k))
         aucs = auc_by_round(model, data.where(F.col(fold_col) == k), id_col)
-        aucs += [aucs[-1]] * (max_rounds - len(aucs))  # a fit that stopped early keeps its last value
+        aucs += [aucs[-1]] * (rounds - len(aucs))  # a fit that stopped early keeps its last value
         return np.array([a if a is not None else np.nan for a in aucs])
+
+    if params.get("subsamplingRate", 1.0) < 1.0:
+        first_fit = max_rounds
+    fitted = min(first_fit, max_rounds)
     with ThreadPoolExecutor(max_workers=folds) as pool:
-        per_fold = list(pool.map(run, range(folds)))
-    mean = list(np.nanmean(np.vstack(per_fold), axis=0))
-    return best_rounds([-a for a in mean], patience), mean
+        while True:
+            per_fold = list(pool.map(lambda k: run(k, fitted), range(folds)))
+            mean = list(np.nanmean(np.vstack(per_fold), axis=0))
+            best = best_rounds([-a for a in mean], patience)
+            if best + patience <= len(mean) or fitted >= max_rounds:
+                return best, mean
+            fitted = min(2 * fitted, max_rounds)
 
 
 def evaluate_param_maps(train: DataFrame, valid: DataFrame, param_maps: list[dict], parallelism: int = 8):

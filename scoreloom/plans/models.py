@@ -153,7 +153,7 @@ def gbt_classifier(spark, base_dir):
 BOOST_PARAMS = dict(stepSize=0.1, maxDepth=4, minInfoGain=0.01, minInstancesPerNode=1, subsamplingRate=1.0, seed=1)
 
 
-def boost_early_stop(spark, base_dir, max_rounds: int = 200, patience: int = 30):
+def boost_early_stop(spark, base_dir, max_rounds: int = 10000, patience: int = 30):
     """Boosted trees stopped when the validation AUC has not improved for 30 rounds; AUC per set."""
     data, _ = scorecard_features(spark, base_dir)
     train, valid = _split(data)
@@ -162,7 +162,18 @@ def boost_early_stop(spark, base_dir, max_rounds: int = 200, patience: int = 30)
     return _metrics(spark, f"gbt_{rounds}_rounds", scored)
 
 
-def cv_tree_count(spark, base_dir, folds: int = 3, max_rounds: int = 150, patience: int = 30):
+def boost_light(spark, base_dir, max_rounds: int = 1000, patience: int = 30):
+    """Shallow boosted trees (depth 3, rate 0.1, min leaf 20, up to 1000 rounds) stopped after 30 rounds
+    without validation AUC gain; AUC per set."""
+    data, _ = scorecard_features(spark, base_dir)
+    train, valid = _split(data)
+    model, rounds, _ = M.early_stopped_gbt(train, valid, max_rounds, patience, S.ID, stepSize=0.1, maxDepth=3,
+                                           minInstancesPerNode=20, subsamplingRate=1.0, seed=1)
+    scored = model.transform(data).withColumn("p", M.positive_probability())
+    return _metrics(spark, f"gbt_depth3_{rounds}_rounds", scored)
+
+
+def cv_tree_count(spark, base_dir, folds: int = 3, max_rounds: int = 10000, patience: int = 30):
     """Boosting rounds chosen by 3-fold cross-validation on the train set: the round with the best
     mean held-out AUC, the scan stopping after 30 rounds without a gain."""
     data, _ = scorecard_features(spark, base_dir)

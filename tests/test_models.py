@@ -72,13 +72,16 @@ def test_exact_knn_matches_brute_force(spark):
     pts = [list(map(float, rng.integers(0, 4, size=3))) for _ in range(60)]  # small grid: many equal distances
     pts += [[0.0, 0.0, 0.0]] * 3  # repeated vectors
     df = spark.createDataFrame([(i, p) for i, p in enumerate(pts)], "vec_id long, embedding array<float>")
-    got = {(r["vec_id"], r["rank"]): (r["neighbour"], r["distance"])
-           for r in exact_knn(df, "vec_id", "embedding", 5).collect()}
-    for i, p in enumerate(pts):
-        cands = sorted((math.dist(p, q), j) for j, q in enumerate(pts) if j != i)[:5]
-        for rank, (d, j) in enumerate(cands, start=1):
-            assert got[(i, rank)][0] == j
-            assert math.isclose(got[(i, rank)][1], d, abs_tol=1e-9)
+    # one cluster, and several clusters cut into small blocks (pruning and chunking at work)
+    for kw in ({}, {"clusters": 6, "block_rows": 16}):
+        rows = exact_knn(df, "vec_id", "embedding", 5, **kw).collect()
+        got = {(r["vec_id"], r["rank"]): (r["neighbour"], r["distance"]) for r in rows}
+        assert len(rows) == len(got) == 5 * len(pts)
+        for i, p in enumerate(pts):
+            cands = sorted((math.dist(p, q), j) for j, q in enumerate(pts) if j != i)[:5]
+            for rank, (d, j) in enumerate(cands, start=1):
+                assert got[(i, rank)][0] == j
+                assert math.isclose(got[(i, rank)][1], d, abs_tol=1e-9)
 
 
 def test_random_fourier_matches_numpy(spark):
@@ -142,3 +145,14 @@ def test_pca_components_match_numpy(spark, data_root):
     for j in range(k):
         want = xc @ vecs[:, j]
         assert np.allclose(np.abs(comps[:, j]), np.abs(want), rtol=1e-6, atol=1e-6)
+
+
+def test_doubling_early_stop_equals_one_long_fit(spark, small_labelled):
+    train = small_labelled.where("id % 3 <> 0")
+    valid = small_labelled.where("id % 3 = 0")
+    params = dict(stepSize=0.3, maxDepth=2, seed=1)
+    _, rounds, aucs = M.early_stopped_gbt(train, valid, 60, 5, "id", first_fit=4, **params)
+    full = M.gbt(maxIter=60, **params).fit(train)
+    full_aucs = M.auc_by_round(full, valid, "id")
+    assert rounds == M.best_rounds([-a for a in full_aucs], 5)
+    assert aucs == full_aucs[:len(aucs)]
