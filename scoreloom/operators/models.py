@@ -301,7 +301,7 @@ def mlp_early_stopped(train: DataFrame, valid: DataFrame, layers: list[int], chu
     done = 0
     while done < max_iter:
         mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=chunk, seed=seed, blockSize=16,
-                                            solver="gd", stepSize=0.03, labelCol="label")
+                                            solver="l-bfgs", labelCol="label")
         if weights is not None:
             mlp.setInitialWeights(weights)
         model = mlp.fit(train)

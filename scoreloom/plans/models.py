@@ -2,8 +2,11 @@
 
 The scorecard feature table is the WOE code of every feature (fitted on the
 train set), standardised with train means and population deviations: the
-input of the logistic scorecard and of the other classifiers. Jobs return
-either scored rows or one row of metrics per sample set.
+input of the logistic scorecard, the linear classifiers and the selection
+jobs. Tree ensembles and the dense network take the numeric design instead
+(numbers imputed, categorical levels coded), as trees need no encoding fitted
+on the label. Jobs return either scored rows or one row of metrics per
+sample set.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import binning as B
+from ..operators import encoders as E
 from ..operators import models as M
 from ..operators import scalers as SC
 from ..operators.evaluation import p_to_score
@@ -60,6 +64,39 @@ def scorecard_features(spark: SparkSession, base_dir: str, out_dir: str | None =
     return M.assemble(data, feats).cache(), feats
 
 
+def numeric_design(spark: SparkSession, base_dir: str):
+    """(app_id, sample_set, label, features) for tree models and networks, nothing fitted on the label.
+
+    Numeric features are imputed with train means; each categorical level is
+    coded by its position among the train levels in sorted order (missing -1,
+    unseen -2). Codes come from a literal map of the levels, a table bounded
+    by the categorical cardinality (checked), so applying them is a projection.
+    """
+    apps = S.with_sets(S.load_applications(spark, base_dir))
+    train = apps.where("sample_set = 'train'")
+    stats = SC.fit_stats(train, S.NUMERIC)
+    levels = E.collect_levels(S.level_long(train, S.CATEGORICAL))
+    cols = [F.coalesce(F.col(f).cast("double"), F.lit(stats[f]["mean"])).alias(f) for f in S.NUMERIC]
+    for f in S.CATEGORICAL:
+        lv = levels.get(f, [])
+        codes = F.create_map(*[x for i, v in enumerate(lv) for x in (F.lit(v), F.lit(float(i)))]) if lv else None
+        level = F.col(f).cast("string")
+        known = F.element_at(codes, level) if codes is not None else F.lit(None).cast("double")
+        cols.append(F.when(level.isNull(), F.lit(-1.0)).otherwise(F.coalesce(known, F.lit(-2.0))).alias(f))
+    feats = S.NUMERIC + S.CATEGORICAL
+    data = apps.select(S.ID, "sample_set", F.col(S.LABEL).cast("double").alias("label"), *cols)
+    return M.assemble(data, feats).cache(), feats
+
+
+def numeric_scaled(spark: SparkSession, base_dir: str):
+    """``numeric_design`` standardised with train means and population deviations."""
+    data, feats = numeric_design(spark, base_dir)
+    stats = SC.fit_stats(data.where("sample_set = 'train'"), feats)
+    scaled = SC.scale_standard(data, S.ID, feats, stats)
+    out = data.select(S.ID, "sample_set", "label").join(scaled, S.ID)
+    return M.assemble(out, feats).cache(), feats
+
+
 def _metrics(spark, name: str, scored: DataFrame, prediction: str | None = "prediction") -> DataFrame:
     rows = [(name, *r) for r in M.metrics_by_set(scored, prediction=prediction)]
     return spark.createDataFrame(rows, METRICS_SCHEMA)
@@ -124,7 +161,7 @@ def svm_rbf_approx(spark, base_dir, dims: int = 100):
 
 
 def _tree_job(spark, base_dir, name, estimator):
-    data, _ = scorecard_features(spark, base_dir)
+    data, _ = numeric_design(spark, base_dir)
     model = estimator.fit(data.where("sample_set = 'train'"))
     scored = model.transform(data).withColumn("p", M.positive_probability())
     return _metrics(spark, name, scored)
@@ -155,7 +192,7 @@ BOOST_PARAMS = dict(stepSize=0.1, maxDepth=4, minInfoGain=0.01, minInstancesPerN
 
 def boost_early_stop(spark, base_dir, max_rounds: int = 10000, patience: int = 30):
     """Boosted trees stopped when the validation AUC has not improved for 30 rounds; AUC per set."""
-    data, _ = scorecard_features(spark, base_dir)
+    data, _ = numeric_design(spark, base_dir)
     train, valid = _split(data)
     model, rounds, _ = M.early_stopped_gbt(train, valid, max_rounds, patience, S.ID, **BOOST_PARAMS)
     scored = model.transform(data).withColumn("p", M.positive_probability())
@@ -165,7 +202,7 @@ def boost_early_stop(spark, base_dir, max_rounds: int = 10000, patience: int = 3
 def boost_light(spark, base_dir, max_rounds: int = 1000, patience: int = 30):
     """Shallow boosted trees (depth 3, rate 0.1, min leaf 20, up to 1000 rounds) stopped after 30 rounds
     without validation AUC gain; AUC per set."""
-    data, _ = scorecard_features(spark, base_dir)
+    data, _ = numeric_design(spark, base_dir)
     train, valid = _split(data)
     model, rounds, _ = M.early_stopped_gbt(train, valid, max_rounds, patience, S.ID, stepSize=0.1, maxDepth=3,
                                            minInstancesPerNode=20, subsamplingRate=1.0, seed=1)
@@ -176,7 +213,7 @@ def boost_light(spark, base_dir, max_rounds: int = 1000, patience: int = 30):
 def cv_tree_count(spark, base_dir, folds: int = 3, max_rounds: int = 10000, patience: int = 30):
     """Boosting rounds chosen by 3-fold cross-validation on the train set: the round with the best
     mean held-out AUC, the scan stopping after 30 rounds without a gain."""
-    data, _ = scorecard_features(spark, base_dir)
+    data, _ = numeric_design(spark, base_dir)
     train = data.where("sample_set = 'train'").withColumn("fold", F.pmod(F.xxhash64(S.ID), F.lit(folds)))
     rounds, aucs = M.cv_rounds(train, folds, max_rounds, patience, S.ID, **BOOST_PARAMS)
     return spark.createDataFrame([(rounds, float(aucs[rounds - 1]), len(aucs))],
@@ -197,7 +234,7 @@ def _tuning_report(spark, maps, aucs):
 def tune_grid(spark, base_dir, rounds: int = 30):
     """Every grid combination fitted on train, exact AUC on valid; the best marked."""
     import itertools
-    data, _ = scorecard_features(spark, base_dir)
+    data, _ = numeric_design(spark, base_dir)
     train, valid = _split(data)
     keys = list(GRID)
     maps = [dict(zip(keys, vals), maxIter=rounds, seed=1) for vals in itertools.product(*[GRID[k] for k in keys])]
@@ -211,7 +248,7 @@ RANDOM_SPACE = {"stepSize": (0.05, 0.2), "minInfoGain": (0.005, 0.05), "maxDepth
 
 def tune_random(spark, base_dir, trials: int = 13, rounds: int = 30, seed: int = 1):
     """Seeded random search over the boosting ranges (13 trials), exact AUC on valid."""
-    data, _ = scorecard_features(spark, base_dir)
+    data, _ = numeric_design(spark, base_dir)
     train, valid = _split(data)
     maps = []
     for pm in M.random_param_maps(RANDOM_SPACE, trials, seed):
@@ -254,7 +291,7 @@ def validation_curve(spark, base_dir, folds: int = 5, parallelism: int = 8):
 
 def mlp_classifier(spark, base_dir):
     """Dense network (32, 16) on standardised features, stopped on validation loss; AUC per set."""
-    data, feats = scorecard_features(spark, base_dir)
+    data, feats = numeric_scaled(spark, base_dir)
     train, valid = _split(data)
     model, iters, _ = M.mlp_early_stopped(train, valid, [len(feats), 32, 16, 2], chunk=20, max_iter=240,
                                           patience_chunks=3)
@@ -291,14 +328,15 @@ def select_l1(spark, base_dir):
 
 def select_tree_importance(spark, base_dir):
     """Features whose boosted-tree importance is at least the mean importance."""
-    train, feats = _selection_train(spark, base_dir)
+    data, feats = numeric_design(spark, base_dir)
+    train = data.where("sample_set = 'train'").drop("features")
     return spark.createDataFrame(M.tree_importance_selection(train.cache(), feats),
                                  "feature string, importance double, selected boolean")
 
 
 def attribution_summary(spark, base_dir, top: int = 5):
     """Mean absolute per-feature path contribution of a boosted-tree model; top five features."""
-    data, feats = scorecard_features(spark, base_dir)
+    data, feats = numeric_design(spark, base_dir)
     model = GBTClassifier(labelCol="label", maxIter=50, maxDepth=4, seed=1, leafCol="leaf").fit(
         data.where("sample_set = 'train'"))
     rows, _ = M.tree_path_table(model)
