@@ -12,11 +12,12 @@ aggregates at each request row: linear in rows, and skew-safe through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import completed_years, gap_days, parse_birthday
 from .sequence import running_aggregates
+from .skew import salted_join
 
 MANUAL_FEATURES = ["f_age", "f_history_order_num", "f_overdue_num",
                    "f_max_overdue_days", "f_mean_overdue_days"]
@@ -145,3 +146,77 @@ def window_features_grouped(history: DataFrame, key: str = "uid", as_of: str = "
                         aggs.append(_window_aggregate(func, cond, F.col(measure)).alias(
                             f"{prefix}_{n}_{cat}_{v}_{measure}_{func}"))
     return history.groupBy(key).agg(*aggs)
+
+
+_DAY = 86_400_000_000  # microseconds per day
+
+
+def window_features_as_of(orders: DataFrame, requests: DataFrame, request_key: str = "request_id",
+                          key: str = "uid", as_of: str = "back_time", time_col: str = "create_time",
+                          windows=None, categories=None, amount: str = "application_amount",
+                          prefix: str = "order_auto") -> DataFrame:
+    """Windowed order features per request, from orders with time <= the request's as-of time.
+
+    An order is in window N of a request when its whole-day gap to the as-of
+    time B is below N, i.e. t in (B - N days, B]. With d = B's offset into its
+    day, that is day cell ceil((t - d) / 1 day) in [b - N + 1, b] for
+    b = (B - d) / 1 day. Orders are reduced to one row per (customer, category
+    value, offset, day cell) with count, sum, max and min (a hash aggregation,
+    map-side combined), so a customer with a vast history keeps at most one
+    row per calendar day. Each request day is added as a probe row, and RANGE
+    frames over the day cell give every window's aggregates at the probes;
+    a partition (customer, category value, offset) holds at most two rows per
+    day of the history's span, whatever the order volume. Requests sharing
+    a customer and day share one probe; the features are attached back with a
+    salted join. Empty windows give NULL for every function.
+    """
+    windows = windows or WINDOW_DAYS
+    categories = categories or WINDOW_CATEGORIES
+    timed = requests.where(F.col(as_of).isNotNull()).select(
+        request_key, key, F.col(as_of).cast("timestamp").alias("_b"))
+    timed = timed.select(request_key, key, F.pmod(F.unix_micros("_b"), F.lit(_DAY)).alias("_off"),
+                         F.floor(F.unix_micros("_b") / F.lit(_DAY)).cast("long").alias("_day"))
+    offsets = timed.select(key, "_off").distinct()
+    subs = F.explode(F.array(*[F.struct(F.lit(c).alias("_cat"), F.col(c).cast("int").alias("_v"))
+                               for c in categories]))
+    rows = orders.select(key, F.col(time_col).alias("_t"), F.col(amount).cast("double").alias("_x"),
+                         subs.alias("_s")).select(key, "_t", "_x", "_s._cat", "_s._v")
+    wanted = F.lit(False)
+    for c, values in categories.items():
+        wanted = wanted | ((F.col("_cat") == c) & F.col("_v").isin(values))
+    rows = salted_join(rows.where(wanted), offsets, [key], spread_by=["_t", "_x"])
+    cell = F.ceil((F.unix_micros("_t") - F.col("_off")) / F.lit(_DAY)).cast("long")
+    cells = rows.groupBy(key, "_cat", "_v", "_off", cell.alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_x").alias("_sx"), F.max("_x").alias("_mx"), F.min("_x").alias("_mn"))
+    kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("_cat"), F.lit(v).alias("_v"))
+                                for c, values in categories.items() for v in values]))
+    probes = (timed.select(key, "_off", "_day").distinct()
+              .select(key, "_off", "_day", kinds.alias("_k")).select(key, "_k._cat", "_k._v", "_off", "_day"))
+    null_stats = [F.lit(None).cast(t).alias(c) for c, t in (("_n", "bigint"), ("_sx", "double"),
+                                                             ("_mx", "double"), ("_mn", "double"))]
+    series = cells.withColumn("_probe", F.lit(False)).unionByName(
+        probes.select(key, "_cat", "_v", "_off", "_day", *null_stats, F.lit(True).alias("_probe")))
+    part = Window.partitionBy(key, "_cat", "_v", "_off").orderBy("_day")
+    feats = []
+    for n in windows:
+        frame = part.rangeBetween(-(n - 1), 0)
+        feats += [F.sum("_n").over(frame).alias(f"n{n}"), F.sum("_sx").over(frame).alias(f"s{n}"),
+                  F.max("_mx").over(frame).alias(f"mx{n}"), F.min("_mn").over(frame).alias(f"mn{n}")]
+    at_probes = series.select(key, "_cat", "_v", "_off", "_day", "_probe", *feats).where("_probe")
+    wide = {}
+    for n in windows:
+        for c, values in categories.items():
+            for v in values:
+                hit = (F.col("_cat") == c) & (F.col("_v") == v)
+                base = f"{prefix}_{n}_{c}_{v}"
+                wide[f"{base}_order_no_cnt"] = F.max(F.when(hit, F.col(f"n{n}")))
+                wide[f"{base}_{amount}_sum"] = F.max(F.when(hit, F.col(f"s{n}")))
+                wide[f"{base}_{amount}_mean"] = F.max(F.when(hit, F.col(f"s{n}") / F.col(f"n{n}")))
+                wide[f"{base}_{amount}_max"] = F.max(F.when(hit, F.col(f"mx{n}")))
+                wide[f"{base}_{amount}_min"] = F.max(F.when(hit, F.col(f"mn{n}")))
+    per_day = at_probes.groupBy(key, "_off", "_day").agg(*[e.alias(name) for name, e in wide.items()])
+    names = list(wide)
+    attached = salted_join(timed, per_day, [key, "_off", "_day"], spread_by=[request_key])
+    return (requests.select(request_key, key, F.col(as_of).cast("timestamp").alias(as_of))
+            .join(attached.select(request_key, *names), request_key, "left")
+            .select(request_key, key, as_of, *names))

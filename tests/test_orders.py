@@ -134,3 +134,42 @@ def test_books_window_features_match_row_by_row(spark, data_root):
                             some += 1
                             assert math.isclose(got[uid][col], value, rel_tol=1e-9, abs_tol=1e-9), (uid, col)
     assert some > 0
+
+
+def test_request_window_features_match_row_by_row(spark, data_root):
+    import math
+
+    import pandas as pd
+
+    from scoreloom.sources.orders import clean_orders
+    base = os.path.join(data_root, "odd")
+    got = {r["request_id"]: r.asDict() for r in P.history_window_features(spark, base).collect()}
+    requests = pd.read_parquet(os.path.join(base, "score_requests.parquet"))
+    assert len(got) == len(requests)
+    orders = clean_orders(spark.read.parquet(os.path.join(base, "order_log.parquet"))).toPandas()
+    by_uid = dict(tuple(orders.groupby("uid")))
+    checked = 0
+    for req in requests.itertuples():
+        row = got[req.request_id]
+        hist = by_uid.get(req.uid)
+        for n in (30, 90, 180, 365):
+            for cat in ("has_overdue", "is_weekend"):
+                for v in (0, 1):
+                    base_name = f"order_auto_{n}_{cat}_{v}"
+                    if pd.isna(req.back_time) or hist is None:
+                        cut = []
+                    else:
+                        b = pd.Timestamp(req.back_time)
+                        gap = (b - hist["create_time"]).dt.total_seconds() // 86400
+                        cut = hist[(hist["create_time"] <= b) & (gap < n) & (hist[cat] == v)]["application_amount"]
+                    if len(cut) == 0:
+                        assert row[f"{base_name}_order_no_cnt"] is None
+                        assert row[f"{base_name}_application_amount_max"] is None
+                        continue
+                    checked += 1
+                    assert row[f"{base_name}_order_no_cnt"] == len(cut)
+                    for func, want in (("sum", cut.sum()), ("mean", cut.mean()), ("max", cut.max()),
+                                       ("min", cut.min())):
+                        assert math.isclose(row[f"{base_name}_application_amount_{func}"], want,
+                                            rel_tol=1e-9, abs_tol=1e-9), (req.request_id, base_name, func)
+    assert checked > 0
