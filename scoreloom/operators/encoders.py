@@ -61,36 +61,41 @@ def collect_levels(long: DataFrame, null_as: str | None = None) -> dict[str, lis
     return {r["feature"]: list(r["levels"]) for r in rows}
 
 
+def _levels_of_feature(levels: dict[str, list[str]]) -> F.Column:
+    """Array of the train levels of each row's feature, from a literal map (bounded by the level check)."""
+    pairs = [x for f, lv in levels.items() for x in (F.lit(f), F.array(*[F.lit(v) for v in lv]).cast("array<string>"))]
+    return F.coalesce(F.element_at(F.create_map(*pairs), F.col("feature")), F.array().cast("array<string>"))
+
+
 def one_hot_named(long: DataFrame, levels: dict[str, list[str]], id_col: str) -> DataFrame:
-    """(id, feature, indicator, value): '{f}_{level}' per train level, '{f}_-1' unseen, '{f}_nan' NULL."""
-    parts = []
-    for f, lv in levels.items():
-        rows = long.where(F.col("feature") == f)
-        known = F.col("level").isin(lv) if lv else F.lit(False)
-        ind = F.explode(F.array(
-            *[F.struct(F.lit(f"{f}_{v}").alias("indicator"), (F.col("level") == F.lit(v)).alias("hit")) for v in lv],
-            F.struct(F.lit(f"{f}_-1").alias("indicator"), (F.col("level").isNotNull() & ~known).alias("hit")),
-            F.struct(F.lit(f"{f}_nan").alias("indicator"), F.col("level").isNull().alias("hit"))))
-        parts.append(rows.select(id_col, "feature", ind.alias("_i")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(id_col, "feature", F.col("_i.indicator").alias("indicator"),
-                      F.coalesce(F.col("_i.hit"), F.lit(False)).cast("int").alias("value"))
+    """(id, feature, indicator, value): '{f}_{level}' per train level, '{f}_-1' unseen, '{f}_nan' NULL.
+
+    One pass over the long table: each row expands to its feature's levels.
+    """
+    lv = _levels_of_feature(levels)
+    level, feature = F.col("level"), F.col("feature")
+    known = F.array_contains(lv, level)
+    ind = F.concat(
+        F.transform(lv, lambda v: F.struct(F.concat(feature, F.lit("_"), v).alias("indicator"),
+                                           F.coalesce(level == v, F.lit(False)).alias("hit"))),
+        F.array(F.struct(F.concat(feature, F.lit("_-1")).alias("indicator"),
+                         (level.isNotNull() & ~F.coalesce(known, F.lit(False))).alias("hit")),
+                F.struct(F.concat(feature, F.lit("_nan")).alias("indicator"), level.isNull().alias("hit"))))
+    return (long.where(feature.isin(list(levels))).select(id_col, "feature", F.explode(ind).alias("_i"))
+            .select(id_col, "feature", F.col("_i.indicator").alias("indicator"),
+                    F.col("_i.hit").cast("int").alias("value")))
 
 
 def one_hot_sorted(long: DataFrame, levels: dict[str, list[str]], id_col: str) -> DataFrame:
-    """(id, feature, level, value) for every train level (NULL written 'nan'); unseen rows all 0."""
-    parts = []
-    for f, lv in levels.items():
-        rows = long.where(F.col("feature") == f).withColumn("_lv", F.coalesce(F.col("level"), F.lit("nan")))
-        ind = F.explode(F.array(*[F.struct(F.lit(v).alias("level"), (F.col("_lv") == F.lit(v)).alias("hit"))
-                                  for v in lv]))
-        parts.append(rows.select(id_col, "feature", ind.alias("_i")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(id_col, "feature", F.col("_i.level").alias("level"), F.col("_i.hit").cast("int").alias("value"))
+    """(id, feature, level, value) for every train level (NULL written 'nan'); unseen rows all 0.
+
+    One pass over the long table: each row expands to its feature's levels.
+    """
+    lv = _levels_of_feature(levels)
+    level = F.coalesce(F.col("level"), F.lit("nan"))
+    ind = F.transform(lv, lambda v: F.struct(v.alias("level"), (level == v).alias("hit")))
+    return (long.where(F.col("feature").isin(list(levels))).select(id_col, "feature", F.explode(ind).alias("_i"))
+            .select(id_col, "feature", F.col("_i.level").alias("level"), F.col("_i.hit").cast("int").alias("value")))
 
 
 def target_fit(train_long: DataFrame, label: str = "y") -> tuple[DataFrame, float]:
