@@ -63,16 +63,24 @@ def normalise_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_from_latest(latest: DataFrame) -> DataFrame:
+    """Clean rows from one-version-per-order raw rows: typed, valid create_time only."""
+    return normalise_orders(latest).where(F.col("create_time").isNotNull())
+
+
+def quarantine_from_latest(latest: DataFrame) -> DataFrame:
+    """Raw rows with an invalid create_time, from one-version-per-order raw rows, with a reason."""
+    return latest.withColumn("reason", time_invalid_reason("create_time")).where(F.col("reason").isNotNull())
+
+
 def clean_orders(order_log: DataFrame) -> DataFrame:
     """The clean order table: latest version per order, valid create_time only."""
-    return normalise_orders(latest_versions(order_log)).where(F.col("create_time").isNotNull())
+    return clean_from_latest(latest_versions(order_log))
 
 
 def quarantined_orders(order_log: DataFrame) -> DataFrame:
     """Latest versions whose create_time is invalid: the raw row and a reason."""
-    latest = latest_versions(order_log)
-    return (latest.withColumn("reason", time_invalid_reason("create_time"))
-            .where(F.col("reason").isNotNull()))
+    return quarantine_from_latest(latest_versions(order_log))
 
 
 # Schema of one record of the nested order-book text.
