@@ -2,8 +2,8 @@
 
 The scorecard feature table is the WOE code of every feature (fitted on the
 train set), standardised with train means and population deviations: the
-input of the logistic scorecard, the linear classifiers and the selection
-jobs. Tree ensembles and the dense network take the numeric design instead
+input of the logistic scorecard and the linear classifiers. Tree ensembles,
+the dense network and the feature-selection jobs take the numeric design instead
 (numbers imputed, categorical levels coded), as trees need no encoding fitted
 on the label. Jobs return either scored rows or one row of metrics per
 sample set.
@@ -300,9 +300,9 @@ def mlp_classifier(spark, base_dir):
 
 
 def _selection_train(spark, base_dir):
-    data, feats = scorecard_features(spark, base_dir)
-    train = data.where("sample_set = 'train'").drop("features")
-    return train, feats
+    """Selection input: the numeric design of all applications (nothing fitted on the label)."""
+    data, feats = numeric_design(spark, base_dir)
+    return data.drop("features"), feats
 
 
 def select_stepwise(spark, base_dir):
@@ -328,8 +328,7 @@ def select_l1(spark, base_dir):
 
 def select_tree_importance(spark, base_dir):
     """Features whose boosted-tree importance is at least the mean importance."""
-    data, feats = numeric_design(spark, base_dir)
-    train = data.where("sample_set = 'train'").drop("features")
+    train, feats = _selection_train(spark, base_dir)
     return spark.createDataFrame(M.tree_importance_selection(train.cache(), feats),
                                  "feature string, importance double, selected boolean")
 
