@@ -272,7 +272,7 @@ def validation_curve(spark, base_dir, folds: int = 5, parallelism: int = 8):
 
     def run(task):
         v, k = task
-        model = LinearSVC(regParam=v, maxIter=50, standardization=False).fit(data.where(F.col("fold") != k))
+        model = LinearSVC(regParam=v, maxIter=50, tol=1e-3, standardization=False).fit(data.where(F.col("fold") != k))
         scored = model.transform(data).withColumn("ok", (F.col("prediction") == F.col("label")).cast("double"))
         acc = {r["held"]: r["a"] for r in
                scored.groupBy((F.col("fold") == k).alias("held")).agg(F.avg("ok").alias("a")).collect()}
