@@ -173,3 +173,10 @@ def test_request_window_features_match_row_by_row(spark, data_root):
                         assert math.isclose(row[f"{base_name}_application_amount_{func}"], want,
                                             rel_tol=1e-9, abs_tol=1e-9), (req.request_id, base_name, func)
     assert checked > 0
+
+
+def test_single_file_pattern():
+    from scoreloom.streaming.orders import single_file_pattern
+    assert single_file_pattern("/data/in/order_log.parquet") == "/data/in/order_log.parque[t]"
+    assert single_file_pattern("/data/in/landing") == "/data/in/landing"
+    assert single_file_pattern("/data/in/*.parquet") == "/data/in/*.parquet"
