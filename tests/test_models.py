@@ -71,7 +71,8 @@ def test_exact_knn_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     pts = [list(map(float, rng.integers(0, 4, size=3))) for _ in range(60)]  # small grid: many equal distances
     pts += [[0.0, 0.0, 0.0]] * 3  # repeated vectors
-    df = spark.createDataFrame([(i, p) for i, p in enumerate(pts)], "vec_id long, embedding array<float>")
+    rows = [(i, p) for i, p in enumerate(pts)] + [(900, None), (901, [1.0, None, 2.0])]  # no distance: left out
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     # one cluster, and several clusters cut into small blocks (pruning and chunking at work)
     for kw in ({}, {"clusters": 6, "block_rows": 16}):
         rows = exact_knn(df, "vec_id", "embedding", 5, **kw).collect()
