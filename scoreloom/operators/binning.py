@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .lookup import lookup_join
+from .quantiles import exact_percentiles
 
 
 def to_long(df: DataFrame, id_col: str, features: list[str], value_type: str = "double",
@@ -24,24 +25,31 @@ def to_long(df: DataFrame, id_col: str, features: list[str], value_type: str = "
             .select(id_col, F.col("_c.feature").alias("feature"), F.col("_c.x").alias("x"), *keep))
 
 
-def _edge_table(spark, row, features: list[str]) -> DataFrame:
-    return spark.createDataFrame([(f, row[f]) for f in features], "feature string, edges array<double>")
+def _edge_table(spark, edges: dict, features: list[str]) -> DataFrame:
+    return spark.createDataFrame([(f, edges.get(f)) for f in features], "feature string, edges array<double>")
 
 
 def quantile_edges(df: DataFrame, features: list[str], bins: int = 6, exact: bool = True) -> DataFrame:
     """(feature, edges): quantiles at 1/bins .. (bins-1)/bins of non-NULL values, duplicates removed.
 
-    ``exact`` uses linear interpolation between order statistics; otherwise
-    ``percentile_approx`` (bounded memory for very large tables).
+    ``exact`` uses linear interpolation between order statistics, computed by
+    ``exact_percentiles`` (value counts and running positions, no task holds a
+    whole column); otherwise ``percentile_approx``.
     """
+    if exact:
+        cells = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
+                                    for f in features]))
+        long = df.select(cells.alias("_c")).select("_c.feature", "_c.x")
+        got = exact_percentiles(long, ["feature"], "x", [i / bins for i in range(1, bins)])
+        # one row per feature
+        edges = {r["feature"]: r["edges"] for r in got.select("feature", F.array_distinct("values").alias("edges"))
+                 .collect()}
+        return _edge_table(df.sparkSession, edges, features)
     probs = F.array(*[F.lit(i / bins) for i in range(1, bins)])
-    aggs = []
-    for f in features:
-        x = F.col(f).cast("double")
-        q = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, 100_000).cast("array<double>")
-        aggs.append(F.array_distinct(q).alias(f))
+    aggs = [F.array_distinct(F.percentile_approx(F.col(f).cast("double"), probs, 100_000).cast("array<double>"))
+            .alias(f) for f in features]
     row = df.agg(*aggs).first()
-    return _edge_table(df.sparkSession, row, features)
+    return _edge_table(df.sparkSession, {f: row[f] for f in features}, features)
 
 
 def step_edges(df: DataFrame, feature: str, bins: int = 6) -> tuple[list[float], float, float]:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .quantiles import exact_percentiles
+
 PERCENTILES = [0.01, 0.10, 0.50, 0.75, 0.90, 0.99]
 PROFILE_COLUMNS = ["column", "type", "size", "missing", "unique", "mean", "std", "min", "p1", "p10",
                    "p50", "p75", "p90", "p99", "max", "top5", "bottom5"]
@@ -33,16 +35,27 @@ def profile(df: DataFrame, exact: bool = True, top: int = 5) -> DataFrame:
         aggs += [F.count_if(_missing(f)).alias(f"{f.name}__miss"), F.count_distinct(c).alias(f"{f.name}__uniq")]
         if _is_numeric(f.dataType):
             x = c.cast("double")
-            probs = F.array(*[F.lit(p) for p in PERCENTILES])
-            q = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, 100_000).cast("array<double>")
             aggs += [F.avg(x).alias(f"{f.name}__mean"), F.stddev_samp(x).alias(f"{f.name}__std"),
-                     F.min(x).alias(f"{f.name}__min"), F.max(x).alias(f"{f.name}__max"), q.alias(f"{f.name}__q")]
+                     F.min(x).alias(f"{f.name}__min"), F.max(x).alias(f"{f.name}__max")]
+            if not exact:
+                probs = F.array(*[F.lit(p) for p in PERCENTILES])
+                aggs.append(F.percentile_approx(x, probs, 100_000).cast("array<double>").alias(f"{f.name}__q"))
     row = df.agg(*aggs).first()
+    numeric_names = [f.name for f in fields if _is_numeric(f.dataType)]
+    if exact and numeric_names:
+        cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column"),
+                                             F.when(~_missing(f), F.col(f.name)).cast("double").alias("x"))
+                                    for f in fields if _is_numeric(f.dataType)]))
+        long = df.select(cells.alias("_c")).select("_c.column", "_c.x")
+        # one row per numeric column
+        exact_q = {r["column"]: r["values"] for r in exact_percentiles(long, ["column"], "x", PERCENTILES).collect()}
+    else:
+        exact_q = {}
     size = row["__size"]
     numeric = []
     for f in fields:
         if _is_numeric(f.dataType):
-            q = row[f"{f.name}__q"] or [None] * len(PERCENTILES)
+            q = (exact_q.get(f.name) if exact else row[f"{f.name}__q"]) or [None] * len(PERCENTILES)
             stats = [row[f"{f.name}__mean"], row[f"{f.name}__std"], row[f"{f.name}__min"], *q, row[f"{f.name}__max"]]
         else:
             stats = [None] * (len(PERCENTILES) + 4)

@@ -76,3 +76,20 @@ def test_p_to_score_law(spark):
     df = spark.createDataFrame([(1 / 16,), (0.0,), (1.0,), (0.5,)], "p double")
     got = [r.s for r in df.select(p_to_score("p").alias("s")).collect()]
     assert got[0] == 600.0 and got[1] is None and got[2] is None and got[3] < 600.0
+
+
+def test_exact_percentiles_match_numpy(spark):
+    from scoreloom.operators.quantiles import exact_percentiles
+    rng = np.random.default_rng(3)
+    # made-up values: one key with most rows and many ties, small keys, a single value, NULLs
+    rows = [("hot", float(v)) for v in rng.integers(0, 50, size=3000)]
+    rows += [("small", float(v)) for v in rng.normal(size=7)] + [("one", 4.5), ("one", None), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = [0.01, 1 / 6, 0.5, 0.75, 0.99]
+    got = {r["k"]: r["values"] for r in exact_percentiles(df, ["k"], "v", probs).collect()}
+    assert "none" not in got
+    for k in ("hot", "small", "one"):
+        vals = np.array([v for kk, v in rows if kk == k and v is not None])
+        assert np.allclose(got[k], np.quantile(vals, probs), rtol=1e-12, atol=1e-12)
+    whole = exact_percentiles(df, [], "v", probs).first()["values"]
+    assert np.allclose(whole, np.quantile(np.array([v for _, v in rows if v is not None]), probs))
