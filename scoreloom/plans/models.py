@@ -266,8 +266,10 @@ def validation_curve(spark, base_dir, folds: int = 5, parallelism: int = 8):
     each fit's train and held-out accuracy come from one aggregation.
     """
     from concurrent.futures import ThreadPoolExecutor
-    data, _ = scorecard_features(spark, base_dir)
+    # standardised numeric design: no encoding fitted on labels of the held-out folds
+    data, _ = numeric_scaled(spark, base_dir)
     data = data.where("sample_set <> 'oot'").withColumn("fold", F.pmod(F.xxhash64(S.ID), F.lit(folds))).cache()
+    data.count()  # fill the cache before the concurrent fits read it
     values = [10 ** (-6 + 5 * i / 4) for i in range(5)]
 
     def run(task):
