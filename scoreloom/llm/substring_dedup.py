@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import cut_lineage
 from ..sources.tables import read_table
@@ -220,12 +221,13 @@ def repeated_intervals(rows: DataFrame, window: int = WINDOW) -> DataFrame:
         _merge_intervals(window), "key_id long, key_tag long, begins array<long>, ends array<long>")
 
 
-def with_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every row of ``docs`` as a struct ``row``, with the intervals of words to remove (null: none).
+def find_repeats(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` (as struct ``row``) that may lose words, with the intervals to remove, and all other rows.
 
     Documents without doc_id count as the first ones. Rows that repeat a doc_id
     are ordered by a hash of their text; rows that also repeat the text are one
-    document, and lose only what another document has earlier.
+    document, and lose only what another document has earlier. Rows of the first
+    part that lose nothing have null intervals.
     """
     unique = docs.select(F.count("*") == F.count_distinct("doc_id")).first()[0]
     rows = packed(docs)
@@ -234,12 +236,14 @@ def with_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     keys = ["key_id", "key_tag"]
     found = cut_lineage(repeated_intervals(rows.select(*keys, F.col("row.text").alias("text")), window))
     touched, others = may_match(rows, found, keys)
-    nothing = F.lit(None).cast("array<long>")
-    return touched.join(found, keys, "left").select("row", "begins", "ends").unionByName(
-        others.select("row", nothing.alias("begins"), nothing.alias("ends")))
+    return touched.join(found, keys, "left").select("row", "begins", "ends"), others.select("row")
+
 
+SUMMARY = (T.StructType().add("n_words", T.LongType()).add("n_removed", T.LongType())
+           .add("kept_sha256", T.StringType()))
 
-@F.pandas_udf("n_words long, n_removed long, kept_sha256 string")
+
+@F.pandas_udf(SUMMARY)
 def _summary(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
     rows = []
     for data, first, last in zip(text, begins, ends):
@@ -250,13 +254,15 @@ def _summary(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFram
             at = b
         kept += words[at:]
         rows.append((len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
-    return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
+    return pd.DataFrame(rows, columns=SUMMARY.names)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _cut(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
     """Text without the words of the intervals; what stays keeps its white space."""
     def cut(data, first, last):
+        if first is None:
+            return data
         parts = re.split(r"([\x20\x09-\x0D]+)", data)
         skip = 0 if parts[0] else 2
         kept, at = parts[:skip], skip
@@ -269,13 +275,16 @@ def _cut(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many repeat earlier text, and a digest of the words that stay."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    touched, others = find_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    nothing = F.lit(None).cast("array<long>")
+    rows = touched.unionByName(others.select("row", nothing.alias("begins"), nothing.alias("ends")))
     summary = _summary(F.col("row.text").cast("binary"), "begins", "ends")
-    return with_intervals(docs).select("row.doc_id", summary.alias("s")).select("doc_id", "s.*")
+    return rows.select("row.doc_id", summary.alias("s")).select("doc_id", "s.*")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of their texts; other columns stay as they are."""
-    rows = with_intervals(docs)
-    text = F.when(F.col("begins").isNull(), F.col("row.text")).otherwise(_cut("row.text", "begins", "ends"))
-    return rows.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    touched, others = find_repeats(docs)
+    text = _cut("row.text", "begins", "ends")
+    return touched.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+                          ).unionByName(others.select("row.*"))
