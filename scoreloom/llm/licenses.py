@@ -64,11 +64,14 @@ def document_counts(docs: DataFrame) -> dict[str, int]:
 
 
 def rare_word_index(counts: dict[str, int], total: int) -> dict[bytes, list[tuple[int, int]]]:
-    """Postings (notice, position) of the words with the highest inverse document frequency in each notice."""
+    """Postings (notice, position) of each notice's words with the highest inverse document frequency.
+
+    Words that no document contains can't be found and are passed over.
+    """
     index = defaultdict(list)
     for number, (_, notice, _) in enumerate(NOTICES):
         words = notice.split()
-        rarity = {word: math.log((1 + total) / (1 + counts.get(word, 0))) for word in words}
+        rarity = {word: math.log(total / counts[word]) for word in words if word in counts}
         rare = sorted(rarity, key=lambda word: (-rarity[word], word))[:RARE_WORDS]
         for position, word in enumerate(words):
             if word in rare:

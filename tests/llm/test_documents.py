@@ -236,11 +236,22 @@ def test_packing_places_every_word_once(odd):
 
 def test_encoding_equals_tiktoken_and_decodes(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
-    exact = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
-    for r in bpe.decode_ids(bpe.encode_texts(docs, path), path).collect():
+    ranks = bpe.read_ranks(path)
+    exact, codec = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={}), bpe.Codec(ranks)
+    for r in bpe.encode_texts(docs, path).collect():
         text = texts[r.doc_id] or ""
         assert r.ids == exact.encode_ordinary(text)
-        assert bytes(r.decoded).decode() == text
+        assert codec.decode(r.ids).decode() == text
+
+
+def test_pieces_are_encoded_alike_after_being_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    exact, codec = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={}), bpe.Codec(ranks)
+    random.seed(8)
+    for _ in range(500):
+        text = "".join(random.choices("aAbé \n\t\x1c\x85\u3000'sre12½!?的\x00😀", k=random.randint(0, 40)))
+        assert codec.encode(text) == exact.encode_ordinary(text)
 
 
 def test_license_phrases_and_notices(spark):
