@@ -31,11 +31,12 @@ PROPOSALS = [0.99, 0.995, 0.998, 0.999, 0.9995, 1.0]
 # More languages than this are joined by shuffle instead of broadcast.
 MAX_BROADCAST_STRATA = 10_000
 
+# Measure of each rule, and the lowest cutoff it may get: below it lies ordinary text.
 RULES = {
-    "symbol_share": "n_symbols / greatest(word_chars, 1)",
-    "capital_share": "n_capitals / greatest(word_chars, 1)",
-    "mark_share": "n_marks / greatest(word_chars, 1)",
-    "mean_word_chars": "word_chars / greatest(n_words, 1)",
+    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.02),
+    "capital_share": ("n_capitals / greatest(word_chars, 1)", 0.2),
+    "mark_share": ("n_marks / greatest(word_chars, 1)", 0.05),
+    "mean_word_chars": ("word_chars / greatest(n_words, 1)", 7.0),
 }
 
 
@@ -131,15 +132,17 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame,
     good = labels.groupBy("doc_id").agg(F.max("quality").alias("_good")).filter("_good = 1 and doc_id is not null")
     rated = (measured.filter("not base_failed")
              .select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"),
-                     *[F.expr(rule).alias(name) for name, rule in RULES.items()])
+                     *[F.expr(value).alias(name) for name, (value, _) in RULES.items()])
              .join(good.select("doc_id"), "doc_id")
              .select("stratum", (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("proposes"),
                      F.explode(F.create_map(*[x for name in RULES for x in (F.lit(name), F.col(name))]))
                      .alias("rule", "value")))
     rated = cut_lineage(rated)
+    lowest = F.create_map(*[F.lit(x) for name, (_, floor) in RULES.items() for x in (name, floor)])[F.col("rule")]
     proposals = (rated.filter("proposes").groupBy("stratum", "rule")
                  .agg(F.percentile_approx("value", PROPOSALS, 100_000).alias("cutoffs"))
-                 .select("stratum", "rule", F.array_distinct("cutoffs").alias("cutoffs")))
+                 .select("stratum", "rule", F.array_distinct(
+                     F.transform("cutoffs", lambda c: F.greatest(c, lowest))).alias("cutoffs")))
     proposals = cut_lineage(proposals)
     tried = max(1, proposals.agg(F.sum(F.size("cutoffs"))).first()[0] or 0)
     few = proposals.count() <= MAX_BROADCAST_STRATA * len(RULES)
@@ -161,8 +164,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     joined = measured.withColumn("stratum", F.coalesce("lang", F.lit(""))).join(
         F.broadcast(cutoffs) if few else cutoffs, "stratum", "left")
     exceeded = F.lit(False)
-    for name, rule in RULES.items():
-        exceeded = exceeded | F.coalesce(F.expr(rule) > F.col(f"max_{name}"), F.lit(False))
+    for name, (value, _) in RULES.items():
+        exceeded = exceeded | F.coalesce(F.expr(value) > F.col(f"max_{name}"), F.lit(False))
     return joined.withColumn("kept", ~(F.col("base_failed") | exceeded)).drop(
         "stratum", *[f"max_{name}" for name in RULES])
 
