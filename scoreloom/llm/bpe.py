@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from itertools import chain
 
@@ -10,6 +11,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..sources.tables import read_table
 
@@ -18,14 +21,17 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split before merging, as published with the rank file.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+# Pieces whose ids a worker remembers for certain; the same number again from before.
+REMEMBERED = 200_000
+
+# Texts encoded at once; bounds the memory that their ids take.
+TEXTS = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a rank file: one base64 token and its rank per line."""
     with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) }
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -39,38 +45,36 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     n = len(piece)
     size = 1 << (n - 1).bit_length()
-    none = len(ranks) * n + n
-    after = list(range(1, n + 1)) + [n]
-    before = list(range(-1, n))
+    none = len(ranks) * n
+    after, before = list(range(1, n + 2)), list(range(-1, n))
 
-    def pair(at):
-        middle = after[at]
-        rank = ranks.get(piece[at:after[middle]]) if middle < n else None
-        return none if rank is None else rank * n + at
+    def pair(start, end):
+        rank = ranks.get(piece[start:end])
+        return none if rank is None else rank * n + start
 
-    tree = [none] * size + [pair(at) for at in range(n)] + [none] * (size - n)
+    tree = [none] * size + [pair(at, at + 2) for at in range(n - 1)] + [none] * (size - n + 1)
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(at, value):
-        node = size + at
-        tree[node] = value
-        while node > 1:
-            node //= 2
-            low = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == low:
-                break
-            tree[node] = low
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     while tree[1] < none:
         at = tree[1] % n
         gone = after[at]
-        after[at] = after[gone]
-        before[after[at]] = at
-        update(gone, none)
-        update(at, pair(at))
-        if before[at] >= 0:
-            update(before[at], pair(before[at]))
+        end = after[at] = after[gone]
+        before[end] = at
+        changes = [(gone, none), (at, pair(at, after[end]) if end < n else none)]
+        if at:
+            changes.append((before[at], pair(before[at], end)))
+        for leaf, low in changes:
+            node = size + leaf
+            while tree[node] != low:
+                tree[node] = low
+                if node == 1:
+                    break
+                other = tree[node ^ 1]
+                if other < low:
+                    low = other
+                node >>= 1
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:after[at]]])
@@ -78,59 +82,73 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PieceIds(dict):
-    """Ids of pieces of text, computed when first asked for."""
+class Codec:
+    """Encodes texts and decodes ids; remembers the ids of frequent pieces."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.pieces = _PieceIds(ranks)
+
+    def encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self.pieces.__getitem__, regex.findall(SPLIT, text))))
+
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
-    def __missing__(self, piece: str) -> list[int]:
+
+class _PieceIds(dict):
+    """Ids of pieces, merged when first asked for. When full, pieces not asked for since it was last full go."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks, self.older = ranks, {}
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self.older.get(piece) or tuple(merge_piece(piece.encode(), self.ranks))
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        ids = merge_piece(piece.encode(), self.ranks)
         if len(piece) <= 64:
             self[piece] = ids
         return ids
 
+    def __reduce__(self):
+        return _PieceIds, (self.ranks,)
+
 
-def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
-    """(doc_id, ids) of every row: token ids of the whole text, none for an empty or null one.
+def encode_texts(docs: DataFrame, rank_file: str, describe=None, fields: str = "ids array<int>") -> DataFrame:
+    """doc_id and token ids of every row's whole text; none for an empty or null one.
 
-    The rank file is read here and sent to the tasks; its size is that of the
-    vocabulary.
+    ``describe(codec, text, ids)`` may return other values, for the columns named
+    in ``fields``, where the ids themselves aren't needed. The rank file is read
+    here and sent to the tasks; its size is that of the vocabulary. A worker
+    keeps the codec, and what it remembers, from task to task.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    shared = docs.sparkSession.sparkContext.broadcast(Codec(read_ranks(rank_file)))
+    describe = describe or (lambda codec, text, ids: (ids,))
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), *T.StructType.fromDDL(fields).fields])
+    arrow = to_arrow_schema(schema)
 
     def encode(batches):
-        split, known = regex.compile(SPLIT).findall, PieceIds(ranks.value)
+        codec = shared.value
         for batch in batches:
-            ids = [list(chain.from_iterable(map(known.__getitem__, split(text or ""))))
-                   for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
+                rows = [describe(codec, text or "", codec.encode(text or "")) for text in part.column(1).to_pylist()]
+                columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), list(arrow)[1:])]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], schema=arrow)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
-def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """Add the bytes that ``ids`` stand for as ``decoded``; keeps doc_id and ids."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-
-    def decode(batches):
-        token = {rank: data for data, rank in ranks.value.items()}.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(token, ids)) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             ["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+def _digests(codec: Codec, text: str, ids: list[int]) -> tuple[int, str, str]:
+    return (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            hashlib.sha256(codec.decode(ids)).hexdigest())
 
 
 def encoding_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    """Token count of every document, with digests of its ids and of the bytes decoded from them."""
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    encoded = encode_texts(read_table(spark, folder, "documents"), rank_file)
-    return decode_ids(encoded, rank_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_texts(read_table(spark, folder, "documents"), rank_file, _digests,
+                        "n_tokens long, ids_sha256 string, decoded_sha256 string")
