@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Text tokens that stand for a missing value in raw time columns.
 NULL_TOKENS = ["nan", "NaN", "NAN", "null", "NULL", "Null", "None", ""]
 
+# Last second of the year 9999; larger numbers are no order times.
+MAX_EPOCH = 253_402_300_799
+
 _EPOCH = r"^[0-9]+(\.0)?$"
 _DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -27,9 +30,9 @@ def parse_order_time(c) -> Column:
     other text give NULL.
     """
     s = _col(c)
+    seconds = F.regexp_extract(s, r"^([0-9]+)", 1).try_cast("bigint")
     return (
-        F.when(s.rlike(_EPOCH),
-               F.timestamp_seconds(F.regexp_extract(s, r"^([0-9]+)", 1).try_cast("bigint")))
+        F.when(s.rlike(_EPOCH), F.timestamp_seconds(F.when(seconds <= MAX_EPOCH, seconds)))
         .when(s.rlike(_DATETIME), F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
         .when(s.rlike(_DATE), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))
         .when(s.rlike(_SLASH_MINUTES), F.try_to_timestamp(s, F.lit("yyyy/MM/dd HH:mm")))

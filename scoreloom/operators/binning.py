@@ -132,8 +132,8 @@ def information_value(long_levels: DataFrame, level: str = "level", label: str =
     y = F.col(label)
     cells = long_levels.groupBy("feature", level).agg(F.count_if(y == 1).alias("b"), F.count_if(y == 0).alias("g"))
     per = Window.partitionBy("feature")
-    cells = cells.select("feature", (F.col("b") / F.sum("b").over(per)).alias("p"),
-                         (F.col("g") / F.sum("g").over(per)).alias("q"))
+    cells = cells.select("feature", F.try_divide("b", F.sum("b").over(per)).alias("p"),
+                         F.try_divide("g", F.sum("g").over(per)).alias("q"))
     term = F.when((F.col("p") > 0) & (F.col("q") > 0), (F.col("p") - F.col("q")) * F.log(F.col("p") / F.col("q")))
     return cells.groupBy("feature").agg(F.coalesce(F.sum(term), F.lit(0.0)).alias("iv"))
 
@@ -158,8 +158,8 @@ def psi(binned: DataFrame, is_base: str = "is_base") -> DataFrame:
     base = F.col(is_base)
     cells = binned.groupBy("feature", "bin").agg(F.count_if(base).alias("cb"), F.count_if(~base).alias("ct"))
     per = Window.partitionBy("feature")
-    cells = cells.select("feature", (F.col("cb") / F.sum("cb").over(per)).alias("b"),
-                         (F.col("ct") / F.sum("ct").over(per)).alias("t"))
+    cells = cells.select("feature", F.try_divide("cb", F.sum("cb").over(per)).alias("b"),
+                         F.try_divide("ct", F.sum("ct").over(per)).alias("t"))
     term = F.when((F.col("b") > 0) & (F.col("t") > 0), (F.col("t") - F.col("b")) * F.log(F.col("t") / F.col("b")))
     return cells.groupBy("feature").agg(F.coalesce(F.sum(term), F.lit(0.0)).alias("psi"))
 

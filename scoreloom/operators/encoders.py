@@ -1,9 +1,7 @@
 """Categorical encoders: fitted level tables applied by (broadcast or salted) joins.
 
 Fit steps return a mapping DataFrame (feature, level, code...) so the fitted
-state can be written, read back and applied to new rows. Level lists that
-become output columns (one-hot) are collected with a size check, because
-their length is the width of the output.
+state can be written, read back and applied to new rows.
 """
 
 from __future__ import annotations
@@ -12,10 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .lookup import lookup_join
-
-# Most levels per feature that one-hot encoding accepts.
-MAX_ONE_HOT_LEVELS = 10_000
-
+from .skew import salted_join
 
 def level_codes_sorted(long: DataFrame) -> DataFrame:
     """(feature, level, code): distinct levels (NULL written 'nan') numbered 0.. in code-point order."""
@@ -47,54 +42,40 @@ def ordinal_encode(long: DataFrame, table: DataFrame, id_col: str,
     return joined.select(id_col, "feature", code.cast("int").alias("code"))
 
 
-def collect_levels(long: DataFrame, null_as: str | None = None) -> dict[str, list[str]]:
-    """Distinct levels per feature (sorted), checked against MAX_ONE_HOT_LEVELS."""
-    lv = F.col("level") if null_as is None else F.coalesce(F.col("level"), F.lit(null_as))
-    src = long.select("feature", lv.alias("level"))
-    if null_as is None:
-        src = src.where(F.col("level").isNotNull())
-    counts = src.groupBy("feature").agg(F.count_distinct("level").alias("k")).collect()
-    too_wide = [r["feature"] for r in counts if r["k"] > MAX_ONE_HOT_LEVELS]
-    if too_wide:
-        raise ValueError(f"too many levels for one-hot columns: {too_wide}")
-    rows = src.groupBy("feature").agg(F.array_sort(F.collect_set("level")).alias("levels")).collect()
-    return {r["feature"]: list(r["levels"]) for r in rows}
-
+def train_levels(train_long: DataFrame, features: list[str], null_as: str | None = None) -> DataFrame:
+    """(feature, levels): sorted distinct levels of every feature, an empty array where there are none.
 
-def _levels_of_feature(levels: dict[str, list[str]]) -> F.Column:
-    """Array of the train levels of each row's feature, from a literal map (bounded by the level check)."""
-    pairs = [x for f, lv in levels.items() for x in (F.lit(f), F.array(*[F.lit(v) for v in lv]).cast("array<string>"))]
-    return F.coalesce(F.element_at(F.create_map(*pairs), F.col("feature")), F.array().cast("array<string>"))
+    NULL is left out, or counted as the level ``null_as``.
+    """
+    level = F.col("level") if null_as is None else F.coalesce(F.col("level"), F.lit(null_as))
+    seen = train_long.groupBy("feature").agg(F.array_sort(F.collect_set(level)).alias("levels"))
+    every = train_long.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return every.join(seen, "feature", "left").select(
+        "feature", F.coalesce("levels", F.array().cast("array<string>")).alias("levels"))
 
 
-def one_hot_named(long: DataFrame, levels: dict[str, list[str]], id_col: str) -> DataFrame:
+def one_hot_named(long: DataFrame, levels: DataFrame, id_col: str) -> DataFrame:
     """(id, feature, indicator, value): '{f}_{level}' per train level, '{f}_-1' unseen, '{f}_nan' NULL.
 
-    One pass over the long table: each row expands to its feature's levels.
+    ``levels`` has one row per feature, as from ``train_levels``.
     """
-    lv = _levels_of_feature(levels)
     level, feature = F.col("level"), F.col("feature")
-    known = F.array_contains(lv, level)
     ind = F.concat(
-        F.transform(lv, lambda v: F.struct(F.concat(feature, F.lit("_"), v).alias("indicator"),
-                                           F.coalesce(level == v, F.lit(False)).alias("hit"))),
+        F.transform("levels", lambda v: F.struct(F.concat(feature, F.lit("_"), v).alias("indicator"),
+                                                 F.coalesce(level == v, F.lit(False)).alias("hit"))),
         F.array(F.struct(F.concat(feature, F.lit("_-1")).alias("indicator"),
-                         (level.isNotNull() & ~F.coalesce(known, F.lit(False))).alias("hit")),
+                         (level.isNotNull() & ~F.coalesce(F.array_contains("levels", level), F.lit(False))).alias("hit")),
                 F.struct(F.concat(feature, F.lit("_nan")).alias("indicator"), level.isNull().alias("hit"))))
-    return (long.where(feature.isin(list(levels))).select(id_col, "feature", F.explode(ind).alias("_i"))
+    return (salted_join(long, levels, ["feature"], spread_by=[id_col]).select(id_col, "feature", F.explode(ind).alias("_i"))
             .select(id_col, "feature", F.col("_i.indicator").alias("indicator"),
                     F.col("_i.hit").cast("int").alias("value")))
 
 
-def one_hot_sorted(long: DataFrame, levels: dict[str, list[str]], id_col: str) -> DataFrame:
-    """(id, feature, level, value) for every train level (NULL written 'nan'); unseen rows all 0.
-
-    One pass over the long table: each row expands to its feature's levels.
-    """
-    lv = _levels_of_feature(levels)
+def one_hot_sorted(long: DataFrame, levels: DataFrame, id_col: str) -> DataFrame:
+    """(id, feature, level, value) for every train level (NULL written 'nan'); unseen rows all 0."""
     level = F.coalesce(F.col("level"), F.lit("nan"))
-    ind = F.transform(lv, lambda v: F.struct(v.alias("level"), (level == v).alias("hit")))
-    return (long.where(F.col("feature").isin(list(levels))).select(id_col, "feature", F.explode(ind).alias("_i"))
+    ind = F.transform("levels", lambda v: F.struct(v.alias("level"), (level == v).alias("hit")))
+    return (salted_join(long, levels, ["feature"], spread_by=[id_col]).select(id_col, "feature", F.explode(ind).alias("_i"))
             .select(id_col, "feature", F.col("_i.level").alias("level"), F.col("_i.hit").cast("int").alias("value")))
 
 

@@ -16,11 +16,12 @@ import json
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
+    DecisionTreeClassifier, GBTClassificationModel, GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
 )
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import binning as B
@@ -28,6 +29,7 @@ from ..operators import encoders as E
 from ..operators import models as M
 from ..operators import scalers as SC
 from ..operators.evaluation import p_to_score
+from ..operators.positional import positional_sets
 from ..operators.projection import discriminant_direction, exact_knn, landmark_mds
 from ..session import new_output_dir
 from ..sources.tables import nan_to_null, read_table
@@ -69,22 +71,17 @@ def numeric_design(spark: SparkSession, base_dir: str):
 
     Numeric features are imputed with train means; each categorical level is
     coded by its position among the train levels in sorted order (missing -1,
-    unseen -2). Codes come from a literal map of the levels, a table bounded
-    by the categorical cardinality (checked), so applying them is a projection.
+    unseen -2), looked up in the fitted level table.
     """
     apps = S.with_sets(S.load_applications(spark, base_dir))
     train = apps.where("sample_set = 'train'")
     stats = SC.fit_stats(train, S.NUMERIC)
-    levels = E.collect_levels(S.level_long(train, S.CATEGORICAL))
     cols = [F.coalesce(F.col(f).cast("double"), F.lit(stats[f]["mean"])).alias(f) for f in S.NUMERIC]
-    for f in S.CATEGORICAL:
-        lv = levels.get(f, [])
-        codes = F.create_map(*[x for i, v in enumerate(lv) for x in (F.lit(v), F.lit(float(i)))]) if lv else None
-        level = F.col(f).cast("string")
-        known = F.element_at(codes, level) if codes is not None else F.lit(None).cast("double")
-        cols.append(F.when(level.isNull(), F.lit(-1.0)).otherwise(F.coalesce(known, F.lit(-2.0))).alias(f))
+    table = E.level_codes_sorted(S.level_long(train, S.CATEGORICAL).where(F.col("level").isNotNull()))
+    coded = E.ordinal_encode(S.level_long(apps, S.CATEGORICAL), table, S.ID, unknown=-2, missing=-1)
+    codes = coded.groupBy(S.ID).pivot("feature", S.CATEGORICAL).agg(F.first(F.col("code").cast("double")))
     feats = S.NUMERIC + S.CATEGORICAL
-    data = apps.select(S.ID, "sample_set", F.col(S.LABEL).cast("double").alias("label"), *cols)
+    data = apps.select(S.ID, "sample_set", F.col(S.LABEL).cast("double").alias("label"), *cols).join(codes, S.ID)
     return M.assemble(data, feats).cache(), feats
 
 
@@ -381,6 +378,59 @@ def cluster_features(spark, base_dir, k: int = 5):
     return grouped.select("order_no", F.col("group").cast("int").alias("group"), *dist)
 
 
+def _fitted_and_new(spark, base_dir):
+    """Order features with ``is_new``: false for the first 80% by order_no, which fit, true for the rest."""
+    data, cols = _order_features(spark, base_dir)
+    return positional_sets(data, ["order_no"], [("fit", 0.8)], "new").withColumn(
+        "is_new", F.col("set") == "new").drop("set").cache(), cols
+
+
+def leaf_encoder_apply(spark, base_dir, trees: int = 100):
+    """Leaf features of every order from a saved encoder fitted on the first 80% of orders.
+
+    The encoder is ``trees`` boosted trees and a numbering of their leaves, tree
+    after tree. ``leaves`` has the number of the leaf in each tree that the order
+    falls into: the positions of the ones in a one-hot coding.
+    """
+    out = new_output_dir(spark, "leaf_encoder")
+    data, _ = _fitted_and_new(spark, base_dir)
+    fit = data.where("NOT is_new")
+    model = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=3, seed=1, leafCol="leaf").fit(fit)
+    model.write().save(f"{out}/trees")
+    used = model.transform(fit).select(F.posexplode(vector_to_array("leaf")).alias("tree", "leaf")).distinct()
+    number = F.row_number().over(Window.orderBy("tree", "leaf"))  # as many rows as the trees have leaves
+    used.withColumn("number", number).write.parquet(f"{out}/leaves")
+
+    encoder = GBTClassificationModel.load(f"{out}/trees")
+    numbers = [[0] * (1 << encoder.getMaxDepth()) for _ in range(trees)]
+    for row in spark.read.parquet(f"{out}/leaves").collect():
+        numbers[row.tree][int(row.leaf)] = row.number
+    numbers = F.array(*[F.array(*map(F.lit, tree)) for tree in numbers])
+    leaves = F.transform("leaf", lambda leaf, tree: F.get(F.get(numbers, tree), leaf.cast("int")))
+    return (encoder.transform(data).select("order_no", "is_new", vector_to_array("leaf").alias("leaf"))
+            .select("order_no", "is_new", leaves.alias("leaves")))
+
+
+CLUSTER_INPUTS = ["orderv1_age", "orderv1_90_workday_application_amount_mean", "orderv1_history_order_num",
+                  "orderv1_max_overdue_days"]
+
+
+def cluster_model_apply(spark, base_dir, k: int = 5):
+    """Group of every order, and its signed distance to the group's centre, from saved clusters.
+
+    The clusters are fitted on the first 80% of orders, unscaled, until they settle.
+    """
+    out = new_output_dir(spark, "clusters")
+    data, _ = _fitted_and_new(spark, base_dir)
+    data = M.assemble(data.drop("features"), CLUSTER_INPUTS)
+    KMeans(k=k, seed=1, maxIter=500, tol=1e-9, predictionCol="group").fit(data.where("NOT is_new")).write().save(out)
+    model = KMeansModel.load(out)
+    centres = F.array(*[F.array(*[F.lit(float(x)) for x in centre]) for centre in model.clusterCenters()])
+    return model.transform(data).select("order_no", "is_new", "group", *[
+        (F.col(c) - F.get(F.get(centres, F.col("group")), F.lit(i))).alias(f"{c}_distance")
+        for i, c in enumerate(CLUSTER_INPUTS)])
+
+
 def _numeric_imputed(spark, base_dir):
     apps = S.load_applications(spark, base_dir)
     imputed = SC.impute_mean(apps, S.ID, S.NUMERIC)
@@ -410,10 +460,9 @@ def lda_project(spark, base_dir):
 
 
 def landmark_project(spark, base_dir, landmarks: int = 50, dims: int = 10):
-    """Ten-dimensional landmark MDS of standardised numeric features."""
-    data = _numeric_imputed(spark, base_dir)
-    scaled = SC.scale_standard(data, S.ID, S.NUMERIC)
-    return landmark_mds(scaled, S.ID, S.NUMERIC, landmarks, dims)
+    """Ten-dimensional landmark MDS of all features, coded and standardised."""
+    scaled, features = numeric_scaled(spark, base_dir)
+    return landmark_mds(scaled, S.ID, features, landmarks, dims)
 
 
 def knn_neighbours(spark, base_dir, k: int = 5):

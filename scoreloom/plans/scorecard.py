@@ -261,7 +261,7 @@ def one_hot_named(spark, base_dir):
     apps = load_applications(spark, base_dir)
     cats = [c for c in features_of(apps) if c not in NUMERIC]
     train, long = _train_long(apps, cats)
-    return E.one_hot_named(long.select(ID, "feature", "level"), E.collect_levels(train), ID)
+    return E.one_hot_named(long.select(ID, "feature", "level"), E.train_levels(train, cats), ID)
 
 
 def one_hot_matrix(spark, base_dir):
@@ -269,7 +269,7 @@ def one_hot_matrix(spark, base_dir):
     apps = load_applications(spark, base_dir)
     cats = [c for c in features_of(apps) if c not in NUMERIC]
     train, long = _train_long(apps, cats)
-    return E.one_hot_sorted(long.select(ID, "feature", "level"), E.collect_levels(train, null_as="nan"), ID)
+    return E.one_hot_sorted(long.select(ID, "feature", "level"), E.train_levels(train, cats, null_as="nan"), ID)
 
 
 def corr_pearson(spark, base_dir):

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoints go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -72,14 +74,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for tables that jobs write (the session's warehouse)."""
+    """Root folder for tables that jobs write (the session's warehouse).
+
+    Spark's own default, a folder under the working directory, counts as unset:
+    a local session then gets a private folder, a cluster session must name one.
+    """
     root = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not root:
+    default = os.path.abspath("spark-warehouse")
+    if not root or root.removeprefix("file:").replace("//", "/").rstrip("/") == default:
         if not _is_local(spark):
             raise RuntimeError("set spark.sql.warehouse.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="scoreloom-out-")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 

@@ -110,10 +110,12 @@ def _literal_to_json(text) -> F.Column:
 
 
 def parse_books(order_books: DataFrame) -> DataFrame:
-    """Add ``records`` (array of record structs, NULL when the text does not parse)."""
-    parsed = F.from_json(_literal_to_json(F.col("data")), T.ArrayType(BOOK_RECORD),
-                         {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return order_books.withColumn("records", parsed)
+    """Add ``records`` (array of record structs, NULL when the text is not one whole list)."""
+    # Read as the only element of a list: text after the list, or no list at all, then fails.
+    parsed = F.from_json(F.concat(F.lit("["), _literal_to_json(F.col("data")), F.lit("]")),
+                         T.ArrayType(T.ArrayType(BOOK_RECORD)), {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    return order_books.withColumn("_lists", parsed).withColumn(
+        "records", F.when(F.size("_lists") == 1, F.get("_lists", F.lit(0)))).drop("_lists")
 
 
 def rejected_books(order_books: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from scoreloom.operators import models as M
 from scoreloom.operators.evaluation import auc_exact
 from scoreloom.operators.projection import exact_knn
+from scoreloom.plans import models as P
 
 
 @pytest.fixture(scope="module")
@@ -157,3 +159,39 @@ def test_doubling_early_stop_equals_one_long_fit(spark, small_labelled):
     full_aucs = M.auc_by_round(full, valid, "id")
     assert rounds == M.best_rounds([-a for a in full_aucs], 5)
     assert aucs == full_aucs[:len(aucs)]
+
+
+def test_saved_leaf_encoder_covers_new_orders(spark, data_root):
+    rows = P.leaf_encoder_apply(spark, os.path.join(data_root, "sf0.01"), trees=8).collect()
+    fitted = [r.leaves for r in rows if not r.is_new]
+    assert len(fitted) == int(0.8 * len(rows))
+    assert all(len(r.leaves) == 8 and r.leaves == sorted(r.leaves) for r in rows)
+    numbers = {n for leaves in fitted for n in leaves}
+    assert numbers == set(range(1, max(numbers) + 1))
+    places = {(n, i) for r in rows for i, n in enumerate(r.leaves)}
+    assert len(places) == len(numbers)
+
+
+def test_saved_clusters_assign_the_nearest_centre(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    inputs = {r.order_no: [0.0 if v is None or v != v else v for v in r[1:]] for r in spark.read.parquet(
+        f"{base}/order_features.parquet").select("order_no", *P.CLUSTER_INPUTS).collect()}
+    rows = P.cluster_model_apply(spark, base).collect()
+    centres, members = {}, {}
+    for r in rows:
+        centre = np.array(inputs[r.order_no]) - np.array([r[f"{c}_distance"] for c in P.CLUSTER_INPUTS])
+        assert np.allclose(centres.setdefault(r.group, centre), centre)
+        if not r.is_new:
+            members.setdefault(r.group, []).append(inputs[r.order_no])
+    assert len(centres) == 5
+    spread = np.std(list(inputs.values()), axis=0)
+    for group, centre in centres.items():
+        assert (abs(np.mean(members[group], axis=0) - centre) <= 0.01 * spread).all()
+    for r in rows:
+        gaps = {g: ((np.array(inputs[r.order_no]) - c) ** 2).sum() for g, c in centres.items()}
+        assert gaps[r.group] <= min(gaps.values()) * (1 + 1e-9) + 1e-9
+
+
+def test_landmark_embedding_uses_all_dimensions(spark, data_root):
+    rows = np.array([r.coordinates for r in P.landmark_project(spark, os.path.join(data_root, "sf0.01")).collect()])
+    assert rows.shape[1] == 10 and (rows.std(axis=0) > 1e-6).all()

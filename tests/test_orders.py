@@ -12,6 +12,7 @@ CASES = [
     (P.order_history_ingest, P.ORDER_HISTORY_INGEST_SQL),
     (P.order_weekday_flags, P.ORDER_WEEKDAY_FLAGS_SQL),
     (P.history_manual_features, P.HISTORY_MANUAL_FEATURES_SQL),
+    (P.overdue_vintages, P.OVERDUE_VINTAGES_SQL),
 ]
 
 
@@ -25,12 +26,13 @@ def test_matches_sql(spark, data_root, scale, job, sql):
 def test_time_parsing_edges(spark):
     rows = spark.createDataFrame(
         [("1589241600",), ("1589241600.0",), ("1589241600.5",), ("2020-02-30",), ("2020-05-12",),
-         ("2020/05/12 10:30",), ("2020-05-12 10:30:01",), ("NaN",), ("",), (None,), (" 2020-05-12",)],
+         ("2020/05/12 10:30",), ("2020-05-12 10:30:01",), ("NaN",), ("",), (None,), (" 2020-05-12",),
+         ("20200101120000",), ("9" * 30,)],
         "t string").select(parse_order_time("t").alias("p")).collect()
     got = [r.p for r in rows]
     ts = datetime.datetime
     assert got == [ts(2020, 5, 12), ts(2020, 5, 12), None, None, ts(2020, 5, 12),
-                   ts(2020, 5, 12, 10, 30), ts(2020, 5, 12, 10, 30, 1), None, None, None, None]
+                   ts(2020, 5, 12, 10, 30), ts(2020, 5, 12, 10, 30, 1), None, None, None, None, None, None]
 
 
 def test_completed_years_leap_day(spark):
@@ -62,6 +64,16 @@ def test_history_features_inclusive_cut_and_empty(spark):
         assert got[k].f_history_order_num is None and got[k].f_age is None
 
 
+def test_only_whole_lists_of_orders_are_accepted(spark):
+    # Made-up order books, some damaged.
+    from scoreloom.sources.orders import flatten_books, rejected_books
+    record = "{'order_no': 'a', 'create_time': None, 'has_overdue': 1}"
+    texts = [f"[{record}, {record}]", "[]", None, f"[{record}] trailing", record, f"[{record}], [{record}]", f"[{record}", ""]
+    books = spark.createDataFrame([(i, "2020-01-01", t) for i, t in enumerate(texts)], "uid long, back_time string, data string")
+    assert [(r.uid, r.pos) for r in flatten_books(books).orderBy("uid", "pos").collect()] == [(0, 0), (0, 1)]
+    assert sorted(r.uid for r in rejected_books(books).collect()) == [3, 4, 5, 6, 7]
+
+
 def test_books_flatten_and_features(spark, data_root):
     base = os.path.join(data_root, "odd")
     flat = P.order_books_flatten(spark, base)

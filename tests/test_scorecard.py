@@ -93,3 +93,19 @@ def test_exact_percentiles_match_numpy(spark):
         assert np.allclose(got[k], np.quantile(vals, probs), rtol=1e-12, atol=1e-12)
     whole = exact_percentiles(df, [], "v", probs).first()["values"]
     assert np.allclose(whole, np.quantile(np.array([v for _, v in rows if v is not None]), probs))
+
+
+def test_stability_and_information_of_one_sided_tables(spark):
+    from scoreloom.operators import binning as B
+    rows = spark.createDataFrame([("f", i % 3, True, 0) for i in range(9)], "feature string, bin int, is_base boolean, y int")
+    assert [r.psi for r in B.psi(rows).collect()] == [0.0]
+    assert [r.iv for r in B.information_value(rows.withColumnRenamed("bin", "level")).collect()] == [0.0]
+
+
+def test_one_hot_lists_features_without_levels(spark):
+    from scoreloom.operators import encoders as E
+    rows = spark.createDataFrame([(1, "a", "x"), (2, "a", None), (3, "a", "new"), (1, "b", None), (2, "b", "late")],
+                                 "app_id long, feature string, level string")
+    levels = E.train_levels(rows.where("app_id = 1"), ["a", "b"])
+    ones = {(r.app_id, r.indicator) for r in E.one_hot_named(rows, levels, "app_id").collect() if r.value}
+    assert ones == {(1, "a_x"), (2, "a_nan"), (3, "a_-1"), (1, "b_nan"), (2, "b_-1")}

@@ -140,3 +140,24 @@ def test_peaks_crossings_quantiles_match_numpy(spark):
             assert got[uid][f"number_peaks_n{n}"] == want, (uid, n)
         for q in (0.1, 0.2, 0.3, 0.4, 0.6, 0.7, 0.8, 0.9):
             assert abs(got[uid][f"quantile_q{int(round(q * 100))}"] - np.quantile(x, q)) < 1e-9
+
+
+def test_spectrum_equals_numpy_for_short_and_long_series(spark):
+    from scoreloom.operators.spectrum import spectrum
+    rng = np.random.default_rng(1)
+    series = {uid: rng.normal(size=n) for uid, n in enumerate([1, 2, 3, 20, 64, 65, 301])}
+    rows = [(uid, "v", len(x), pos, float(v)) for uid, x in series.items() for pos, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "uid long, variable string, n long, pos long, x double")
+    for longest in (1000, 19):  # all in one task; the last four split over tasks
+        found = {(r.uid, r.k): complex(r.re, r.im) for r in spectrum(table, ["uid", "variable"], longest).collect()}
+        want = {(uid, k): v for uid, x in series.items() for k, v in enumerate(np.fft.rfft(x))}
+        assert found.keys() == want.keys()
+        assert all(abs(found[key] - want[key]) < 1e-9 for key in want)
+
+
+def test_spectrum_moments_cover_all_frequencies(long):
+    got = _by_uid(S.fft(long, 10))
+    for k, vs in SERIES.items():
+        weights = np.abs(np.fft.rfft(np.array(vs)))
+        if weights.sum() > 1e-9:
+            assert _eq(got[k]["fft_aggregated_centroid"], (np.arange(len(weights)) * weights).sum() / weights.sum())
