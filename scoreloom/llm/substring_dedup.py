@@ -88,7 +88,7 @@ def _by_document(ids: np.ndarray, tags: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _hash_windows(window: int, buckets: int):
+def _hash_windows(window: int, buckets: int, partitions: int):
     """Task that turns documents into blobs: distinct windows by hash, and own repeats (no hashes) by document."""
     def blobs(docs):
         docs = sorted((d for d in docs if len(d[2]) >= window), key=lambda d: d[:2])
@@ -116,7 +116,7 @@ def _hash_windows(window: int, buckets: int):
         yield _blobs(bucket[~again], buckets, hashes[~again], ids[~again], tags[~again], starts[~again])
         if again.any():
             ids, tags = ids[again], tags[again]
-            yield _blobs(_by_document(ids, tags, buckets), buckets, None, ids, tags, starts[again])
+            yield _blobs(_by_document(ids, tags, partitions), partitions, None, ids, tags, starts[again])
 
     def run(batches):
         docs, held = [], 0
@@ -150,10 +150,15 @@ def _joined(rows, name):
     return np.concatenate([_unpack(row[name]) for row in rows])
 
 
-def _find_repeats(buckets: int):
+def _find_repeats(partitions: int):
     """Task that finds all but the first place of each window and addresses them to their documents."""
+    def addressed(found):
+        ids, tags, starts = [np.concatenate(parts) for parts in zip(*found)]
+        return _blobs(_by_document(ids, tags, partitions), partitions, None, ids, tags, starts)
+
     def run(batches):
-        for number, rows in _buckets(batches):
+        found, held = [], 0
+        for _, rows in _buckets(batches):
             own = [row for row in rows if row["hashes"] is None]
             if own:
                 yield pa.RecordBatch.from_pylist(own, pa.schema(
@@ -171,10 +176,14 @@ def _find_repeats(buckets: int):
             ids, tags, starts = [_joined(rows, name)[shared] for name in ("ids", "tags", "starts")]
             order = np.lexsort((starts, tags, ids, hashes))
             again = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
-            if len(again):
-                again.sort()
-                ids, tags = ids[again], tags[again]
-                yield _blobs(_by_document(ids, tags, buckets), buckets, None, ids, tags, starts[again])
+            again.sort()
+            found.append((ids[again], tags[again], starts[again]))
+            held += len(again)
+            if held >= CHUNK_WORDS:
+                yield addressed(found)
+                found, held = [], 0
+        if held:
+            yield addressed(found)
     return run
 
 
@@ -215,8 +224,8 @@ def repeated_intervals(rows: DataFrame, window: int = WINDOW) -> DataFrame:
         return blobs.repartition(partitions, "bucket").sortWithinPartitions("bucket")
 
     windows = rows.select("key_id", "key_tag", F.col("text").cast("binary")).mapInArrow(
-        _hash_windows(window, buckets), BLOBS)
-    repeats = gathered(windows).mapInArrow(_find_repeats(buckets), BLOBS)
+        _hash_windows(window, buckets, partitions), BLOBS)
+    repeats = gathered(windows).mapInArrow(_find_repeats(partitions), BLOBS)
     return gathered(repeats).mapInArrow(
         _merge_intervals(window), "key_id long, key_tag long, begins array<long>, ends array<long>")
 
