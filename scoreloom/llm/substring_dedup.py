@@ -31,7 +31,10 @@ from .rows import packed
 WINDOW = 20
 
 # Words whose windows are hashed and compared at once in a task.
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 600_000
+
+# Texts unpacked at once.
+TEXTS = 500
 
 # Buckets for each shuffle partition; a task holds one bucket at a time.
 BUCKETS_PER_PARTITION = 4
@@ -120,8 +123,8 @@ def _hash_windows(window: int, buckets: int, partitions: int):
 
     def run(batches):
         docs, held = [], 0
-        for batch in batches:
-            for doc_id, tag, text in zip(*[c.to_pylist() for c in batch.columns]):
+        for part in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
+            for doc_id, tag, text in zip(*[c.to_pylist() for c in part.columns]):
                 words = (text or b"").split()
                 docs.append((doc_id, tag, np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))))
                 held += len(words)
