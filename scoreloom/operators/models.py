@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -61,10 +62,11 @@ def l2_logistic(n_train: int, c: float = 1.0, **kw) -> LogisticRegression:
                               maxIter=kw.pop("maxIter", 100), tol=kw.pop("tol", 1e-6), **kw)
 
 
-def stepwise_aic(train: DataFrame, candidates: list[str], label: str = "label", max_steps: int = 50,
-                 parallelism: int = 8):
+def stepwise_aic(train: DataFrame, candidates: list[str], label: str = "label", parallelism: int = 8):
     """Forward-backward selection by AIC of binomial GLM fits. Returns [(step, action, feature, aic)].
 
+    Every step lowers the AIC, so the search ends by itself.
+
     The fits of one step are independent Spark jobs and run concurrently; the
     AIC of a feature set is fitted once and remembered.
     """
@@ -89,7 +91,7 @@ def stepwise_aic(train: DataFrame, candidates: list[str], label: str = "label",
     history = []
     current = aic_of(selected)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for step in range(max_steps):
+        for step in count():
             moves = [("add", f, selected + [f]) for f in candidates if f not in selected]
             moves += [("drop", f, [g for g in selected if g != f]) for f in selected]
             aics = list(pool.map(lambda m: aic_of(m[2]), moves))
@@ -131,7 +133,7 @@ def l1_selection(train: DataFrame, features: list[str], c: float = 0.1, label: s
 
 
 def tree_importance_selection(train: DataFrame, features: list[str], label: str = "label", seed: int = 1):
-    model = GBTClassifier(labelCol=label, maxIter=50, maxDepth=3, seed=seed).fit(assemble(train, features))
+    model = GBTClassifier(labelCol=label, maxIter=100, maxDepth=3, seed=seed).fit(assemble(train, features))
     imp = model.featureImportances.toArray()
     mean = float(imp.mean()) if len(imp) else 0.0
     return [(f, float(v), bool(v >= mean)) for f, v in zip(features, imp)]

@@ -195,3 +195,14 @@ def test_saved_clusters_assign_the_nearest_centre(spark, data_root):
 def test_landmark_embedding_uses_all_dimensions(spark, data_root):
     rows = np.array([r.coordinates for r in P.landmark_project(spark, os.path.join(data_root, "sf0.01")).collect()])
     assert rows.shape[1] == 10 and (rows.std(axis=0) > 1e-6).all()
+
+
+def test_selectors_find_the_informative_feature(spark):
+    # Made-up rows: the label depends on feature a only.
+    rng = np.random.default_rng(6)
+    values = rng.normal(size=(400, 3))
+    rows = [(*map(float, v), float(v[0] + 0.5 * e > 0)) for v, e in zip(values, rng.normal(size=400))]
+    train = spark.createDataFrame(rows, "a double, b double, c double, label double").cache()
+    selected, history = M.stepwise_aic(train, ["a", "b", "c"])
+    assert history[0][1:3] == ("add", "a") and "a" in selected
+    assert [f for f, _, keep in M.tree_importance_selection(train, ["a", "b", "c"]) if keep] == ["a"]
