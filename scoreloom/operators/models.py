@@ -16,8 +16,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
-    RandomForestClassifier,
+    GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
