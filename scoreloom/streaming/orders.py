@@ -15,6 +15,8 @@ exactly as the batch ingest does. That gives the upsert rules directly:
 * an order whose latest version is invalid has no row, even if an earlier
   version was valid (validation runs after the version choice);
 * re-sent copies change nothing (copies are equal);
+* compaction writes the latest versions so far as a snapshot, after which reads
+  take the snapshot and later batches only; the content stays the same;
 * the result does not depend on batch boundaries, and a restart neither loses
   nor doubles rows: the stream's checkpoint records which files each batch
   read, and a replayed batch overwrites its own folder.
@@ -23,6 +25,7 @@ exactly as the batch ingest does. That gives the upsert rules directly:
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +40,9 @@ RAW_ORDER_SCHEMA = ("uid bigint, order_no string, create_time string, has_overdu
 
 VERSIONS = "versions"
 QUARANTINE = "quarantine"
+COMPACTED = "compacted"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_SCHEMA = "last_batch bigint, folder string"
 
 
 def _upsert_batch(table_dir: str):
@@ -79,13 +85,44 @@ def single_file_pattern(path: str) -> str:
     return path.rstrip("/")[:-1] + f"[{name[-1]}]"
 
 
-def _all_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; empty if nothing has been written there yet."""
     try:
-        return spark.read.schema(RAW_ORDER_SCHEMA).parquet(os.path.join(table_dir, VERSIONS))
-    except AnalysisException as err:  # no batch has committed yet
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], RAW_ORDER_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def _batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _read_if_written(spark, os.path.join(table_dir, VERSIONS), RAW_ORDER_SCHEMA + ", batch bigint")
+
+
+def _all_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Versions of the newest snapshot and of all batches after it."""
+    snapshots = _read_if_written(spark, os.path.join(table_dir, SNAPSHOTS), SNAPSHOT_SCHEMA)
+    newest = snapshots.orderBy(F.col("last_batch").desc()).first()
+    batches = _batches(spark, table_dir)
+    if newest is None:
+        return batches.drop("batch")
+    snapshot = spark.read.schema(RAW_ORDER_SCHEMA).parquet(os.path.join(table_dir, COMPACTED, newest.folder))
+    return snapshot.unionByName(batches.where(F.col("batch") > newest.last_batch).drop("batch"))
+
+
+def compact_table(spark: SparkSession, table_dir: str) -> None:
+    """Write the latest version of each order as a snapshot, so that reads skip the batches it covers.
+
+    May run beside the stream: a batch that arrives meanwhile is read again, which
+    changes nothing. The snapshot counts only once it is written in full. Folders
+    of covered batches are no longer read and can be deleted by whoever owns them.
+    """
+    last = _batches(spark, table_dir).agg(F.max("batch")).first()[0]
+    if last is not None:
+        folder = uuid.uuid4().hex
+        latest_versions(_all_versions(spark, table_dir)).write.parquet(os.path.join(table_dir, COMPACTED, folder))
+        spark.createDataFrame([(last, folder)], SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            os.path.join(table_dir, SNAPSHOTS))
 
 
 def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:

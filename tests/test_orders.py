@@ -89,7 +89,7 @@ def test_books_flatten_and_features(spark, data_root):
 def test_stream_ingest_matches_batch_across_restarts(spark, data_root, tmp_path):
     import pyarrow.parquet as pq
     from scoreloom.sources.orders import CLEAN_ORDER_COLUMNS, clean_orders
-    from scoreloom.streaming.orders import read_clean_table, start_order_ingest
+    from scoreloom.streaming.orders import compact_table, read_clean_table, start_order_ingest
 
     log = pq.read_table(os.path.join(data_root, "odd", "order_log.parquet")).to_pandas()
     log = log.sort_values("ingested_at", kind="stable").reset_index(drop=True)
@@ -104,6 +104,8 @@ def test_stream_ingest_matches_batch_across_restarts(spark, data_root, tmp_path)
         pq.write_table(pa_table(chunk), str(src / f"chunk_{i:03d}.parquet"))
         # a new query per chunk: every run restarts from the checkpoint
         start_order_ingest(spark, str(src), table, ckpt).awaitTermination()
+        if i in (1, 3):
+            compact_table(spark, table)
     # a restart with nothing new changes nothing
     start_order_ingest(spark, str(src), table, ckpt).awaitTermination()
 
