@@ -139,13 +139,16 @@ def information_value(long_levels: DataFrame, level: str = "level", label: str =
 
 
 def woe_fit(train_long: DataFrame, label: str = "y") -> DataFrame:
-    """Level-to-WOE table (feature, level, woe) with add-one smoothing."""
+    """Level-to-WOE table (feature, level, woe) with add-one smoothing.
+
+    Totals are summed per feature and broadcast (one row each), so the levels of
+    a feature, however many, are never gathered in one task.
+    """
     y = F.col(label)
     cells = train_long.groupBy("feature", "level").agg(F.count_if(y == 1).alias("b"), F.count_if(y == 0).alias("g"))
-    per = Window.partitionBy("feature")  # every row has one level per feature: sums are row totals
-    B, G = F.sum("b").over(per), F.sum("g").over(per)
-    woe = F.log(((F.col("b") + 1) / (B + 2)) / ((F.col("g") + 1) / (G + 2)))
-    return cells.select("feature", "level", woe.alias("woe"))
+    totals = cells.groupBy("feature").agg(F.sum("b").alias("all_b"), F.sum("g").alias("all_g"))
+    woe = F.log(((F.col("b") + 1) / (F.col("all_b") + 2)) / ((F.col("g") + 1) / (F.col("all_g") + 2)))
+    return cells.join(F.broadcast(totals), "feature").select("feature", "level", woe.alias("woe"))
 
 
 def apply_mapping(long: DataFrame, mapping: DataFrame, value: str, default, id_col: str) -> DataFrame:

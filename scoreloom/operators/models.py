@@ -22,7 +22,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .evaluation import auc_exact
@@ -175,17 +175,21 @@ def leaf_value_table(model) -> list[tuple]:
 def margin_by_round(model, df: DataFrame, id_col: str, label: str = "label") -> DataFrame:
     """(id, label, round, margin): the ensemble margin of every row after each boosting round.
 
-    Leaf indices of all trees come from one transform; leaf values are a small
-    broadcast table; the running sum over trees is a window per row (as many
-    rows per id as trees).
+    Each row looks up and adds its own leaf values, so nothing is joined or shuffled.
     """
-    values = df.sparkSession.createDataFrame(leaf_value_table(model), "tree int, leaf int, v double")
-    leaves = (model.copy().setLeafCol("_leaf").transform(df)
-              .select(id_col, label, F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"))
-              .select(id_col, label, F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")))
-    joined = leaves.join(F.broadcast(values), ["tree", "leaf"])
-    upto = Window.partitionBy(id_col).orderBy("tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(id_col, label, (F.col("tree") + 1).alias("round"), F.sum("v").over(upto).alias("margin"))
+    table = leaf_value_table(model)
+    values = np.zeros((len(model.trees), max(leaf for _, leaf, _ in table) + 1))
+    for tree, leaf, value in table:
+        values[tree, leaf] = value
+
+    @F.pandas_udf("array<double>")
+    def margins(leaves: pd.Series) -> pd.Series:
+        at = np.array(leaves.tolist(), int).reshape(-1, len(values))
+        return pd.Series(list(np.cumsum(values[np.arange(len(values)), at], axis=1)), dtype=object)
+
+    leaves = model.copy().setLeafCol("_leaf").transform(df)
+    return (leaves.select(id_col, label, F.posexplode(margins(vector_to_array("_leaf"))).alias("tree", "margin"))
+            .select(id_col, label, (F.col("tree") + 1).alias("round"), "margin"))
 
 
 def auc_by_round(model, valid: DataFrame, id_col: str, label: str = "label") -> list[float]:
@@ -195,27 +199,30 @@ def auc_by_round(model, valid: DataFrame, id_col: str, label: str = "label") ->
     return [got.get(k + 1) for k in range(len(model.trees))]
 
 
-def early_stopped_gbt(train: DataFrame, valid: DataFrame, max_rounds: int, patience: int, id_col: str,
-                      first_fit: int = 64, **params):
-    """Boosted trees with the round count of the highest validation AUC, the scan stopping after
-    ``patience`` rounds without a gain (at most ``max_rounds``).
+def boosting_rounds(train: DataFrame, valid: DataFrame, max_rounds: int, patience: int, id_col: str,
+                    first_fit: int = 64, **params):
+    """Round count of the highest validation AUC, the scan stopping after ``patience`` rounds without
+    a gain (at most ``max_rounds``). Returns (fitted model, rounds, AUC of each fitted round).
 
-    Without row sampling a fit of k rounds is the first k rounds of any longer
-    fit, so rounds are fitted in a doubling schedule (64, 128, ...) until the
-    patience window closes inside the fitted rounds: the same answer as one
-    fit of ``max_rounds`` at a fraction of its cost. Returns (model, rounds, aucs).
+    A fit of k rounds is the first k rounds of any longer fit with the same seed,
+    so rounds are fitted in a doubling schedule (64, 128, ...) until the patience
+    window closes inside the fitted rounds: the same answer as one fit of
+    ``max_rounds`` at a fraction of its cost.
     """
-    if params.get("subsamplingRate", 1.0) < 1.0:
-        first_fit = max_rounds  # sampled rounds differ between fits: fit the whole cap once
     k = min(first_fit, max_rounds)
     while True:
         model = gbt(maxIter=k, **params).fit(train)
         aucs = auc_by_round(model, valid, id_col)
         rounds = best_rounds([-(a if a is not None else float("-inf")) for a in aucs], patience)
-        closed = rounds + patience <= len(aucs)
-        if closed or k >= max_rounds or len(model.trees) < k:
-            break
+        if rounds + patience <= len(aucs) or k >= max_rounds or len(model.trees) < k:
+            return model, rounds, aucs
         k = min(2 * k, max_rounds)
+
+
+def early_stopped_gbt(train: DataFrame, valid: DataFrame, max_rounds: int, patience: int, id_col: str,
+                      first_fit: int = 64, **params):
+    """Boosted trees with as many rounds as ``boosting_rounds`` finds. Returns (model, rounds, aucs)."""
+    model, rounds, aucs = boosting_rounds(train, valid, max_rounds, patience, id_col, first_fit, **params)
     final = gbt(maxIter=rounds, **params).fit(train) if rounds < len(model.trees) else model
     return final, rounds, aucs
 
@@ -226,7 +233,7 @@ def cv_rounds(data: DataFrame, folds: int, max_rounds: int, patience: int, id_co
 
     Folds are fitted concurrently (independent Spark jobs); each fold's AUC of
     every round comes from one job over its held-out rows. Rounds grow in the
-    doubling schedule of ``early_stopped_gbt`` until the patience window closes.
+    doubling schedule of ``boosting_rounds`` until the patience window closes.
     """
     def run(k, rounds):
         model = gbt(maxIter=rounds, **params).fit(data.where(F.col(fold_col) != k))
@@ -234,8 +241,6 @@ def cv_rounds(data: DataFrame, folds: int, max_rounds: int, patience: int, id_co
         aucs += [aucs[-1]] * (rounds - len(aucs))  # a fit that stopped early keeps its last value
         return np.array([a if a is not None else np.nan for a in aucs])
 
-    if params.get("subsamplingRate", 1.0) < 1.0:
-        first_fit = max_rounds
     fitted = min(first_fit, max_rounds)
     with ThreadPoolExecutor(max_workers=folds) as pool:
         while True:
@@ -247,12 +252,12 @@ def cv_rounds(data: DataFrame, folds: int, max_rounds: int, patience: int, id_co
             fitted = min(2 * fitted, max_rounds)
 
 
-def evaluate_param_maps(train: DataFrame, valid: DataFrame, param_maps: list[dict], parallelism: int = 8):
-    """Fit one GBT per parameter map on train, exact AUC on valid; fits run concurrently."""
-    def run(pm):
-        model = gbt(**pm).fit(train)
-        scored = model.transform(valid).withColumn("p", positive_probability())
-        return auc_value(scored)
+def evaluate_param_maps(train: DataFrame, valid: DataFrame, param_maps: list[dict], max_rounds: int, patience: int,
+                        id_col: str, parallelism: int = 8) -> list[tuple[int, float | None]]:
+    """(rounds, validation AUC) of each parameter map, every fit stopped early; fits run concurrently."""
+    def run(params):
+        _, rounds, aucs = boosting_rounds(train, valid, max_rounds, patience, id_col, **params)
+        return rounds, aucs[rounds - 1]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(run, param_maps))
 

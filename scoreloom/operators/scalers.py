@@ -21,10 +21,11 @@ def fit_stats(df: DataFrame, features: list[str]) -> dict[str, dict[str, float]]
     return {f: {k: row[f"{f}__{k}"] for k in ("mean", "std", "min", "max")} for f in features}
 
 
-def impute_mean(df: DataFrame, id_col: str, features: list[str], stats=None) -> DataFrame:
+def impute_mean(df: DataFrame, id_col: str, features: list[str], stats=None, keep: list[str] = ()) -> DataFrame:
+    """NULL replaced by the mean; columns in ``keep`` stay as they are."""
     stats = stats or fit_stats(df, features)
-    return df.select(id_col, *[F.coalesce(F.col(f).cast("double"), F.lit(stats[f]["mean"])).alias(f)
-                               for f in features])
+    return df.select(id_col, *keep, *[F.coalesce(F.col(f).cast("double"), F.lit(stats[f]["mean"])).alias(f)
+                                      for f in features])
 
 
 def scale_minmax(df: DataFrame, id_col: str, features: list[str], stats=None) -> DataFrame:
@@ -41,8 +42,11 @@ def scale_minmax(df: DataFrame, id_col: str, features: list[str], stats=None) ->
     return df.select(id_col, *cols)
 
 
-def scale_standard(df: DataFrame, id_col: str, features: list[str], stats=None) -> DataFrame:
-    """(x - mean)/std with the population std; 0 for a constant column; NULL stays NULL."""
+def scale_standard(df: DataFrame, id_col: str, features: list[str], stats=None, keep: list[str] = ()) -> DataFrame:
+    """(x - mean)/std with the population std; 0 for a constant column; NULL stays NULL.
+
+    Columns in ``keep`` stay as they are.
+    """
     stats = stats or fit_stats(df, features)
     cols = []
     for f in features:
@@ -52,4 +56,4 @@ def scale_standard(df: DataFrame, id_col: str, features: list[str], stats=None)
             cols.append(F.when(x.isNotNull(), F.lit(0.0)).alias(f))
         else:
             cols.append(((x - F.lit(mu)) / F.lit(sd)).alias(f))
-    return df.select(id_col, *cols)
+    return df.select(id_col, *keep, *cols)

@@ -11,6 +11,7 @@ sample set.
 
 from __future__ import annotations
 
+import itertools
 import json
 
 import numpy as np
@@ -61,8 +62,7 @@ def scorecard_features(spark: SparkSession, base_dir: str, out_dir: str | None =
     if out_dir:
         spark.createDataFrame([(f, json.dumps(v)) for f, v in stats.items()], "feature string, stats string") \
             .write.mode("overwrite").parquet(out_dir + "/scaler")
-    scaled = SC.scale_standard(wide, S.ID, feats, stats)
-    data = wide.select(S.ID, "sample_set", "label").join(scaled, S.ID)
+    data = SC.scale_standard(wide, S.ID, feats, stats, keep=["sample_set", "label"])
     return M.assemble(data, feats).cache(), feats
 
 
@@ -89,9 +89,8 @@ def numeric_scaled(spark: SparkSession, base_dir: str):
     """``numeric_design`` standardised with train means and population deviations."""
     data, feats = numeric_design(spark, base_dir)
     stats = SC.fit_stats(data.where("sample_set = 'train'"), feats)
-    scaled = SC.scale_standard(data, S.ID, feats, stats)
-    out = data.select(S.ID, "sample_set", "label").join(scaled, S.ID)
-    return M.assemble(out, feats).cache(), feats
+    scaled = SC.scale_standard(data, S.ID, feats, stats, keep=["sample_set", "label"])
+    return M.assemble(scaled, feats).cache(), feats
 
 
 def _metrics(spark, name: str, scored: DataFrame, prediction: str | None = "prediction") -> DataFrame:
@@ -222,20 +221,21 @@ GRID = {"stepSize": [0.1, 0.15], "minInfoGain": [0.01, 0.0], "maxDepth": [4, 3],
         "minInstancesPerNode": [1, 2], "subsamplingRate": [0.95, 1.0], "featureSubsetStrategy": ["all"]}
 
 
-def _tuning_report(spark, maps, aucs):
-    best = int(np.nanargmax([a if a is not None else float("nan") for a in aucs]))
-    rows = [(i, json.dumps(pm, sort_keys=True), aucs[i], i == best) for i, pm in enumerate(maps)]
-    return spark.createDataFrame(rows, "trial int, params string, valid_auc double, best boolean")
+def _tuning_report(spark, base_dir, maps: list[dict], max_rounds: int, patience: int) -> DataFrame:
+    """One row per parameter map with its early-stopped rounds and validation AUC; the best marked."""
+    data, _ = numeric_design(spark, base_dir)
+    data.count()  # fill the cache before the concurrent fits read it
+    results = M.evaluate_param_maps(*_split(data), maps, max_rounds, patience, S.ID)
+    best = int(np.nanargmax([auc if auc is not None else float("nan") for _, auc in results]))
+    rows = [(i, json.dumps(params, sort_keys=True), *result, i == best)
+            for i, (params, result) in enumerate(zip(maps, results))]
+    return spark.createDataFrame(rows, "trial int, params string, rounds int, valid_auc double, best boolean")
 
 
-def tune_grid(spark, base_dir, rounds: int = 30):
-    """Every grid combination fitted on train, exact AUC on valid; the best marked."""
-    import itertools
-    data, _ = numeric_design(spark, base_dir)
-    train, valid = _split(data)
-    keys = list(GRID)
-    maps = [dict(zip(keys, vals), maxIter=rounds, seed=1) for vals in itertools.product(*[GRID[k] for k in keys])]
-    return _tuning_report(spark, maps, M.evaluate_param_maps(train, valid, maps))
+def tune_grid(spark, base_dir, max_rounds: int = 10000, patience: int = 30):
+    """Every grid combination fitted on train until 30 rounds bring no gain in validation AUC; the best marked."""
+    maps = [dict(zip(GRID, values), seed=1) for values in itertools.product(*GRID.values())]
+    return _tuning_report(spark, base_dir, maps, max_rounds, patience)
 
 
 # Search ranges of the random search.
@@ -243,17 +243,15 @@ RANDOM_SPACE = {"stepSize": (0.05, 0.2), "minInfoGain": (0.005, 0.05), "maxDepth
                 "minInstancesPerNode": (0, 3), "subsamplingRate": (0.9, 1.0), "featureSubsetStrategy": (0.9, 1.0)}
 
 
-def tune_random(spark, base_dir, trials: int = 13, rounds: int = 30, seed: int = 1):
-    """Seeded random search over the boosting ranges (13 trials), exact AUC on valid."""
-    data, _ = numeric_design(spark, base_dir)
-    train, valid = _split(data)
+def tune_random(spark, base_dir, trials: int = 13, max_rounds: int = 10000, patience: int = 30, seed: int = 1):
+    """Seeded random search over the boosting ranges (13 trials), fits stopped as in the grid search."""
     maps = []
-    for pm in M.random_param_maps(RANDOM_SPACE, trials, seed):
-        pm["maxDepth"] = int(pm["maxDepth"])
-        pm["minInstancesPerNode"] = max(1, int(pm["minInstancesPerNode"]))
-        pm["featureSubsetStrategy"] = f"{pm['featureSubsetStrategy']:.4f}"
-        maps.append(dict(pm, maxIter=rounds, seed=1))
-    return _tuning_report(spark, maps, M.evaluate_param_maps(train, valid, maps))
+    for params in M.random_param_maps(RANDOM_SPACE, trials, seed):
+        params["maxDepth"] = int(params["maxDepth"])
+        params["minInstancesPerNode"] = max(1, int(params["minInstancesPerNode"]))
+        params["featureSubsetStrategy"] = f"{params['featureSubsetStrategy']:.4f}"
+        maps.append(dict(params, seed=1))
+    return _tuning_report(spark, base_dir, maps, max_rounds, patience)
 
 
 def validation_curve(spark, base_dir, folds: int = 5, parallelism: int = 8):
@@ -299,9 +297,17 @@ def mlp_classifier(spark, base_dir):
 
 
 def _selection_train(spark, base_dir):
-    """Selection input: the numeric design of all applications (nothing fitted on the label)."""
-    data, feats = numeric_design(spark, base_dir)
-    return data.drop("features"), feats
+    """Selection input: imputed numbers and the weight of evidence of categorical levels, all standardised.
+
+    Coefficients are comparable, and levels enter linear models by their risk, not by their order.
+    """
+    apps = S.load_applications(spark, base_dir)
+    levels = S.level_long(apps, S.CATEGORICAL)
+    coded = B.apply_mapping(levels, B.woe_fit(levels, S.LABEL), "woe", 0.0, S.ID)
+    wide = coded.groupBy(S.ID).pivot("feature", S.CATEGORICAL).agg(F.first("woe"))
+    feats = S.NUMERIC + S.CATEGORICAL
+    data = SC.impute_mean(apps.select(S.ID, S.LABEL, *S.NUMERIC), S.ID, S.NUMERIC, keep=[S.LABEL]).join(wide, S.ID)
+    return SC.scale_standard(data, S.ID, feats, keep=[S.LABEL]).withColumnRenamed(S.LABEL, "label"), feats
 
 
 def select_stepwise(spark, base_dir):
@@ -332,11 +338,11 @@ def select_tree_importance(spark, base_dir):
                                  "feature string, importance double, selected boolean")
 
 
-def attribution_summary(spark, base_dir, top: int = 5):
-    """Mean absolute per-feature path contribution of a boosted-tree model; top five features."""
+def attribution_summary(spark, base_dir, top: int = 5, max_rounds: int = 10000, patience: int = 30):
+    """Mean absolute per-feature path contribution of early-stopped boosted trees; top five features."""
     data, feats = numeric_design(spark, base_dir)
-    model = GBTClassifier(labelCol="label", maxIter=50, maxDepth=4, seed=1, leafCol="leaf").fit(
-        data.where("sample_set = 'train'"))
+    model, _, _ = M.early_stopped_gbt(*_split(data), max_rounds, patience, S.ID, **BOOST_PARAMS)
+    model.setLeafCol("leaf")
     rows, _ = M.tree_path_table(model)
     paths = spark.createDataFrame(rows, "tree int, leaf int, f int, c double").where("f >= 0")
     leaves = (model.transform(data).select(S.ID, F.posexplode(vector_to_array("leaf")).alias("tree", "leaf"))
@@ -433,8 +439,7 @@ def cluster_model_apply(spark, base_dir, k: int = 5):
 
 def _numeric_imputed(spark, base_dir):
     apps = S.load_applications(spark, base_dir)
-    imputed = SC.impute_mean(apps, S.ID, S.NUMERIC)
-    return imputed.join(apps.select(S.ID, F.col(S.LABEL).cast("double").alias("label")), S.ID)
+    return SC.impute_mean(apps.withColumn("label", F.col(S.LABEL).cast("double")), S.ID, S.NUMERIC, keep=["label"])
 
 
 def pca_variance(spark, base_dir, share: float = 0.9):

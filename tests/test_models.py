@@ -150,15 +150,17 @@ def test_pca_components_match_numpy(spark, data_root):
         assert np.allclose(np.abs(comps[:, j]), np.abs(want), rtol=1e-6, atol=1e-6)
 
 
-def test_doubling_early_stop_equals_one_long_fit(spark, small_labelled):
+@pytest.mark.parametrize("sampled", [1.0, 0.8])
+def test_doubling_early_stop_equals_one_long_fit(spark, small_labelled, sampled):
     train = small_labelled.where("id % 3 <> 0")
     valid = small_labelled.where("id % 3 = 0")
-    params = dict(stepSize=0.3, maxDepth=2, seed=1)
+    params = dict(stepSize=0.3, maxDepth=2, seed=1, subsamplingRate=sampled)
     _, rounds, aucs = M.early_stopped_gbt(train, valid, 60, 5, "id", first_fit=4, **params)
     full = M.gbt(maxIter=60, **params).fit(train)
     full_aucs = M.auc_by_round(full, valid, "id")
     assert rounds == M.best_rounds([-a for a in full_aucs], 5)
     assert aucs == full_aucs[:len(aucs)]
+    assert M.evaluate_param_maps(train, valid, [params], 60, 5, "id") == [(rounds, aucs[rounds - 1])]
 
 
 def test_saved_leaf_encoder_covers_new_orders(spark, data_root):
@@ -206,3 +208,25 @@ def test_selectors_find_the_informative_feature(spark):
     selected, history = M.stepwise_aic(train, ["a", "b", "c"])
     assert history[0][1:3] == ("add", "a") and "a" in selected
     assert [f for f, _, keep in M.tree_importance_selection(train, ["a", "b", "c"]) if keep] == ["a"]
+
+
+@pytest.mark.parametrize("job", [P.svm_linear, P.tree_classifier, P.gbt_classifier])
+def test_classifiers_rank_unseen_applications(spark, data_root, job):
+    # The out-of-time set is left out: on 276 rows an AUC is off by several hundredths by chance.
+    auc = {r.sample_set: r.auc for r in job(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert auc["train"] > 0.6 and auc["valid"] > 0.58
+
+
+def test_reloaded_model_scores_the_same(spark, data_root):
+    rows = P.model_save_load(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert rows and all(r.same for r in rows)
+
+
+def test_linear_selectors_drop_a_feature_of_pure_noise(spark):
+    # Made-up rows: the label depends on features a and b, not on c.
+    rng = np.random.default_rng(8)
+    values = rng.normal(size=(500, 3))
+    rows = [(*map(float, v), float(v[0] - v[1] + 0.5 * e > 0)) for v, e in zip(values, rng.normal(size=500))]
+    train = spark.createDataFrame(rows, "a double, b double, c double, label double").cache()
+    assert [f for f, _, keep in M.recursive_elimination(train, ["a", "b", "c"], 2) if keep] == ["a", "b"]
+    assert [f for f, _, keep in M.l1_selection(train, ["a", "b", "c"], 0.05) if keep] == ["a", "b"]
