@@ -80,8 +80,9 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size(w).cast("long").alias("n_words"),
         F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _let(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).alias("n_repeat_words")))
+    # A generated column is computed once, however often filters and later columns read it.
     measured = docs.select(
-        "*", from_words.alias("_w"),
+        "*", F.explode(F.array(from_words)).alias("_w"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
