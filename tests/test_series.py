@@ -43,14 +43,21 @@ def test_positions_dense(long):
     assert got == {(k, i): v for k, vs in SERIES.items() for i, v in enumerate(vs)}
 
 
-def test_lag_stats_brute_force(long):
+def test_lag_stats_brute_force(spark):
+    # Made-up series; the last one spans several blocks.
+    series = SERIES | {5: [float(i * i % 17) for i in range(600)]}
+    rows = [(k, i, v) for k, vs in series.items() for i, v in enumerate(vs)]
+    long = S.series_long(spark.createDataFrame(rows, "uid long, t long, x double"), "uid", ["t"], ["x"])
     got = _by_uid(S.lag_stats(long))
-    for k, vs in SERIES.items():
+    for k, vs in series.items():
         x = np.array(vs)
         n, mu, v = len(x), x.mean(), x.var()
+        acs = [float(((x[:-lag] - mu) * (x[lag:] - mu)).sum() / ((n - lag) * v)) for lag in range(1, min(n, 41)) if v]
+        for lag in range(1, 10):
+            assert _eq(got[k][f"autocorrelation_lag_{lag}"], acs[lag - 1] if lag <= len(acs) else None)
+        for name, f in (("mean", np.mean), ("median", np.median), ("var", np.var)):
+            assert _eq(got[k][f"agg_autocorrelation_{name}"], float(f(acs)) if acs else None)
         for lag in (1, 2, 3):
-            want = None if n <= lag or v == 0 else float(((x[:-lag] - mu) * (x[lag:] - mu)).sum() / ((n - lag) * v))
-            assert _eq(got[k][f"autocorrelation_lag_{lag}"], want)
             c3 = float(np.mean(x[2 * lag:] * x[lag:n - lag] * x[:n - 2 * lag])) if n > 2 * lag else None
             assert _eq(got[k][f"c3_lag_{lag}"], c3)
             tr = (float(np.mean(x[2 * lag:] ** 2 * x[lag:n - lag] - x[lag:n - lag] * x[:n - 2 * lag] ** 2))
