@@ -210,7 +210,8 @@ def test_selectors_find_the_informative_feature(spark):
     assert [f for f, _, keep in M.tree_importance_selection(train, ["a", "b", "c"]) if keep] == ["a"]
 
 
-@pytest.mark.parametrize("job", [P.svm_linear, P.tree_classifier, P.gbt_classifier])
+@pytest.mark.parametrize("job", [P.svm_linear, P.tree_classifier, P.gbt_classifier, P.forest_classifier, P.boost_light,
+                                 P.mlp_classifier])
 def test_classifiers_rank_unseen_applications(spark, data_root, job):
     # The out-of-time set is left out: on 276 rows an AUC is off by several hundredths by chance.
     auc = {r.sample_set: r.auc for r in job(spark, os.path.join(data_root, "sf0.01")).collect()}
@@ -230,3 +231,14 @@ def test_linear_selectors_drop_a_feature_of_pure_noise(spark):
     train = spark.createDataFrame(rows, "a double, b double, c double, label double").cache()
     assert [f for f, _, keep in M.recursive_elimination(train, ["a", "b", "c"], 2) if keep] == ["a", "b"]
     assert [f for f, _, keep in M.l1_selection(train, ["a", "b", "c"], 0.05) if keep] == ["a", "b"]
+
+
+def test_cross_validated_rounds_have_the_best_mean_auc(spark, small_labelled):
+    data = small_labelled.selectExpr("*", "id % 2 as fold").cache()
+    params = dict(stepSize=0.3, maxDepth=2, seed=1)
+    rounds, means = M.cv_rounds(data, 2, 12, 4, "id", first_fit=4, **params)
+    aucs = [M.auc_by_round(M.gbt(maxIter=12, **params).fit(data.where(f"fold <> {k}")), data.where(f"fold = {k}"), "id")
+            for k in range(2)]
+    want = np.mean(aucs, axis=0)
+    assert np.allclose(means, want[:len(means)])
+    assert rounds == M.best_rounds(list(-want), 4)
