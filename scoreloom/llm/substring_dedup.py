@@ -94,7 +94,8 @@ def _by_document(ids: np.ndarray, tags: np.ndarray, buckets: int) -> np.ndarray:
 def _hash_windows(window: int, buckets: int, partitions: int):
     """Task that turns documents into blobs: distinct windows by hash, and own repeats (no hashes) by document."""
     def blobs(docs):
-        docs = sorted((d for d in docs if len(d[2]) >= window), key=lambda d: d[:2])
+        # Rows with the same key are one document, hashed once.
+        docs = sorted({d[:2]: d for d in docs if len(d[2]) >= window}.values(), key=lambda d: d[:2])
         if not docs:
             return
         sizes = np.array([len(d[2]) for d in docs])
@@ -178,6 +179,10 @@ def _find_repeats(partitions: int):
             hashes = hashes[shared]
             ids, tags, starts = [_joined(rows, name)[shared] for name in ("ids", "tags", "starts")]
             order = np.lexsort((starts, tags, ids, hashes))
+            # Other tasks may have sent the same place of the same document, for further rows with its key.
+            new = np.ones(len(order), bool)
+            new[1:] = np.any([np.diff(column[order]) != 0 for column in (hashes, ids, tags, starts)], axis=0)
+            order = order[new]
             again = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
             again.sort()
             found.append((ids[again], tags[again], starts[again]))

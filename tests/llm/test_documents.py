@@ -159,21 +159,40 @@ def test_long_chain_is_one_component(spark):
     assert {r.node: r.label for r in labels} == dict.fromkeys(range(200), 0)
 
 
-def test_repeated_passages(docs, texts):
-    seen, want = set(), {}
-    for i, text in enumerate(texts):
+def without_repeats(documents):
+    """Words that stay of each document (key, text), in the order given."""
+    seen, left = set(), {}
+    for key, text in documents:
         words, gone = WORD.findall(text or ""), set()
         for at in range(len(words) - 19):
             window = tuple(words[at:at + 20])
             if window in seen:
                 gone.update(range(at, at + 20))
             seen.add(window)
-        want[i] = [word for at, word in enumerate(words) if at not in gone]
+        left[key] = [word for at, word in enumerate(words) if at not in gone]
+    return left
+
+
+def test_repeated_passages(docs, texts):
+    want = without_repeats(enumerate(texts))
     left = {r.doc_id: r.text for r in substring_dedup.cut_repeats(docs).collect()}
     assert {i: WORD.findall(text or "") for i, text in left.items()} == want
     assert left[0] == texts[0] and left[texts.index(None)] is None
 
 
+@pytest.mark.parametrize("chunk_words", [substring_dedup.CHUNK_WORDS, 1])
+def test_repeated_rows_keep_their_words(odd, monkeypatch, chunk_words):
+    """Rows that share doc_id and text are one document, whether one task hashes them together or not."""
+    monkeypatch.setattr(substring_dedup, "CHUNK_WORDS", chunk_words)
+    rows = odd.unionByName(odd).select("doc_id", "text", F.xxhash64("text").alias("tag"))
+    key = lambda r: (-1 if r.doc_id is None else r.doc_id, r.tag)
+    documents = {key(r): r.text for r in rows.collect()}
+    want = without_repeats(sorted(documents.items()))
+    left = substring_dedup.cut_repeats(rows).collect()
+    assert len(left) == 2 * odd.count()
+    assert all(WORD.findall(r.text or "") == want[key(r)] for r in left)
+
+
 def measures(text):
     words, places, covered = WORD.findall(text or ""), defaultdict(list), set()
     for at in range(len(words) - 4):
