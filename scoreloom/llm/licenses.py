@@ -1,9 +1,10 @@
-"""Licence notices in texts, found by a positional index of their rarest words.
+"""Licence notices in texts, found by a positional index of their words.
 
-The index holds, for each known notice, the places of the words that fewest
-documents of the corpus contain. Where several of them stand in a text at the
-same distances as in the notice, the notice's mandatory key phrase is checked
-word by word, and the share of its words found in place is the score.
+The index holds the places of every word of each known notice, rarest words of
+the corpus first. A text is looked up by the rarest of them that it contains.
+Where several stand at the same distances as in the notice, the notice's
+mandatory key phrase is checked word by word, and the share of its words found
+in place is the score.
 """
 
 from __future__ import annotations
@@ -37,10 +38,13 @@ NOTICES = [
     ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
 ]
 
-# Rarest words of a notice that are indexed, and how many must stand in place.
+# Words of a notice that a text is looked up by, at least, and how many must stand in place.
 RARE_WORDS = 3
 IN_PLACE = 2
 
+# Words of each notice's key phrase; a text that lacks one can't contain it.
+KEY_WORDS = [set(key.encode().split()) for _, _, key in NOTICES]
+
 # Maps A-Z to a-z and every ASCII character that is no letter or digit to a space.
 TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
                  for c in range(256))
@@ -63,20 +67,38 @@ def document_counts(docs: DataFrame) -> dict[str, int]:
     return {row.word: row.docs for row in counts.groupBy("word").agg(F.sum("docs").alias("docs")).collect()}
 
 
-def rare_word_index(counts: dict[str, int], total: int) -> dict[bytes, list[tuple[int, int]]]:
-    """Postings (notice, position) of each notice's words with the highest inverse document frequency.
+def notice_index(counts: dict[str, int], total: int) -> list[dict[bytes, list[int]]]:
+    """Positions of each notice's words, from the highest inverse document frequency to the lowest.
 
     Words that no document contains can't be found and are passed over.
     """
-    index = defaultdict(list)
-    for number, (_, notice, _) in enumerate(NOTICES):
-        words = notice.split()
-        rarity = {word: math.log(total / counts[word]) for word in words if word in counts}
-        rare = sorted(rarity, key=lambda word: (-rarity[word], word))[:RARE_WORDS]
-        for position, word in enumerate(words):
-            if word in rare:
-                index[word.encode()].append((number, position))
-    return dict(index)
+    index = []
+    for _, notice, _ in NOTICES:
+        positions = defaultdict(list)
+        for position, word in enumerate(notice.split()):
+            positions[word].append(position)
+        rarity = {word: math.log(total / counts[word]) for word in positions if word in counts}
+        index.append({word.encode(): positions[word] for word in sorted(rarity, key=lambda word: (-rarity[word], word))})
+    return index
+
+
+def rarest_words(present: set[bytes], index: list[dict[bytes, list[int]]]) -> dict[bytes, list[tuple[int, int]]]:
+    """Postings (notice, position) of the rarest words that a text has of each notice it may contain.
+
+    They include enough words of the key phrase to find it wherever it stands,
+    even if the text has rarer words of the notice elsewhere.
+    """
+    postings = defaultdict(list)
+    for number, (positions, key) in enumerate(zip(index, KEY_WORDS)):
+        if key <= present:
+            n_words = n_key = 0
+            for word in positions:
+                if word in present:
+                    postings[word] += [(number, position) for position in positions[word]]
+                    n_words, n_key = n_words + 1, n_key + (word in key)
+                    if n_words >= RARE_WORDS and n_key >= IN_PLACE:
+                        break
+    return postings
 
 
 def _places(words: list[bytes], phrase: list[bytes]) -> list[int]:
@@ -91,10 +113,10 @@ def _places(words: list[bytes], phrase: list[bytes]) -> list[int]:
         return places
 
 
-def scan_text(text: bytes, index: dict[bytes, list[tuple[int, int]]]) -> dict:
+def scan_text(text: bytes, index: list[dict[bytes, list[int]]]) -> dict:
     """Phrases and notices in one text."""
     words = text.translate(TO_WORDS).split()
-    present = index.keys() & set(words)
+    postings = rarest_words(set(words), index)
     base, labels, score = [], set(), 0.0
     for phrase, label in PHRASES.items():
         if places := _places(words, phrase.encode().split()):
@@ -102,11 +124,11 @@ def scan_text(text: bytes, index: dict[bytes, list[tuple[int, int]]]) -> dict:
             labels.add(label)
             score = 1.0
     named = sorted(labels)
-    if len(present) >= IN_PLACE:
+    if postings:
         rare_in_place = defaultdict(set)
         for at, word in enumerate(words):
-            if word in present:
-                for number, position in index[word]:
+            if word in postings:
+                for number, position in postings[word]:
                     rare_in_place[number, at - position].add(word)
         for (number, start), rare in rare_in_place.items():
             label, notice, key = NOTICES[number]
@@ -138,7 +160,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     null text counts as empty.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    index = rare_word_index(document_counts(docs), docs.count())
+    index = notice_index(document_counts(docs), docs.count())
 
     def scan(batches):
         for batch in batches:

@@ -279,6 +279,10 @@ def test_license_phrases_and_notices(spark):
         "Mit License, and the MIT-license": ("mit", "mit", 2, 0, 4),
         "Licensed under CC BY-NC 4.0.": ("", "cc-by-nc", 0, None, None),
         "Permission is hereby granted, free of charge, to any person obtaining a copy": ("", "mit", 0, None, None),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+        " documentation files, the software, to deal in the software without restriction": ("", "mit", 0, None, None),
+        "Associated files deal without restriction. Permission is hereby granted.": ("", "mit", 0, None, None),
+        "Permission was hereby granted, as is.": ("", "", 0, None, None),
         "a license of apache kind": ("", "", 0, None, None),
         None: ("", "", 0, None, None), "": ("", "", 0, None, None)}
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
