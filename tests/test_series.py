@@ -95,6 +95,22 @@ def test_fft_brute_force(long):
                 assert got[k][f"fft_coefficient_{i}_real"] is None
 
 
+def test_fft_and_chunk_trends_of_a_long_series(spark):
+    x = np.random.default_rng(2).normal(size=230)
+    rows = [(1, i, float(v)) for i, v in enumerate(x)]
+    long = S.series_long(spark.createDataFrame(rows, "uid long, t long, x double"), "uid", ["t"], ["x"])
+    spectrum, trends = S.fft(long).first(), S.change_quantiles(long).first()
+    for i, value in enumerate(np.fft.rfft(x)[:100]):
+        assert _eq(spectrum[f"fft_coefficient_{i}_real"], value.real)
+        assert _eq(spectrum[f"fft_coefficient_{i}_imag"], value.imag)
+    for size in (5, 10, 50):
+        for name, f in (("mean", np.mean), ("max", np.max)):
+            chunks = [f(x[at:at + size]) for at in range(0, len(x), size)]
+            slope, intercept = np.polyfit(range(len(chunks)), chunks, 1)
+            assert _eq(trends[f"agg_linear_trend_chunk_{size}_{name}_slope"], slope)
+            assert _eq(trends[f"agg_linear_trend_chunk_{size}_{name}_intercept"], intercept)
+
+
 def test_counts_brute_force(long):
     got = _by_uid(S.counts(long))
     for k, vs in SERIES.items():
