@@ -12,6 +12,8 @@ aggregates at each request row: linear in rows, and skew-safe through
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,72 +153,93 @@ def window_features_grouped(history: DataFrame, key: str = "uid", as_of: str = "
 _DAY = 86_400_000_000  # microseconds per day
 
 
+class Lookback(NamedTuple):
+    """``func`` (cnt, sum, mean, max or min) of ``value`` over orders less than ``days`` times 24 hours old
+    that meet ``where``, both as SQL expressions."""
+    name: str
+    days: int
+    func: str
+    value: str
+    where: str = "true"
+
+
+def lookback_features(orders: DataFrame, requests: DataFrame, features: list[Lookback], request_key: str = "request_id",
+                      key: str = "uid", as_of: str = "back_time", time_col: str = "create_time") -> DataFrame:
+    """(request key, features): aggregates over (as-of time - days, as-of time] for every request.
+
+    A window is made of whole days and of parts of its first and last day. Parts
+    are running aggregates within a day, read off at marks put between the
+    orders; whole days come from one row per customer and day. So no order is
+    copied, however many requests a customer has, and at any time of day, and no
+    task holds more than a customer's day or a customer's list of days. Windows
+    without a value give NULL for every function.
+    """
+    # The aggregates to run; features and window lengths share equal ones.
+    slots: dict[str, list[str]] = {"sum": [], "max": []}
+    used: dict[str, tuple[str, int]] = {}
+
+    def slot(f: Lookback, kind: str, value: str) -> F.Column:
+        wanted = f"CASE WHEN {f.where} THEN CAST({value} AS DOUBLE) END"
+        if wanted not in slots[kind]:
+            slots[kind].append(wanted)
+        name = f"_{kind}{slots[kind].index(wanted)}"
+        used[f"{name}_{f.days}"] = name, f.days
+        return F.col(f"{name}_{f.days}")
+
+    def feature(f: Lookback) -> F.Column:
+        if f.func == "cnt":
+            return slot(f, "sum", "1")
+        if f.func == "mean":
+            return slot(f, "sum", f.value) / slot(f, "sum", f"nvl2({f.value}, 1, NULL)")
+        if f.func == "min":
+            return -slot(f, "max", f"-({f.value})")
+        return slot(f, f.func, f.value)
+
+    found = [feature(f).alias(f.name) for f in features]
+    values = {f"_{kind}{i}": value for kind in slots for i, value in enumerate(slots[kind])}
+    aggregate = {name: F.sum if name.startswith("_sum") else F.max for name in values}
+    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
+    priced = orders.select(key, micros.alias("_t"), *[F.expr(value).alias(name) for name, value in values.items()])
+    day = F.floor(F.col("_t") / F.lit(_DAY)).alias("_day")
+    times = requests.where(F.col(as_of).isNotNull() & F.col(key).isNotNull()).select(
+        key, F.unix_micros(F.col(as_of).cast("timestamp")).alias("_asof")).distinct()
+
+    lengths = sorted({f.days for f in features})
+    marks = times.select(key, "_asof", F.explode(F.array(*map(F.lit, [0, *lengths]))).alias("_back")).withColumn(
+        "_t", F.col("_asof") - F.col("_back") * F.lit(_DAY))
+    stream = priced.unionByName(marks, allowMissingColumns=True).withColumn("_day", day)
+    # Marks stand behind the orders of their own time.
+    up = Window.partitionBy(key, "_day").orderBy("_t", F.col("_back").isNotNull())
+    down = Window.partitionBy(key, "_day").orderBy(F.desc("_t"), F.col("_back").isNull())
+    so_far = lambda order: order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = stream.select(key, "_asof", "_back", *[
+        F.when(F.col("_back") == 0, aggregate[name](name).over(so_far(up)))
+        .otherwise(aggregate[name](name).over(so_far(down))).alias(name) for name in values]).where("_back IS NOT NULL")
+
+    daily = priced.groupBy(key, day).agg(*[aggregate[name](name).alias(name) for name in values])
+    days = daily.unionByName(times.withColumn("_day", F.floor(F.col("_asof") / F.lit(_DAY))), allowMissingColumns=True)
+    between = Window.partitionBy(key).orderBy("_day")
+    whole = days.select(key, "_asof", *[
+        aggregate[name](name).over(between.rangeBetween(1 - length, -1)).alias(column)
+        for column, (name, length) in used.items()]).where("_asof IS NOT NULL")
+
+    totals = parts.unionByName(whole, allowMissingColumns=True).groupBy(key, "_asof").agg(*[
+        aggregate[name](F.when(F.col("_back").isNull(), F.col(column)).when(F.col("_back").isin(0, length), F.col(name)))
+        .alias(column) for column, (name, length) in used.items()])
+    timed = requests.select(request_key, key, F.unix_micros(F.col(as_of).cast("timestamp")).alias("_asof"))
+    return salted_join(timed, totals.select(key, "_asof", *found), [key, "_asof"], spread_by=[request_key]).select(
+        request_key, *[f.name for f in features])
+
+
 def window_features_as_of(orders: DataFrame, requests: DataFrame, request_key: str = "request_id",
                           key: str = "uid", as_of: str = "back_time", time_col: str = "create_time",
                           windows=None, categories=None, amount: str = "application_amount",
                           prefix: str = "order_auto") -> DataFrame:
-    """Windowed order features per request, from orders with time <= the request's as-of time.
-
-    An order is in window N of a request when its whole-day gap to the as-of
-    time B is below N, i.e. t in (B - N days, B]. With d = B's offset into its
-    day, that is day cell ceil((t - d) / 1 day) in [b - N + 1, b] for
-    b = (B - d) / 1 day. Orders are reduced to one row per (customer, category
-    value, offset, day cell) with count, sum, max and min (a hash aggregation,
-    map-side combined), so a customer with a vast history keeps at most one
-    row per calendar day. Each request day is added as a probe row, and RANGE
-    frames over the day cell give every window's aggregates at the probes;
-    a partition (customer, category value, offset) holds at most two rows per
-    day of the history's span, whatever the order volume. Requests sharing
-    a customer and day share one probe; the features are attached back with a
-    salted join. Empty windows give NULL for every function.
-    """
-    windows = windows or WINDOW_DAYS
-    categories = categories or WINDOW_CATEGORIES
-    timed = requests.where(F.col(as_of).isNotNull()).select(
-        request_key, key, F.col(as_of).cast("timestamp").alias("_b"))
-    timed = timed.select(request_key, key, F.pmod(F.unix_micros("_b"), F.lit(_DAY)).alias("_off"),
-                         F.floor(F.unix_micros("_b") / F.lit(_DAY)).cast("long").alias("_day"))
-    offsets = timed.select(key, "_off").distinct()
-    subs = F.explode(F.array(*[F.struct(F.lit(c).alias("_cat"), F.col(c).cast("int").alias("_v"))
-                               for c in categories]))
-    rows = orders.select(key, F.col(time_col).alias("_t"), F.col(amount).cast("double").alias("_x"),
-                         subs.alias("_s")).select(key, "_t", "_x", "_s._cat", "_s._v")
-    wanted = F.lit(False)
-    for c, values in categories.items():
-        wanted = wanted | ((F.col("_cat") == c) & F.col("_v").isin(values))
-    rows = salted_join(rows.where(wanted), offsets, [key], spread_by=["_t", "_x"])
-    cell = F.ceil((F.unix_micros("_t") - F.col("_off")) / F.lit(_DAY)).cast("long")
-    cells = rows.groupBy(key, "_cat", "_v", "_off", cell.alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_x").alias("_sx"), F.max("_x").alias("_mx"), F.min("_x").alias("_mn"))
-    kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("_cat"), F.lit(v).alias("_v"))
-                                for c, values in categories.items() for v in values]))
-    probes = (timed.select(key, "_off", "_day").distinct()
-              .select(key, "_off", "_day", kinds.alias("_k")).select(key, "_k._cat", "_k._v", "_off", "_day"))
-    null_stats = [F.lit(None).cast(t).alias(c) for c, t in (("_n", "bigint"), ("_sx", "double"),
-                                                             ("_mx", "double"), ("_mn", "double"))]
-    series = cells.withColumn("_probe", F.lit(False)).unionByName(
-        probes.select(key, "_cat", "_v", "_off", "_day", *null_stats, F.lit(True).alias("_probe")))
-    part = Window.partitionBy(key, "_cat", "_v", "_off").orderBy("_day")
-    feats = []
-    for n in windows:
-        frame = part.rangeBetween(-(n - 1), 0)
-        feats += [F.sum("_n").over(frame).alias(f"n{n}"), F.sum("_sx").over(frame).alias(f"s{n}"),
-                  F.max("_mx").over(frame).alias(f"mx{n}"), F.min("_mn").over(frame).alias(f"mn{n}")]
-    at_probes = series.select(key, "_cat", "_v", "_off", "_day", "_probe", *feats).where("_probe")
-    wide = {}
-    for n in windows:
-        for c, values in categories.items():
-            for v in values:
-                hit = (F.col("_cat") == c) & (F.col("_v") == v)
-                base = f"{prefix}_{n}_{c}_{v}"
-                wide[f"{base}_order_no_cnt"] = F.max(F.when(hit, F.col(f"n{n}")))
-                wide[f"{base}_{amount}_sum"] = F.max(F.when(hit, F.col(f"s{n}")))
-                wide[f"{base}_{amount}_mean"] = F.max(F.when(hit, F.col(f"s{n}") / F.col(f"n{n}")))
-                wide[f"{base}_{amount}_max"] = F.max(F.when(hit, F.col(f"mx{n}")))
-                wide[f"{base}_{amount}_min"] = F.max(F.when(hit, F.col(f"mn{n}")))
-    per_day = at_probes.groupBy(key, "_off", "_day").agg(*[e.alias(name) for name, e in wide.items()])
-    names = list(wide)
-    attached = salted_join(timed, per_day, [key, "_off", "_day"], spread_by=[request_key])
+    """The features of ``window_features_grouped`` per request, from orders up to its as-of time."""
+    features = [Lookback(f"{prefix}_{n}_{c}_{v}_{measure}_{func}", n, func, amount, f"{c} = {v}")
+                for n in windows or WINDOW_DAYS for c, values in (categories or WINDOW_CATEGORIES).items() for v in values
+                for measure, func in [("order_no", "cnt"), *[(amount, f) for f in ("sum", "mean", "max", "min")]]]
+    found = lookback_features(orders, requests, features, request_key, key, as_of, time_col)
+    counts = {f.name: F.col(f.name).cast("bigint") for f in features if f.func == "cnt"}
     return (requests.select(request_key, key, F.col(as_of).cast("timestamp").alias(as_of))
-            .join(attached.select(request_key, *names), request_key, "left")
-            .select(request_key, key, as_of, *names))
+            .join(found.withColumns(counts), request_key, "left"))

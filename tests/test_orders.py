@@ -194,3 +194,39 @@ def test_single_file_pattern():
     assert single_file_pattern("/data/in/order_log.parquet") == "/data/in/order_log.parque[t]"
     assert single_file_pattern("/data/in/landing") == "/data/in/landing"
     assert single_file_pattern("/data/in/*.parquet") == "/data/in/*.parquet"
+
+
+def test_lookback_windows_at_any_time_of_day(spark):
+    import random
+
+    from scoreloom.operators.history import Lookback, lookback_features
+    rng = random.Random(3)
+    start = datetime.datetime(2020, 1, 1)
+    moment = lambda: start + datetime.timedelta(seconds=rng.randrange(90 * 24) * 3600)  # whole hours: many equal times
+    orders = [(rng.choice([1, 1, 1, 2, 3]), moment(), rng.choice([None, 1.5, 20.0, 300.0]), rng.randrange(2)) for _ in range(400)]
+    requests = [(i, rng.choice([1, 1, 2, 4, None]), rng.choice([moment(), moment(), None])) for i in range(120)]
+    functions = {"cnt": len, "sum": sum, "mean": lambda v: sum(v) / len(v), "max": max, "min": min}
+    features = [Lookback(f"{func}_{days}", days, func, "amount", "late = 1") for func in functions for days in (1, 30)]
+    got = {r.request_id: r for r in lookback_features(
+        spark.createDataFrame(orders, "uid long, create_time timestamp, amount double, late int"),
+        spark.createDataFrame(requests, "request_id long, uid long, back_time timestamp"), features).collect()}
+    for request_id, uid, at in requests:
+        for f in features:
+            inside = [a for u, t, a, late in orders if at and u == uid and late and at - datetime.timedelta(days=f.days) < t <= at]
+            values = inside if f.func == "cnt" else [a for a in inside if a is not None]
+            want = functions[f.func](values) if values else None
+            assert (got[request_id][f.name] if request_id in got else None) == pytest.approx(want)
+
+
+def test_request_scores_follow_the_features(spark, data_root):
+    from scoreloom.plans import requests as R
+    base = os.path.join(data_root, "odd")
+    rows = R.request_scoring(spark, base).collect()
+    manual = {r.request_id: r for r in P.history_manual_features(spark, base).collect()}
+    assert len(rows) == len(manual)
+    by_features = {}
+    for r in rows:
+        assert r.orderv1_history_order_num == manual[r.request_id].f_history_order_num
+        assert 0 <= r.p <= 1
+        by_features.setdefault(tuple(r[f] or 0.0 for f in R.FEATURES), set()).add((r.p, r.score))
+    assert all(len(scores) == 1 for scores in by_features.values()) and len(by_features) > 100
