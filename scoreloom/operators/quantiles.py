@@ -24,6 +24,25 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     SQL ``quantile_cont``: index q (n - 1), value at floor plus the fraction
     of the step to the value at ceil.
     """
+    def interpolated(n):
+        return [(n - 1) * F.lit(float(q)) for q in probs]
+
+    found = _order_statistics(df, keys, value, interpolated)
+    return found.select(*keys, F.transform("found", lambda f: f["low"] + f["part"] * (f["high"] - f["low"])).alias("values"))
+
+
+def section_bounds(df: DataFrame, keys: list[str], value: str, sections: int) -> DataFrame:
+    """(keys..., size, first, last): values at i (n - 1) / ``sections`` of the sorted ones, for i = 0 .. ``sections``.
+
+    ``first`` has the value at that place rounded up, ``last`` rounded down, ``size`` is n.
+    """
+    found = _order_statistics(df, keys, value, lambda n: [(n - 1) * F.lit(i) / F.lit(sections) for i in range(sections + 1)])
+    return found.select(*keys, "size", F.col("found.high").alias("first"), F.col("found.low").alias("last"))
+
+
+def _order_statistics(df: DataFrame, keys: list[str], value: str, places) -> DataFrame:
+    """(keys..., size, found): for each of ``places(n)``, 0-based, the values ``low`` and ``high`` around it and the
+    ``part`` of the way between them."""
     keys = list(keys)
     work_keys = keys or ["_all"]
     x = F.col(value).cast("double")
@@ -36,19 +55,17 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     ranked = salted_join(run, totals, work_keys, spread_by=["_x"])
     first, last = F.col("run_sum__c") - F.col("_c"), F.col("run_sum__c") - 1  # 0-based ranks held by the value
     picks = []
-    for i, q in enumerate(probs):
-        idx = (F.col("_n") - 1) * F.lit(float(q))
+    for i, idx in enumerate(places(F.col("_n"))):
         lo, hi = F.floor(idx), F.ceil(idx)
         holds_lo = (first <= lo) & (lo <= last)
         holds_hi = (first <= hi) & (hi <= last)
         picks.append(F.struct(F.lit(i).alias("_i"), F.when(holds_lo, F.col("_x")).alias("_lo"),
                               F.when(holds_hi, F.col("_x")).alias("_hi"), (idx - lo).alias("_fr"),
                               (holds_lo | holds_hi).alias("_keep")))
-    hits = (ranked.select(*work_keys, F.explode(F.array(*picks)).alias("_p"))
-            .where("_p._keep").select(*work_keys, "_p._i", "_p._lo", "_p._hi", "_p._fr"))
-    per_q = hits.groupBy(*work_keys, "_i").agg(F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
-                                               F.first("_fr").alias("_fr"))
-    per_q = per_q.select(*work_keys, "_i", (F.col("_lo") + F.col("_fr") * (F.col("_hi") - F.col("_lo"))).alias("_v"))
-    out = per_q.groupBy(*work_keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_i", "_v"))), lambda s: s["_v"]).alias("values"))
+    hits = (ranked.select(*work_keys, "_n", F.explode(F.array(*picks)).alias("_p"))
+            .where("_p._keep").select(*work_keys, "_n", "_p._i", "_p._lo", "_p._hi", "_p._fr"))
+    per_place = hits.groupBy(*work_keys, "_i").agg(F.max("_lo").alias("low"), F.max("_hi").alias("high"),
+                                                   F.first("_fr").alias("part"), F.first("_n").alias("size"))
+    places_found = F.array_sort(F.collect_list(F.struct("_i", "low", "high", "part")))
+    out = per_place.groupBy(*work_keys).agg(F.first("size").alias("size"), places_found.alias("found"))
     return out.drop("_all") if not keys else out

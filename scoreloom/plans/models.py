@@ -29,10 +29,11 @@ from ..operators import binning as B
 from ..operators import encoders as E
 from ..operators import models as M
 from ..operators import scalers as SC
+from ..operators.cards import attach_values
 from ..operators.evaluation import p_to_score
 from ..operators.positional import positional_sets
 from ..operators.projection import discriminant_direction, exact_knn, landmark_mds
-from ..session import new_output_dir
+from ..session import cut_lineage, new_output_dir
 from ..sources.tables import nan_to_null, read_table
 from . import scorecard as S
 
@@ -42,17 +43,29 @@ METRICS_SCHEMA = "model string, sample_set string, rows bigint, auc double, accu
 
 def woe_wide(spark: SparkSession, base_dir: str, out_dir: str | None = None):
     """(app_id, sample_set, label, f...) with WOE codes fitted on train; optionally writes the level table."""
-    apps = S.load_applications(spark, base_dir)
-    feats = S.features_of(apps)
-    train, long = S._train_long(apps, feats)
-    table = B.woe_fit(train, S.LABEL)
+    apps = S.with_sets(S.load_applications(spark, base_dir))
+    feats = [f for f in S.features_of(apps) if f != "sample_set"]
+    table = B.woe_fit(S.level_long(apps.where("sample_set = 'train'"), feats), S.LABEL)
     if out_dir:
         table.write.mode("overwrite").parquet(out_dir + "/woe_table")
         table = spark.read.parquet(out_dir + "/woe_table")
-    coded = B.apply_mapping(long.select(S.ID, "feature", "level"), table, "woe", 0.0, S.ID)
-    wide = coded.groupBy(S.ID).pivot("feature", feats).agg(F.first("woe"))
-    sets = S.with_sets(apps).select(S.ID, "sample_set", F.col(S.LABEL).cast("double").alias("label"))
-    return sets.join(wide, S.ID), feats
+    else:
+        table = cut_lineage(table)
+    coded = _in_row(apps, table, feats, "woe", 0.0)
+    return coded.select(S.ID, "sample_set", F.col(S.LABEL).cast("double").alias("label"), *feats), feats
+
+
+# Stands for a missing value among the texts of a feature.
+MISSING = "\0"
+
+
+def _in_row(apps: DataFrame, table: DataFrame, features: list[str], value: str, default: float) -> DataFrame:
+    """``apps`` with each of ``features`` replaced by the ``value`` of its level in ``table`` (feature, level, value)."""
+    text = lambda f: F.coalesce(F.col(f).cast("string"), F.lit(MISSING))
+    levels = table.select("feature", text("level").alias("level"), F.col(value).cast("double").alias(value))
+    coded = attach_values(apps.withColumns({f: text(f) for f in features}), levels, features, value,
+                          dict.fromkeys(features, default), S.ID)
+    return coded.drop(*features).withColumnsRenamed({f"{f}_{value}": f for f in features})
 
 
 def scorecard_features(spark: SparkSession, base_dir: str, out_dir: str | None = None):
@@ -77,11 +90,12 @@ def numeric_design(spark: SparkSession, base_dir: str):
     train = apps.where("sample_set = 'train'")
     stats = SC.fit_stats(train, S.NUMERIC)
     cols = [F.coalesce(F.col(f).cast("double"), F.lit(stats[f]["mean"])).alias(f) for f in S.NUMERIC]
-    table = E.level_codes_sorted(S.level_long(train, S.CATEGORICAL).where(F.col("level").isNotNull()))
-    coded = E.ordinal_encode(S.level_long(apps, S.CATEGORICAL), table, S.ID, unknown=-2, missing=-1)
-    codes = coded.groupBy(S.ID).pivot("feature", S.CATEGORICAL).agg(F.first(F.col("code").cast("double")))
+    table = cut_lineage(E.level_codes_sorted(S.level_long(train, S.CATEGORICAL).where(F.col("level").isNotNull())))
+    missing = spark.createDataFrame([(f, None, -1.0) for f in S.CATEGORICAL], "feature string, level string, code double")
+    coded = _in_row(apps, table.select("feature", "level", F.col("code").cast("double")).unionByName(missing),
+                    S.CATEGORICAL, "code", -2.0)
     feats = S.NUMERIC + S.CATEGORICAL
-    data = apps.select(S.ID, "sample_set", F.col(S.LABEL).cast("double").alias("label"), *cols).join(codes, S.ID)
+    data = coded.select(S.ID, "sample_set", F.col(S.LABEL).cast("double").alias("label"), *cols, *S.CATEGORICAL)
     return M.assemble(data, feats).cache(), feats
 
 
@@ -302,11 +316,9 @@ def _selection_train(spark, base_dir):
     Coefficients are comparable, and levels enter linear models by their risk, not by their order.
     """
     apps = S.load_applications(spark, base_dir)
-    levels = S.level_long(apps, S.CATEGORICAL)
-    coded = B.apply_mapping(levels, B.woe_fit(levels, S.LABEL), "woe", 0.0, S.ID)
-    wide = coded.groupBy(S.ID).pivot("feature", S.CATEGORICAL).agg(F.first("woe"))
+    coded = _in_row(apps, cut_lineage(B.woe_fit(S.level_long(apps, S.CATEGORICAL), S.LABEL)), S.CATEGORICAL, "woe", 0.0)
     feats = S.NUMERIC + S.CATEGORICAL
-    data = SC.impute_mean(apps.select(S.ID, S.LABEL, *S.NUMERIC), S.ID, S.NUMERIC, keep=[S.LABEL]).join(wide, S.ID)
+    data = SC.impute_mean(coded, S.ID, S.NUMERIC, keep=[S.LABEL, *S.CATEGORICAL])
     return SC.scale_standard(data, S.ID, feats, keep=[S.LABEL]).withColumnRenamed(S.LABEL, "label"), feats
 
 

@@ -184,3 +184,46 @@ def test_spectrum_moments_cover_all_frequencies(long):
         weights = np.abs(np.fft.rfft(np.array(vs)))
         if weights.sum() > 1e-9:
             assert _eq(got[k]["fft_aggregated_centroid"], (np.arange(len(weights)) * weights).sum() / weights.sum())
+
+
+def test_peaks_do_not_depend_on_blocks(spark):
+    rng = np.random.default_rng(9)
+    rows = [(uid, i, float(v)) for uid, n in ((1, 700), (2, 64), (3, 65), (4, 1)) for i, v in enumerate(rng.integers(0, 99, n))]
+    long = S.series_long(spark.createDataFrame(rows, "uid long, t long, v double"), "uid", ["t"], ["v"])
+    in_blocks, whole = [sorted(map(tuple, S.peaks_and_crossings(long, (1, 3, 50), (50,), width).collect())) for width in (64, 5000)]
+    assert in_blocks == whole and whole[0][2] > 150
+
+
+def test_chunk_trends_match_numpy(spark):
+    series = SERIES | {5: [float(i * i % 17) for i in range(230)], 6: [0.1] * 60}
+    rows = [(k, i, v) for k, vs in series.items() for i, v in enumerate(vs)]
+    long = S.series_long(spark.createDataFrame(rows, "uid long, t long, x double"), "uid", ["t"], ["x"])
+    found = {(r.uid, r.chunk_length, r.aggregate): r for r in S.chunk_trends(long).collect()}
+    assert len(found) == len(series) * 12
+    for (uid, size, name), r in found.items():
+        x = series[uid]
+        y = np.array([getattr(np, name)(x[at:at + size]) for at in range(0, len(x), size)])
+        t, m = np.arange(len(y)), len(y)
+        assert r.chunks == m
+        if m == 1:
+            assert (r.slope, r.intercept, r.rvalue, r.stderr) == (None,) * 4
+        elif np.ptp(y) < 1e-12:
+            assert (r.slope, r.rvalue, r.stderr) == (0, None, 0) and _eq(r.intercept, y[0])
+        else:
+            slope, intercept = np.polyfit(t, y, 1)
+            error = 0.0 if m == 2 else float(np.sqrt(((y - slope * t - intercept) ** 2).sum() / (m - 2) / ((t - t.mean()) ** 2).sum()))
+            assert _eq(r.slope, slope, 1e-7) and _eq(r.intercept, intercept, 1e-7) and _eq(r.stderr, error, 1e-6)
+            assert _eq(r.rvalue, np.corrcoef(t, y)[0, 1], 1e-7)
+
+
+def test_corridor_changes_match_a_loop(long):
+    found = {(r.uid, r.a, r.b): r for r in S.corridor_changes(long).collect()}
+    assert len(found) == len(SERIES) * 15
+    for (uid, a, b), r in found.items():
+        x = SERIES[uid]
+        places = sorted(x)
+        low, high = -(-a * (len(x) - 1) // 5), b * (len(x) - 1) // 5
+        inside = [low <= high and places[low] <= v <= places[high] for v in x]
+        d = np.array([x[i + 1] - x[i] for i in range(len(x) - 1) if inside[i] and inside[i + 1]])
+        want = (len(d), d.mean(), d.var(), abs(d).mean(), abs(d).var()) if len(d) else (0,) * 5
+        assert all(_eq(g, w) for g, w in zip(tuple(r)[-5:], want)), (uid, a, b)
