@@ -114,7 +114,8 @@ def parse_books(order_books: DataFrame) -> DataFrame:
     # Read as the only element of a list: text after the list, or no list at all, then fails.
     parsed = F.from_json(F.concat(F.lit("["), _literal_to_json(F.col("data")), F.lit("]")),
                          T.ArrayType(T.ArrayType(BOOK_RECORD)), {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return order_books.withColumn("_lists", parsed).withColumn(
+    # A generated column is computed once, however often filters and later columns read it.
+    return order_books.select("*", F.explode(F.array(parsed)).alias("_lists")).withColumn(
         "records", F.when(F.size("_lists") == 1, F.get("_lists", F.lit(0)))).drop("_lists")
 
 
