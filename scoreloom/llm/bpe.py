@@ -125,13 +125,17 @@ def encode_texts(docs: DataFrame, rank_file: str, describe=None, fields: str = "
     here and sent to the tasks; its size is that of the vocabulary. A worker
     keeps the codec, and what it remembers, from task to task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Codec(read_ranks(rank_file)))
+    # Plain values only: workers need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_file)})
     describe = describe or (lambda codec, text, ids: (ids,))
     schema = T.StructType([T.StructField("doc_id", T.LongType()), *T.StructType.fromDDL(fields).fields])
     arrow = to_arrow_schema(schema)
 
     def encode(batches):
-        codec = shared.value
+        kept = shared.value
+        if "codec" not in kept:
+            kept["codec"] = Codec(kept["ranks"])
+        codec = kept["codec"]
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)

@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are certified against labelled documents.
 
-A rule rejects documents on which a measure exceeds a cutoff. One half of the
-labelled good documents proposes cutoffs, the other half certifies them: a
-cutoff is used only if an exact binomial test shows that it rejects good
-documents of its language more rarely than allowed, with the test level divided
-by the number of cutoffs tried anywhere. Everything is a native expression.
+A rule rejects documents on which a measure exceeds a cutoff. A part of the
+labelled documents proposes cutoffs for every language, from loose to strict,
+each between the good documents and the bad ones beyond them. The others
+certify: the next stricter cutoffs are accepted as long as an exact binomial test
+shows that all rules together reject good documents more rarely than allowed.
+The first failure ends the series, so all its tests share one level, which is
+divided by the number of languages. Everything is a native expression.
 """
 
 from __future__ import annotations
@@ -16,27 +18,33 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.tables import read_table
+from .grouping import may_match
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 
 # Share of good documents that all rules together may reject in a language, and
-# the chance that any certified cutoff breaks its part of that promise.
-MAX_FALSE_REJECTION = 0.01
+# the chance that this is broken in any language.
+MAX_FALSE_REJECTION = 0.02
 RISK = 0.05
 
-# Quantiles of a measure over good documents that are tried as cutoffs.
-PROPOSALS = [0.99, 0.995, 0.998, 0.999, 0.9995, 1.0]
+# Cutoffs lie above these quantiles of the good documents that propose them, in this order.
+STRICTNESS = [1.0, 0.9995, 0.999, 0.998, 0.995, 0.99]
+
+# Of the bad documents beyond such a quantile, this share may lie below the cutoff's upper end.
+BAD_BELOW = 0.05
+
+# One labelled document in this many proposes cutoffs, the others certify them.
+PROPOSING = 4
 
 # More languages than this are joined by shuffle instead of broadcast.
 MAX_BROADCAST_STRATA = 10_000
 
-# Measure of each rule, and the lowest cutoff it may get: below it lies ordinary text.
 RULES = {
-    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.02),
-    "capital_share": ("n_capitals / greatest(word_chars, 1)", 0.2),
-    "mark_share": ("n_marks / greatest(word_chars, 1)", 0.05),
-    "mean_word_chars": ("word_chars / greatest(n_words, 1)", 7.0),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "mark_share": "n_marks / greatest(word_chars, 1)",
+    "mean_word_chars": "word_chars / greatest(n_words, 1)",
 }
 
 
@@ -122,40 +130,50 @@ def binomial_tail(k: Column, n: Column, rate: float, terms: int = 2000) -> Colum
     return F.when(k < n * rate, F.least(first * summed, F.lit(1.0))).otherwise(1.0)
 
 
+def _exceeds(values: Column, cutoffs: Column) -> Column:
+    """Whether any of ``values`` lies above its cutoff; a rule without one rejects nothing."""
+    return F.exists(F.zip_with(values, cutoffs, lambda value, cutoff: F.coalesce(value > cutoff, F.lit(False))), lambda x: x)
+
+
 def certified_cutoffs(measured: DataFrame, labels: DataFrame,
                       max_false_rejection: float = MAX_FALSE_REJECTION, risk: float = RISK) -> DataFrame:
-    """One row per language with the strictest certified cutoff of each rule, null where none is.
+    """(stratum, cutoffs): for every language with certified cutoffs, one for each rule, null where it rejects nothing.
 
-    ``labels`` (doc_id, quality) marks good documents with 1; of repeated labels
-    the best counts, those without doc_id or quality don't. Documents without a
-    language form a group of their own.
+    ``labels`` (doc_id, quality) marks good documents with 1, bad ones with 0; of
+    repeated labels the best counts, those without doc_id or quality don't.
+    Documents without a language form a group of their own.
     """
-    good = labels.groupBy("doc_id").agg(F.max("quality").alias("_good")).filter("_good = 1 and doc_id is not null")
-    rated = (measured.filter("not base_failed")
-             .select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"),
-                     *[F.expr(value).alias(name) for name, (value, _) in RULES.items()])
-             .join(good.select("doc_id"), "doc_id")
-             .select("stratum", (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("proposes"),
-                     F.explode(F.create_map(*[x for name in RULES for x in (F.lit(name), F.col(name))]))
-                     .alias("rule", "value")))
-    rated = cut_lineage(rated)
-    lowest = F.create_map(*[F.lit(x) for name, (_, floor) in RULES.items() for x in (name, floor)])[F.col("rule")]
-    proposals = (rated.filter("proposes").groupBy("stratum", "rule")
-                 .agg(F.percentile_approx("value", PROPOSALS, 100_000).alias("cutoffs"))
-                 .select("stratum", "rule", F.array_distinct(
-                     F.transform("cutoffs", lambda c: F.greatest(c, lowest))).alias("cutoffs")))
-    proposals = cut_lineage(proposals)
-    tried = max(1, proposals.agg(F.sum(F.size("cutoffs"))).first()[0] or 0)
-    few = proposals.count() <= MAX_BROADCAST_STRATA * len(RULES)
-    above = F.transform("cutoffs", lambda c: (F.col("value") > c).cast("long"))
-    counted = (rated.filter("not proposes").join(F.broadcast(proposals) if few else proposals, ["stratum", "rule"])
-               .select("stratum", "rule", F.posexplode(F.arrays_zip("cutoffs", above.alias("rejected"))))
-               .groupBy("stratum", "rule", F.col("col.cutoffs").alias("cutoff"))
-               .agg(F.count("*").alias("n"), F.sum("col.rejected").alias("k")))
-    allowed = max_false_rejection / len(RULES)
-    passed = counted.filter(binomial_tail(F.col("k"), F.col("n"), allowed) <= risk / tried)
-    return passed.groupBy("stratum").agg(
-        *[F.min(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"max_{name}") for name in RULES])
+    known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"))
+    rated = cut_lineage(measured.filter("not base_failed").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), F.array(*map(F.expr, RULES.values())).alias("values"))
+        .join(known, "doc_id")
+        .withColumn("proposes", F.crc32(F.col("doc_id").cast("string")) % PROPOSING == 0))
+
+    # For each rule and level: the good documents end at ``good_end``, most bad ones beyond that lie above ``bad_start``.
+    by_rule = rated.filter("proposes").select("stratum", "good", F.posexplode("values").alias("rule", "value"))
+    ends = by_rule.filter("good").groupBy("stratum", "rule").agg(F.percentile_approx("value", STRICTNESS, 100_000).alias("ends")) \
+        .select("stratum", "rule", F.posexplode("ends").alias("level", "good_end"))
+    beyond = by_rule.filter("not good").join(ends, ["stratum", "rule"]).filter("value > good_end").groupBy(
+        "stratum", "rule", "level").agg(F.percentile_approx("value", BAD_BELOW, 100_000).alias("bad_start"))
+    levels = ends.join(beyond, ["stratum", "rule", "level"], "left").groupBy("stratum", "level").agg(
+        F.array_sort(F.collect_list(F.struct("rule", ((F.col("good_end") + F.col("bad_start")) / 2).alias("cutoff")))).alias("rules"))
+    tried = cut_lineage(levels.select("stratum", "level", F.col("rules.cutoff").alias("cutoffs")))
+
+    rejected = _exceeds(F.col("values"), F.col("cutoffs"))
+    strata = max(1, tried.select("stratum").distinct().count())
+    small = strata <= MAX_BROADCAST_STRATA
+    counted = rated.join(F.broadcast(tried) if small else tried, "stratum").groupBy("stratum", "level").agg(
+        F.count_if(~F.col("proposes") & F.col("good")).alias("n"),
+        F.count_if(~F.col("proposes") & F.col("good") & rejected).alias("k"),
+        F.count_if(F.col("proposes") & ~F.col("good") & rejected).alias("caught"))
+    passed = (F.col("n") > 0) & (binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= risk / strata)
+    series = counted.select("stratum", "level", "caught", passed.alias("passed"))
+    failure = series.groupBy("stratum").agg(F.min(F.when(~F.col("passed"), F.col("level"))).alias("failure"))
+    # Of the accepted levels, the loosest that catches the most: stricter ones only cost good documents.
+    chosen = series.join(failure, "stratum").filter("failure is null or level < failure").groupBy("stratum").agg(
+        F.max_by("level", F.struct("caught", -F.col("level"))).alias("level"))
+    return tried.join(chosen, ["stratum", "level"]).select("stratum", "cutoffs")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -164,11 +182,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     few = cutoffs.count() <= MAX_BROADCAST_STRATA
     joined = measured.withColumn("stratum", F.coalesce("lang", F.lit(""))).join(
         F.broadcast(cutoffs) if few else cutoffs, "stratum", "left")
-    exceeded = F.lit(False)
-    for name, (value, _) in RULES.items():
-        exceeded = exceeded | F.coalesce(F.expr(value) > F.col(f"max_{name}"), F.lit(False))
-    return joined.withColumn("kept", ~(F.col("base_failed") | exceeded)).drop(
-        "stratum", *[f"max_{name}" for name in RULES])
+    exceeded = _exceeds(F.array(*map(F.expr, RULES.values())), F.col("cutoffs"))
+    return joined.withColumn("kept", ~(F.col("base_failed") | F.coalesce(exceeded, F.lit(False)))).drop("stratum", "cutoffs")
 
 
 def _needed(docs: DataFrame) -> DataFrame:
@@ -186,10 +201,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their columns unchanged.
 
-    Cutoffs are certified on all labelled documents first; each document is
-    then judged where it is read, so texts are never shuffled.
+    Cutoffs are certified on all labelled documents first, which alone are
+    measured for that; each document is then judged where it is read, so texts
+    are never shuffled.
     """
     own = [F.col(f"_row.`{c}`").alias(c) for c in docs.columns]
-    cutoffs = certified_cutoffs(measure(_needed(docs)).drop("text"), labels)
+    labelled, _ = may_match(_needed(docs), labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)), ["doc_id"])
+    cutoffs = certified_cutoffs(measure(labelled).drop("text"), labels)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "lang", "text")
     return judge(measure(rows), cutoffs).filter("kept").select(*own)

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -233,6 +234,32 @@ def test_rules_reject_junk_and_keep_good_documents(spark):
     assert kept.count() >= 12_000 * (1 - quality_rules.MAX_FALSE_REJECTION)
 
 
+def test_few_labels_are_enough_and_the_bound_is_exact(spark):
+    """Made-up measures: good documents with few symbols, bad ones with more, in groups of different size."""
+    from math import comb
+    rng = random.Random(6)
+    rows = []
+    for lang, good, wrong in (("a", 400, 0), ("b", 120, 0), ("c", 900, 40), ("d", 900, 4)):
+        for i in range(good + 60):
+            # Some good documents look bad; whether the rules act must depend on how many.
+            symbols = rng.randint(0, 3) if wrong <= i < good else rng.randint(30, 60)
+            rows.append((len(rows), lang, int(i < good), symbols))
+    table = spark.createDataFrame(rows, "doc_id long, lang string, quality int, n_symbols long").selectExpr(
+        "*", "100L word_chars", "20L n_words", "0L n_capitals", "0L n_marks", "false base_failed")
+    cutoffs = {r.stratum: r.cutoffs for r in quality_rules.certified_cutoffs(table, table.select("doc_id", "quality")).collect()}
+    for lang in "abcd":
+        certifying = [r for r in rows if r[1] == lang and r[2] and zlib.crc32(str(r[0]).encode()) % quality_rules.PROPOSING]
+        n = len(certifying)
+        if lang in cutoffs:
+            assert cutoffs[lang][1:] == [None] * 3  # no rule without bad documents
+            k = sum(cutoffs[lang][0] is not None and r[3] / 100 > cutoffs[lang][0] for r in certifying)
+            rate = quality_rules.MAX_FALSE_REJECTION
+            assert sum(comb(n, i) * rate ** i * (1 - rate) ** (n - i) for i in range(k + 1)) <= quality_rules.RISK / 4
+    assert 0.03 < cutoffs["a"][0] < 0.3 and "b" not in cutoffs
+    verdicts = quality_rules.judge(table, quality_rules.certified_cutoffs(table, table.select("doc_id", "quality")))
+    assert verdicts.filter("lang = 'a' and kept = (quality = 0)").count() == 0
+
+
 def test_packing_places_every_word_once(odd):
     rows = packing.pack_documents(odd, (16, 64, 256)).collect()
     sequences = defaultdict(list)
@@ -253,6 +280,40 @@ def test_packing_places_every_word_once(odd):
     assert packing.pack_documents(odd.limit(0)).count() == 0
 
 
+def test_openings_cost_least_and_items_fit_tightest():
+    """Against a plain search through all open sequences and all ways to fill a new one."""
+    rng = random.Random(1)
+    for _ in range(60):
+        sizes = sorted(rng.choices([0, 1, 5, 9, 17, 30, 60, 64], k=rng.randint(0, 40)), reverse=True)
+        numbers, room = [], []
+        for at, size in enumerate(sizes):
+            fitting = [(left, n) for n, left in enumerate(room) if left >= size]
+            if not fitting:
+                def price(length):
+                    inside = size
+                    for later in sizes[at + 1:]:
+                        inside += later if later <= length - inside else 0
+                    return packing.sequence_cost(length) / max(1, inside), length
+                room.append(min((length for length in (16, 32, 64) if length >= size), key=price))
+                fitting = [(room[-1], len(room) - 1)]
+            left = min(fitting)[0]
+            number = packing.best_fit(sizes, (16, 32, 64))[at]
+            assert room[number] == left  # one of the tightest
+            room[number] -= size
+            numbers.append(number)
+        assert packing.best_fit(sizes, (16, 32, 64)) == numbers
+
+
+def test_packed_pieces_carry_their_text(odd):
+    rows = packing.pack_documents(odd, (16, 64, 256), with_text=True).collect()
+    assert all(len(WORD.findall(r.text)) == r.n_words for r in rows)
+    pieces = defaultdict(list)
+    for r in rows:
+        pieces[r.doc_id].append(r)
+    texts = odd.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("text").alias("text")).filter("n = 1").collect()
+    assert texts and all("".join(p.text for p in sorted(pieces[r.doc_id], key=lambda p: p.first_word)) == (r.text or "") for r in texts)
+
+
 def test_encoding_equals_tiktoken_and_decodes(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
     ranks = bpe.read_ranks(path)
