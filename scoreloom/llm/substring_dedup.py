@@ -36,6 +36,9 @@ CHUNK_WORDS = 600_000
 # Texts unpacked at once.
 TEXTS = 500
 
+# Most text, on average, whose windows one task compares.
+TASK_BYTES = 1 << 25
+
 # Buckets for each shuffle partition; a task holds one bucket at a time.
 BUCKETS_PER_PARTITION = 4
 
@@ -218,14 +221,15 @@ def _merge_intervals(window: int):
     return run
 
 
-def repeated_intervals(rows: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_intervals(rows: DataFrame, text_bytes: int, window: int = WINDOW) -> DataFrame:
     """Intervals of words to remove, for each document that has any.
 
-    ``rows`` are documents with their keys (key_id, key_tag, text). Returns
+    ``rows`` are documents with their keys (key_id, key_tag, text), with
+    ``text_bytes`` of text in all, which set the number of tasks. Returns
     (key_id, key_tag, begins, ends); an interval covers the words from its begin
     up to, not including, its end.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // TASK_BYTES + 1)
     buckets = partitions * BUCKETS_PER_PARTITION
 
     def gathered(blobs):
@@ -246,12 +250,12 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame, Data
     document, and lose only what another document has earlier. Rows of the first
     part that lose nothing have null intervals.
     """
-    unique = docs.select(F.count("*") == F.count_distinct("doc_id")).first()[0]
+    unique, text_bytes = docs.select(F.count("*") == F.count_distinct("doc_id"), F.sum(F.octet_length("text").cast("long"))).first()
     rows = packed(docs)
     if unique:
         rows = rows.withColumn("key_tag", F.lit(0).cast("long"))
     keys = ["key_id", "key_tag"]
-    found = cut_lineage(repeated_intervals(rows.select(*keys, F.col("row.text").alias("text")), window))
+    found = cut_lineage(repeated_intervals(rows.select(*keys, F.col("row.text").alias("text")), text_bytes or 0, window))
     touched, others = may_match(rows, found, keys)
     return touched.join(found, keys, "left").select("row", "begins", "ends"), others.select("row")
 

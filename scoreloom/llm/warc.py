@@ -27,6 +27,9 @@ MIN_SHARED_BYTES = 100
 # Bounds the size of a file, which one task reads whole.
 RECORDS_PER_FILE = 5_000
 
+# Captures that one task merges, on average.
+RANGE_ROWS = 100_000
+
 # Time of capture for pages that come without one.
 CAPTURED = "2024-01-01T00:00:00Z"
 
@@ -172,7 +175,8 @@ def capture_histories(captures: DataFrame) -> DataFrame:
     """``captures`` in order of URL key, time and page over the whole result.
 
     A range of the order holds a slice of each archive's run; a URL with very
-    many captures spreads over several ranges.
+    many captures spreads over several ranges. ``captures`` is read more than
+    once and should be materialised.
     """
     order = ["url_key", "captured_at", "page_id", "archive", "record"]
 
@@ -184,7 +188,7 @@ def capture_histories(captures: DataFrame) -> DataFrame:
             runs.setdefault(key[3], []).append(sortable)
         yield from table.take(pa.array([key[-1] for key in merge_runs(list(runs.values()))], pa.int64())).to_batches()
 
-    partitions = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")), captures.count() // RANGE_ROWS + 1)
     return (captures.repartitionByRange(partitions, *order).sortWithinPartitions("archive", *order[:3], "record")
             .mapInArrow(merge, CAPTURE))
 
