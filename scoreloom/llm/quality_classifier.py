@@ -35,12 +35,11 @@ PARTIAL_SUMS = 16
 
 ACCEPT = 0.3
 
-STATISTICS = ["log_words", "capitals", "digits", "spaces", "exclamations", "bars", "full_stops", "other_marks",
-              "non_ascii", "word_length", "distinct_words", "lines", "repeated_lines", "capital_words",
-              "marked_words", "lone_marks"]
+STATISTICS = ["log_words", "capitals", "digits", "spaces", "sentence_marks", "other_marks", "non_ascii", "word_length",
+              "distinct_words", "lines", "repeated_lines", "capital_words"]
 
 CLASSES = {"capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "spaces": b" \t\r\n\v\f",
-           "exclamations": b"!?", "bars": b"|", "full_stops": b".,", "other_marks": b"#*$%&<>@/\\_=+-~^(){}[]:;\"'`"}
+           "sentence_marks": b".,!?", "other_marks": b"#*$%&<>@/\\_=+-~^(){}[]|:;\"'`"}
 IN_CLASS = np.array([[c in members for c in range(256)] for members in CLASSES.values()], float).T
 
 
@@ -53,8 +52,7 @@ def statistics(text: bytes) -> list[float]:
     return [float(np.log1p(len(words))), *np.sqrt(bytes_seen @ IN_CLASS / size).tolist(),
             float(bytes_seen[128:].sum()) / size, min(len(text) / n, 100.0) / 10, len(set(words)) / n,
             len(lines) / n, 1 - len(set(lines)) / max(len(lines), 1),
-            (sum(map(bytes.isupper, words)) / n) ** 0.5, (sum(w.endswith(b"!!") for w in words) / n) ** 0.5,
-            (words.count(b"|") / n) ** 0.5]
+            (sum(map(bytes.isupper, words)) / n) ** 0.5]
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
