@@ -19,14 +19,14 @@ from ..session import cut_lineage
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
-                       sums: list[str] = (), maxes: list[str] = (),
+                       sums: list[str] = (), maxes: list[str] = (), mins: list[str] = (),
                        num_slices: int | None = None, pos_col: str = "pos",
                        size_col: str | None = None) -> DataFrame:
     """Add a 0-based ``pos`` per key in ``order`` and inclusive running aggregates.
 
     For every column ``c`` in ``sums`` adds ``run_sum_{c}``, for every ``c`` in
-    ``maxes`` adds ``run_max_{c}``; ``size_col`` (optional) gets the key's row
-    count. ``order`` must make rows of a key unique for positions to be exact.
+    ``maxes`` adds ``run_max_{c}``, for every ``c`` in ``mins`` ``run_min_{c}``;
+    ``size_col`` (optional) gets the key's row count. ``order`` must make rows of a key unique for positions to be exact.
     Rows with a NULL in ``keys`` are left out.
     """
     spark = df.sparkSession
@@ -40,6 +40,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
         (F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)) - 1).alias("_lpos"),
         *[F.sum(c).over(w_local).alias(f"_lsum_{c}") for c in sums],
         *[F.max(c).over(w_local).alias(f"_lmax_{c}") for c in maxes],
+        *[F.min(c).over(w_local).alias(f"_lmin_{c}") for c in mins],
         *([F.count(F.lit(1)).over(Window.partitionBy(*keys, "_slice")).alias("_lsize")] if size_col else []),
     )
     local = cut_lineage(local)
@@ -48,6 +49,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(c).alias(f"_ssum_{c}") for c in sums],
         *[F.max(c).alias(f"_smax_{c}") for c in maxes],
+        *[F.min(c).alias(f"_smin_{c}") for c in mins],
     )
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
@@ -57,6 +59,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
         F.sum("_n").over(whole).alias("_size"), F.count(F.lit(1)).over(whole).alias("_slices"),
         *[F.sum(f"_ssum_{c}").over(before).alias(f"_osum_{c}") for c in sums],
         *[F.max(f"_smax_{c}").over(before).alias(f"_omax_{c}") for c in maxes],
+        *[F.min(f"_smin_{c}").over(before).alias(f"_omin_{c}") for c in mins],
     ).where("_slices > 1")
     joined = local.join(F.broadcast(offsets), on=[*keys, "_slice"], how="left")
     out_cols = [F.col(c) for c in df.columns]
@@ -68,6 +71,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
                         .otherwise(F.col(f"_osum_{c}") + F.col(f"_lsum_{c}")).alias(f"run_sum_{c}"))
     for c in maxes:
         out_cols.append(F.greatest(F.col(f"_omax_{c}"), F.col(f"_lmax_{c}")).alias(f"run_max_{c}"))
+    for c in mins:
+        out_cols.append(F.least(F.col(f"_omin_{c}"), F.col(f"_lmin_{c}")).alias(f"run_min_{c}"))
     if size_col:
         out_cols.append(F.coalesce("_size", "_lsize").alias(size_col))
     return joined.select(*out_cols)
