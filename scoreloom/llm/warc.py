@@ -1,16 +1,17 @@
 """Web pages as WARC archives, and capture histories merged from them.
 
 Each page becomes a record. Of pages with the same payload one holds it and the
-others refer to it. Reading an archive gives a run of captures sorted by URL key
-and time; runs are cut into ranges of the key, and each range merges its runs
-with a loser tree, so the whole result is in order.
+others refer to it. Archives are read as streams, so no task holds one whole.
+Each gives a run of captures sorted by URL key and time; runs are cut into ranges
+of the key, and each range merges its runs from disk with a loser tree, so the
+whole result is in order.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
-import io
+import tempfile
+from itertools import groupby, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -24,12 +25,14 @@ from .grouping import attach_groups, may_match
 # Smaller payloads are always stored.
 MIN_SHARED_BYTES = 100
 
-# Bounds the size of a file, which one task reads whole.
 RECORDS_PER_FILE = 5_000
 
 # Captures that one task merges, on average.
 RANGE_ROWS = 100_000
 
+# Captures of a run that are read from disk at once, and merged captures sent on at once.
+RUN_ROWS, SENT_ROWS = 100, 10_000
+
 # Time of capture for pages that come without one.
 CAPTURED = "2024-01-01T00:00:00Z"
 
@@ -41,22 +44,24 @@ FIELDS = [(name, pa.int64() if kind == "long" else pa.string()) for name, kind i
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
-    """Add ``digest``, ``bytes`` and ``original`` (page that holds the payload, null: this one) to ``pages``.
+    """(page_id, url, digest, bytes, original, html) of all ``pages``; the smallest page_id of equal payloads holds it.
 
-    The smallest page_id of equal payloads holds it. Only pages that may share a
-    payload are shuffled with their html.
+    ``original`` is the page that holds the payload, and null where that is the
+    page itself. Only then html is given. Pages are compared by a table of their
+    digests, and only html of pages that may be copies is shuffled.
     """
     html = F.coalesce("html", F.lit(""))
-    hashed = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"),
-                          F.octet_length(html).cast("long").alias("bytes"))
-    shared = cut_lineage(hashed.filter(F.col("bytes") >= MIN_SHARED_BYTES).groupBy("digest").agg(
+    hashed = pages.select("page_id", "url", F.sha2(html, 256).alias("digest"), F.octet_length(html).cast("long").alias("bytes"),
+                          html.alias("html"))
+    digests = cut_lineage(hashed.drop("html"))
+    shared = cut_lineage(digests.filter(F.col("bytes") >= MIN_SHARED_BYTES).groupBy("digest").agg(
         F.min("page_id").alias("original"), F.count("*").alias("copies")).filter("copies > 1"))
-    maybe, alone = may_match(hashed, shared, ["digest"])
-    members = attach_groups(maybe, shared, "digest", "copies").drop("copies")
-    unshared = maybe.join(shared.select("digest"), "digest", "left_anti")
-    single = alone.unionByName(unshared).withColumn("original", F.lit(None).cast("long"))
-    own = F.col("original").eqNullSafe(F.col("page_id"))
-    return members.withColumn("original", F.when(~own, F.col("original"))).unionByName(single)
+    copies = cut_lineage(attach_groups(digests, shared, "digest", "copies").filter("NOT original <=> page_id").select(
+        "page_id", "url", "digest", "bytes", "original"))
+    maybe, alone = may_match(hashed, copies, ["page_id", "digest"])
+    gone = copies.select(F.col("page_id").alias("copy"), F.col("digest").alias("copied")).distinct()
+    kept = maybe.join(gone, F.col("page_id").eqNullSafe(F.col("copy")) & (F.col("digest") == F.col("copied")), "left_anti")
+    return alone.unionByName(kept).unionByName(copies, allowMissingColumns=True)
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -100,16 +105,36 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}"
 
 
-def read_records(data: bytes):
-    """(headers, block) of each record of a gzipped WARC file."""
-    with gzip.open(io.BytesIO(data)) as stream:
-        while version := stream.readline():
-            if version.strip():
-                headers = {}
-                while (line := stream.readline().rstrip(b"\r\n")):
-                    name, _, value = line.decode().partition(": ")
-                    headers[name.lower()] = value
-                yield headers, stream.read(int(headers["content-length"]))
+def read_records(pieces):
+    """(headers, block) of each record of a WARC file, which comes as an iterable of its bytes in pieces.
+
+    Line breaks behind the last record are allowed.
+    """
+    pieces, buffer = iter(pieces), bytearray()
+
+    def take(size):
+        """The next ``size`` bytes, or fewer at the end of the file."""
+        while len(buffer) < size and (piece := next(pieces, None)) is not None:
+            buffer.extend(piece)
+        taken = bytes(buffer[:size])
+        del buffer[:size]
+        return taken
+
+    def take_headers():
+        searched = 0
+        while (end := buffer.find(b"\r\n\r\n", searched)) < 0:
+            searched = max(0, len(buffer) - 3)
+            if (piece := next(pieces, None)) is None:
+                return take(len(buffer))
+            buffer.extend(piece)
+        return take(end + 4)
+
+    while (head := take_headers().decode()).strip():
+        headers = {name.lower(): value for name, _, value in (line.partition(": ") for line in head.split("\r\n")[1:])}
+        block = take(int(headers["content-length"]))
+        if len(block) < int(headers["content-length"]) or take(4) != b"\r\n\r\n":
+            raise ValueError(f"record {headers.get('warc-record-id')} is cut short")
+        yield headers, block
 
 
 def _page(record_id: str | None) -> int | None:
@@ -117,58 +142,63 @@ def _page(record_id: str | None) -> int | None:
     return int(number) if number else None
 
 
+def _capture(archive: str, number: int, headers: dict, block: bytes) -> dict:
+    digest = headers["warc-payload-digest"].removeprefix("sha256:")
+    if headers["warc-type"] == "response" and hashlib.sha256(block.partition(b"\r\n\r\n")[2]).hexdigest() != digest:
+        raise ValueError(f"damaged record {headers['warc-record-id']} in {archive}")
+    url = headers["warc-target-uri"]
+    return {"archive": archive, "record": number, "url_key": url_key(url), "captured_at": headers["warc-date"],
+            "page_id": _page(headers["warc-record-id"]), "url": url, "record_type": headers["warc-type"],
+            "payload_bytes": int(headers["x-payload-length"]), "payload_digest": digest,
+            "refers_to": _page(headers.get("warc-refers-to"))}
+
+
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives in ``path``; the payload of each response is checked against its digest."""
+    """One row per record of the archives in ``path``; the payload of each response is checked against its digest.
+
+    A compressed file is read by one task from start to end, in pieces between
+    blank lines. At most one record is held at a time.
+    """
     def captures(batches):
-        for batch in batches:
-            for archive, content in zip(*[c.to_pylist() for c in batch.columns]):
-                run = []
-                for number, (headers, block) in enumerate(read_records(content)):
-                    digest = headers["warc-payload-digest"].removeprefix("sha256:")
-                    if headers["warc-type"] == "response":
-                        payload = block.partition(b"\r\n\r\n")[2]
-                        if hashlib.sha256(payload).hexdigest() != digest:
-                            raise ValueError(f"damaged record {headers['warc-record-id']} in {archive}")
-                    url = headers["warc-target-uri"]
-                    run.append({"archive": archive, "record": number, "url_key": url_key(url),
-                                "captured_at": headers["warc-date"], "page_id": _page(headers["warc-record-id"]),
-                                "url": url, "record_type": headers["warc-type"],
-                                "payload_bytes": int(headers["x-payload-length"]), "payload_digest": digest,
-                                "refers_to": _page(headers.get("warc-refers-to"))})
-                yield pa.RecordBatch.from_pylist(run, pa.schema(FIELDS))
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("path", "content").mapInArrow(captures, CAPTURE)
-
-
-def merge_runs(runs: list[list]) -> list:
-    """Merge sorted runs with a loser tree.
+        pieces = (piece for batch in batches for piece in zip(*[c.to_pylist() for c in batch.columns]))
+        found = (_capture(archive, number, *record) for archive, content in groupby(pieces, lambda piece: piece[0])
+                 for number, record in enumerate(read_records(text + RECORD_END.encode() for _, text in content)))
+        while run := list(islice(found, SENT_ROWS)):
+            yield pa.RecordBatch.from_pylist(run, pa.schema(FIELDS))
+
+    files = spark.read.option("lineSep", RECORD_END).option("pathGlobFilter", "*.gz").text(path)
+    return files.select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(captures, CAPTURE)
+
+
+def merge_runs(runs: list):
+    """Merge sorted iterables with a loser tree, holding one item of each.
 
     Each inner node remembers the run that lost there, so the next item after a
     winner is found by playing only the matches on its way to the root.
     """
-    heads, k = [0] * len(runs), len(runs)
+    runs, k = [iter(run) for run in runs], len(runs)
+    ended = object()
+    heads = [next(run, ended) for run in runs]
 
     def before(a, b):
         """Whether the next item of run ``a`` comes first; a run that has ended comes last."""
-        if heads[a] == len(runs[a]) or heads[b] == len(runs[b]):
-            return heads[a] < len(runs[a])
-        return runs[a][heads[a]] <= runs[b][heads[b]]
+        if heads[a] is ended or heads[b] is ended:
+            return heads[a] is not ended
+        return heads[a] <= heads[b]
 
     losers, winners = [0] * k, [0] * k + list(range(k))
     for node in range(k - 1, 0, -1):
         a, b = winners[2 * node], winners[2 * node + 1]
         winners[node], losers[node] = (a, b) if before(a, b) else (b, a)
-    best, merged = winners[1] if k > 1 else 0, []
-    for _ in range(sum(map(len, runs))):
-        merged.append(runs[best][heads[best]])
-        heads[best] += 1
+    best = winners[1] if k > 1 else 0
+    while k and heads[best] is not ended:
+        yield heads[best]
+        heads[best] = next(runs[best], ended)
         node = (best + k) // 2
         while node:
             if not before(best, losers[node]):
                 best, losers[node] = losers[node], best
             node //= 2
-    return merged
 
 
 def capture_histories(captures: DataFrame) -> DataFrame:
@@ -180,13 +210,28 @@ def capture_histories(captures: DataFrame) -> DataFrame:
     """
     order = ["url_key", "captured_at", "page_id", "archive", "record"]
 
+    def keys(table, start, end):
+        """Sortable keys of one run, with the row's place in ``table`` at the end."""
+        for first in range(start, end, RUN_ROWS):
+            part = table.slice(first, min(RUN_ROWS, end - first))
+            for row, key in enumerate(zip(*[part[c].to_pylist() for c in order]), first):
+                yield key[0], key[1], key[2] is not None, key[2] or 0, *key[3:], row
+
     def merge(batches):
-        table = pa.Table.from_batches(batches, pa.schema(FIELDS))
-        runs = {}
-        for row, key in enumerate(zip(*[table[c].to_pylist() for c in order])):
-            sortable = (key[0], key[1], key[2] is not None, key[2] or 0, *key[3:], row)
-            runs.setdefault(key[3], []).append(sortable)
-        yield from table.take(pa.array([key[-1] for key in merge_runs(list(runs.values()))], pa.int64())).to_batches()
+        with tempfile.NamedTemporaryFile() as spilled:
+            starts, last, rows = [], None, 0
+            with pa.ipc.new_file(spilled.name, pa.schema(FIELDS)) as out:
+                for batch in batches:
+                    out.write_batch(pa.RecordBatch.from_arrays(batch.columns, schema=pa.schema(FIELDS)))
+                    for archive in batch["archive"].to_pylist():
+                        if archive != last:
+                            starts.append(rows)
+                        last, rows = archive, rows + 1
+            with pa.memory_map(spilled.name) as stored:
+                table = pa.ipc.open_file(stored).read_all()
+                merged = merge_runs([keys(table, *run) for run in zip(starts, [*starts[1:], rows])])
+                while places := [key[-1] for key in islice(merged, SENT_ROWS)]:
+                    yield from table.take(pa.array(places, pa.int64())).to_batches()
 
     partitions = max(int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")), captures.count() // RANGE_ROWS + 1)
     return (captures.repartitionByRange(partitions, *order).sortWithinPartitions("archive", *order[:3], "record")

@@ -6,6 +6,8 @@ import random
 import tempfile
 from collections import defaultdict
 
+import pytest
+
 from scoreloom.llm import chat, warc
 
 
@@ -34,11 +36,38 @@ def test_no_pages_make_no_captures(spark):
     assert warc.capture_histories(warc.read_captures(spark, path)).count() == 0
 
 
+def test_records_are_read_from_pieces_of_any_size():
+    blocks = [b"", b"\r\n\r\n", b"a\r\n", b"\r\nWARC/1.1\r\n\r\nb" * 9]
+    data = b"".join(b"WARC/1.1\r\nContent-Length: %d\r\nX: y: z\r\n\r\n%s\r\n\r\n" % (len(b), b) for b in blocks)
+    for size in (1, 3, 7, 1000):
+        found = list(warc.read_records(data[i:i + size] for i in range(0, len(data), size)))
+        assert [block for _, block in found] == blocks and found[0][0]["x"] == "y: z"
+    with pytest.raises(ValueError):
+        list(warc.read_records([data[:-5]]))
+
+
+def test_repeated_rows_and_many_archives(spark, monkeypatch):
+    # Made-up pages: line breaks at all edges of the payload, rows that occur twice, copies without an id.
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 3)
+    edges = ["\r\n" * n + "x" * size + "\r\n" * m + "\r" * n for n in range(3) for m in range(3) for size in (1, 120)]
+    pages = [(i, f"http://e.org/{i % 4}", html) for i, html in enumerate(edges)] * 2
+    pages += [(None, "http://e.org/", edges[1]), (50, None, edges[1]), (None, "", "y" * 100), (None, "", "y" * 100)]
+    path = os.path.join(tempfile.mkdtemp(prefix="archives-"), "new")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = warc.capture_histories(warc.read_captures(spark, path)).collect()
+    keys = [(r.url_key, r.captured_at, r.page_id is not None, r.page_id or 0) for r in found]
+    assert keys == sorted(keys) and len({r.archive for r in found}) > 5
+    want = [(i, len(html), "revisit" if html == edges[1] and i != 1 else "response") for i, _, html in pages]
+    order = lambda rows: sorted(rows, key=str)
+    assert order((r.page_id, r.payload_bytes, r.record_type) for r in found) == order(want)
+    assert {r.refers_to for r in found if r.record_type == "revisit"} == {1}
+
+
 def test_loser_tree_merges_like_a_sort():
     random.seed(2)
     for count in (0, 1, 2, 3, 5, 8, 13):
         runs = [sorted(random.choices(range(40), k=random.randint(0, 20))) for _ in range(count)]
-        assert warc.merge_runs(runs) == sorted(x for run in runs for x in run)
+        assert list(warc.merge_runs(runs)) == sorted(x for run in runs for x in run)
 
 
 def test_formatted_conversations_read_back(spark):
