@@ -43,27 +43,36 @@ def pair_long(df: DataFrame, id_col: str, features: list[str]) -> DataFrame:
             .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
 
 
-def average_ranks(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+def average_ranks(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
     """(keys, value, rank): 1-based average rank of each distinct value within ``keys``.
 
-    From value counts: rank = rows below + (count + 1) / 2. The running count is
-    the skew-safe ``running_aggregates`` over distinct values, so even one key
-    with a vast number of distinct values is ranked by many tasks.
+    ``counts`` says in ``weight`` how often values occur. Rank = rows below +
+    (count + 1) / 2. The running count is the skew-safe ``running_aggregates``
+    over distinct values, so even one key with a vast number of distinct values
+    is ranked by many tasks.
     """
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.groupBy(*keys, value).agg(F.sum(weight).alias("_c"))
     run = running_aggregates(counts, keys, [value], sums=["_c"], pos_col="_vpos")
     return run.select(*keys, value, (F.col("run_sum__c") - F.col("_c") + (F.col("_c") + 1) / 2.0).alias("rank"))
 
 
 def spearman_matrix(df: DataFrame, id_col: str, features: list[str]) -> DataFrame:
-    pl = pair_long(df, id_col, features)
-    sides = pl.select(id_col, "pair", F.lit("a").alias("side"), F.col("a").alias("v")).unionByName(
-        pl.select(id_col, "pair", F.lit("b").alias("side"), F.col("b").alias("v")))
-    ranks = average_ranks(sides, ["pair", "side"], "v")
-    ranked = salted_join(sides, ranks, ["pair", "side", "v"], spread_by=[id_col])
-    wide = ranked.groupBy(id_col, "pair").agg(F.max(F.when(F.col("side") == "a", F.col("rank"))).alias("ra"),
-                                              F.max(F.when(F.col("side") == "b", F.col("rank"))).alias("rb"))
-    agg = wide.groupBy("pair").agg(safe_corr("ra", "rb").alias("r"), F.count(F.lit(1)).alias("n")).collect()
+    """(f1, f2, r, n) for every ordered pair of features: the correlation of average ranks on the pair's complete rows.
+
+    Rows are first reduced to distinct pairs of values with their number, which
+    is all that later steps read.
+    """
+    cells = cut_lineage(pair_long(df, id_col, features).groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("w")))
+    ranked = cells
+    for value, other in (("a", "b"), ("b", "a")):
+        ranks = average_ranks(cells, ["pair"], value, "w").withColumnRenamed("rank", f"rank_{value}")
+        ranked = salted_join(ranked, ranks, ["pair", value], spread_by=[other])
+    # One row per pair of features. Ranks of n rows have the mean (n + 1) / 2.
+    sizes = F.broadcast(cells.groupBy("pair").agg(F.sum("w").alias("n")))
+    a, b = (F.col(f"rank_{value}") - (F.col("n") + 1) / 2 for value in "ab")
+    w = F.col("w")
+    agg = ranked.join(sizes, "pair").groupBy("pair").agg(
+        F.try_divide(F.sum(w * a * b), F.sqrt(F.sum(w * a * a)) * F.sqrt(F.sum(w * b * b))).alias("r"), F.sum(w).alias("n")).collect()
     got = {r["pair"]: (r["r"] if r["n"] >= 2 else None, r["n"]) for r in agg}
     out = []
     for i, (a, b) in enumerate(_pairs(features)):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import cut_lineage
 from .quantiles import exact_percentiles
 
 PERCENTILES = [0.01, 0.10, 0.50, 0.75, 0.90, 0.99]
@@ -24,67 +25,71 @@ def _missing(f: T.StructField) -> F.Column:
     return c.isNull()
 
 
-def profile(df: DataFrame, exact: bool = True, top: int = 5) -> DataFrame:
+def value_counts(df: DataFrame) -> DataFrame:
+    """(column, x, text, n): how often each value occurs in each column, missing ones left out.
+
+    ``x`` has numbers as double. ``text`` has all values but floating ones, so
+    that large whole numbers stay apart.
+    """
+    def cell(f):
+        value = F.when(~_missing(f), F.col(f.name))
+        floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        return F.struct(F.lit(f.name).alias("column"), (value if _is_numeric(f.dataType) else F.lit(None)).cast("double").alias("x"),
+                        (F.lit(None) if floating else value).cast("string").alias("text"))
+
+    cells = df.select(F.explode(F.array(*map(cell, df.schema.fields))).alias("cell")).select("cell.*")
+    return cells.where("x IS NOT NULL OR text IS NOT NULL").groupBy("column", "x", "text").agg(F.count("*").alias("n"))
+
+
+def profile(df: DataFrame, top: int = 5) -> DataFrame:
     """One row per column: type, size, missing share, distinct count, then moments and
-    percentiles (numeric) or the most and least frequent levels as 'value:share' (string)."""
+    percentiles (numeric) or the most and least frequent levels as 'value:share' (string).
+
+    Moments take one pass over the rows; all else is read off the value counts.
+    """
     spark = df.sparkSession
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__size")]
     for f in fields:
-        c = F.when(~_missing(f), F.col(f.name))
-        aggs += [F.count_if(_missing(f)).alias(f"{f.name}__miss"), F.count_distinct(c).alias(f"{f.name}__uniq")]
+        aggs.append(F.count_if(_missing(f)).alias(f"{f.name}__miss"))
         if _is_numeric(f.dataType):
-            x = c.cast("double")
+            x = F.when(~_missing(f), F.col(f.name)).cast("double")
             aggs += [F.avg(x).alias(f"{f.name}__mean"), F.stddev_samp(x).alias(f"{f.name}__std"),
                      F.min(x).alias(f"{f.name}__min"), F.max(x).alias(f"{f.name}__max")]
-            if not exact:
-                probs = F.array(*[F.lit(p) for p in PERCENTILES])
-                aggs.append(F.percentile_approx(x, probs, 100_000).cast("array<double>").alias(f"{f.name}__q"))
     row = df.agg(*aggs).first()
-    numeric_names = [f.name for f in fields if _is_numeric(f.dataType)]
-    if exact and numeric_names:
-        cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column"),
-                                             F.when(~_missing(f), F.col(f.name)).cast("double").alias("x"))
-                                    for f in fields if _is_numeric(f.dataType)]))
-        long = df.select(cells.alias("_c")).select("_c.column", "_c.x")
-        # one row per numeric column
-        exact_q = {r["column"]: r["values"] for r in exact_percentiles(long, ["column"], "x", PERCENTILES).collect()}
-    else:
-        exact_q = {}
     size = row["__size"]
-    numeric = []
+
+    counts = cut_lineage(value_counts(df))
+    unique = {r["column"]: r["count"] for r in counts.groupBy("column").count().collect()}
+    percentiles = {r["column"]: r["values"] for r in exact_percentiles(counts, ["column"], "x", PERCENTILES, "n").collect()}
+    base = []
     for f in fields:
+        stats = [None] * (len(PERCENTILES) + 4)
         if _is_numeric(f.dataType):
-            q = (exact_q.get(f.name) if exact else row[f"{f.name}__q"]) or [None] * len(PERCENTILES)
-            stats = [row[f"{f.name}__mean"], row[f"{f.name}__std"], row[f"{f.name}__min"], *q, row[f"{f.name}__max"]]
-        else:
-            stats = [None] * (len(PERCENTILES) + 4)
-        numeric.append((f.name, f.dataType.simpleString(), size,
-                        (row[f"{f.name}__miss"] / size) if size else None, row[f"{f.name}__uniq"], *stats))
+            stats = [row[f"{f.name}__mean"], row[f"{f.name}__std"], row[f"{f.name}__min"],
+                     *percentiles.get(f.name, [None] * len(PERCENTILES)), row[f"{f.name}__max"]]
+        base.append((f.name, f.dataType.simpleString(), size, (row[f"{f.name}__miss"] / size) if size else None,
+                     unique.get(f.name, 0), *stats))
     schema = ("column string, type string, size bigint, missing double, unique bigint, mean double, "
               "std double, min double, p1 double, p10 double, p50 double, p75 double, p90 double, "
               "p99 double, max double")
-    base = spark.createDataFrame(numeric, schema)
-    levels = _top_levels(df, [f.name for f in fields if isinstance(f.dataType, T.StringType)], size, top)
-    return base.join(levels, on="column", how="left").select(*PROFILE_COLUMNS)
-
-
-def _top_levels(df: DataFrame, cols: list[str], size: int, top: int) -> DataFrame:
-    if not cols:
-        return df.sparkSession.createDataFrame([], "column string, top5 array<string>, bottom5 array<string>")
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols]))
-    counts = (df.select(cells.alias("_c")).select("_c.column", "_c.value").where(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    desc = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value"))
-    asc = Window.partitionBy("column").orderBy(F.col("n").asc(), F.col("value"))
-    text = F.format_string("%s:%.6f", F.col("value"), F.col("n") / F.lit(size))
-    ranked = counts.select("column", "n", "value", text.alias("t"),
-                           F.row_number().over(desc).alias("rd"), F.row_number().over(asc).alias("ra"))
-    return ranked.groupBy("column").agg(
-        F.transform(F.array_sort(F.collect_list(F.when(F.col("rd") <= top, F.struct("rd", "t")))),
-                    lambda s: s["t"]).alias("top5"),
-        F.transform(F.array_sort(F.collect_list(F.when(F.col("ra") <= top, F.struct("ra", "t")))),
-                    lambda s: s["t"]).alias("bottom5"))
+    texts = counts.where(F.col("column").isin([f.name for f in fields if isinstance(f.dataType, T.StringType)]))
+    out = spark.createDataFrame(base, schema)
+    for name, order in ((f"top{top}", F.desc("n")), (f"bottom{top}", F.asc("n"))):
+        out = out.join(_first_levels(texts, order, size, top).withColumnRenamed("levels", name), "column", "left")
+    return out.select(*PROFILE_COLUMNS)
+
+
+def _first_levels(counts: DataFrame, order: F.Column, size: int, top: int) -> DataFrame:
+    """(column, levels): the first ``top`` values in ``order``, ties by value, as 'value:share'.
+
+    A limit on the row number keeps all but the first rows of each task out of
+    the shuffle.
+    """
+    first = counts.withColumn("place", F.row_number().over(Window.partitionBy("column").orderBy(order, "text"))).where(
+        F.col("place") <= top)
+    level = F.format_string("%s:%.6f", F.col("text"), F.col("n") / F.lit(size))
+    return first.groupBy("column").agg(F.array_sort(F.collect_list(F.struct("place", level.alias("level"))))["level"].alias("levels"))
 
 
 def missing_rate_by_month(df: DataFrame, features: list[str], month: str = "month") -> DataFrame:

@@ -17,9 +17,11 @@ from .sequence import running_aggregates
 from .skew import salted_join
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float], weight: str | None = None) -> DataFrame:
     """(keys..., values): percentiles of ``value`` per key in the order of ``probs`` (NULLs ignored).
 
+    A row counts as often as ``weight`` says, or once.
+
     Linear interpolation between order statistics, as numpy's default and
     SQL ``quantile_cont``: index q (n - 1), value at floor plus the fraction
     of the step to the value at ceil.
@@ -27,7 +29,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     def interpolated(n):
         return [(n - 1) * F.lit(float(q)) for q in probs]
 
-    found = _order_statistics(df, keys, value, interpolated)
+    found = _order_statistics(df, keys, value, interpolated, weight)
     return found.select(*keys, F.transform("found", lambda f: f["low"] + f["part"] * (f["high"] - f["low"])).alias("values"))
 
 
@@ -40,16 +42,17 @@ def section_bounds(df: DataFrame, keys: list[str], value: str, sections: int) ->
     return found.select(*keys, "size", F.col("found.high").alias("first"), F.col("found.low").alias("last"))
 
 
-def _order_statistics(df: DataFrame, keys: list[str], value: str, places) -> DataFrame:
+def _order_statistics(df: DataFrame, keys: list[str], value: str, places, weight: str | None = None) -> DataFrame:
     """(keys..., size, found): for each of ``places(n)``, 0-based, the values ``low`` and ``high`` around it and the
     ``part`` of the way between them."""
     keys = list(keys)
     work_keys = keys or ["_all"]
     x = F.col(value).cast("double")
-    src = df.select(*keys, x.alias("_x")).where(F.col("_x").isNotNull())
+    times = F.col(weight) if weight else F.lit(1)
+    src = df.select(*keys, x.alias("_x"), times.cast("long").alias("_times")).where(F.col("_x").isNotNull())
     if not keys:
         src = src.withColumn("_all", F.lit(0))
-    counts = src.groupBy(*work_keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    counts = src.groupBy(*work_keys, "_x").agg(F.sum("_times").alias("_c"))
     run = running_aggregates(counts, work_keys, ["_x"], sums=["_c"], pos_col="_vpos")
     totals = run.groupBy(*work_keys).agg(F.max("run_sum__c").alias("_n"))
     ranked = salted_join(run, totals, work_keys, spread_by=["_x"])

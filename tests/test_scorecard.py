@@ -2,6 +2,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from oracle import duck, rows_equal
@@ -71,6 +72,25 @@ def test_profile_columns_shape(spark, data_root):
     assert rows["credit_amount"].top5 is None and rows["credit_amount"].p50 is not None
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profile_matches_pandas(spark, data_root, scale):
+    apps = pd.read_parquet(os.path.join(data_root, scale, "applications.parquet"))
+    rows = {r.column: r for r in S.profile_columns(spark, os.path.join(data_root, scale)).collect()}
+    for name in apps:
+        r, values = rows[name], apps[name].dropna()
+        assert (r.size, r.unique) == (len(apps), values.nunique()) and r.missing == pytest.approx(apps[name].isna().mean())
+        if pd.api.types.is_numeric_dtype(values):
+            want = [values.mean(), values.std(), values.min(), *values.quantile([0.01, 0.1, 0.5, 0.75, 0.9, 0.99]), values.max()]
+            assert [r.mean, r.std, r.min, r.p1, r.p10, r.p50, r.p75, r.p90, r.p99, r.max] == pytest.approx(want)
+            assert r.top5 is None and r.bottom5 is None
+        else:
+            counts = values.value_counts()
+            level = lambda v: f"{v}:{counts[v] / len(apps):.6f}"
+            assert r.top5 == [level(v) for v in sorted(counts.index, key=lambda v: (-counts[v], v))[:5]]
+            assert r.bottom5 == [level(v) for v in sorted(counts.index, key=lambda v: (counts[v], v))[:5]]
+            assert r.mean is None and r.p50 is None
+
+
 def test_p_to_score_law(spark):
     from scoreloom.operators.evaluation import p_to_score
     df = spark.createDataFrame([(1 / 16,), (0.0,), (1.0,), (0.5,)], "p double")
