@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,11 +87,49 @@ def spectrum(series: DataFrame, keys: list[str], longest_whole: int = LONGEST_WH
     series = series.select(*keys, "n", "pos", F.coalesce(F.col("x").cast("double"), F.lit(0.0)).alias("x"))
     schema = f"{series.select(*keys).schema.simpleString()[7:-1].replace(':', ' ')}, n bigint, k int, re double, im double"
 
-    def transform(group: pd.DataFrame) -> pd.DataFrame:
-        line = np.fft.rfft(group.sort_values("pos")["x"].to_numpy())
-        return pd.DataFrame({**{k: group[k].iloc[0] for k in keys}, "n": len(group), "k": np.arange(len(line)),
-                             "re": line.real, "im": line.imag})
-
-    whole = series.filter(F.col("n") <= longest_whole).groupBy(*keys).applyInPandas(transform, schema)
+    # Helpers stand here, so that workers can run them without this package.
+    def differ(a, b) -> np.ndarray:
+        """Whether values at the same place differ; two missing ones don't."""
+        missing = pc.xor(pc.is_null(a), pc.is_null(b))
+        return pc.or_(missing, pc.fill_null(pc.not_equal(a, b), False)).to_numpy(zero_copy_only=False)
+
+    def series_starts(rows: pa.Table) -> np.ndarray:
+        """Rows of a sorted table at which another series begins."""
+        changed = np.zeros(rows.num_rows, bool)
+        changed[0] = True
+        for key in keys:
+            column = rows[key].combine_chunks()
+            changed[1:] |= differ(column[1:], column[:-1])
+        return np.flatnonzero(changed)
+
+    def transform(rows: pa.Table, starts: np.ndarray) -> pa.Table:
+        lines = [np.fft.rfft(line) for line in np.split(rows["x"].to_numpy(), starts[1:])]
+        sizes, joined = np.array([len(line) for line in lines]), np.concatenate(lines)
+        k = np.arange(len(joined)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        n = np.repeat(np.diff(np.append(starts, rows.num_rows)), sizes)
+        found = rows.select(keys).take(pa.array(np.repeat(starts, sizes)))
+        for name, values in (("n", n), ("k", k.astype(np.int32)), ("re", joined.real), ("im", joined.imag)):
+            found = found.append_column(name, pa.array(values))
+        return found
+
+    def transform_all(batches):
+        """Many short series at once; a series that may go on in the next batch waits for it."""
+        waiting = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            waiting.append(batch)
+            if not any(differ(waiting[0][key][:1], batch[key][-1:]).any() for key in keys):
+                continue
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            starts = series_starts(table)
+            yield from transform(table.slice(0, starts[-1]), starts[:-1]).to_batches()
+            waiting = table.slice(starts[-1]).to_batches()
+        if waiting:
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            yield from transform(table, series_starts(table)).to_batches()
+
+    whole = (series.filter(F.col("n") <= longest_whole).select(*keys, "pos", "x").repartition(*keys)
+             .sortWithinPartitions(*keys, "pos").mapInArrow(transform_all, schema))
     long = series.filter(F.col("n") > longest_whole)
     return whole if long.isEmpty() else whole.unionByName(_long_spectrum(long, keys))

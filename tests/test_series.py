@@ -186,6 +186,22 @@ def test_spectrum_moments_cover_all_frequencies(long):
             assert _eq(got[k]["fft_aggregated_centroid"], (np.arange(len(weights)) * weights).sum() / weights.sum())
 
 
+def test_spectrum_of_series_that_go_on_in_the_next_batch(spark):
+    from scoreloom.operators.spectrum import spectrum
+    rng = np.random.default_rng(3)
+    series = {(uid, v): rng.normal(size=n) for uid, n in ((1, 25), (2, 1), (3, 10), (4, 31), (5, 2)) for v in "ab"}
+    rows = [(*key, len(x), pos, float(v)) for key, x in series.items() for pos, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "uid long, variable string, n long, pos long, x double").coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 10)
+    try:
+        found = {(r.uid, r.variable, r.k): complex(r.re, r.im) for r in spectrum(table, ["uid", "variable"]).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert found == {(*key, k): pytest.approx(v) for key, x in series.items() for k, v in enumerate(np.fft.rfft(x))}
+
+
 def test_peaks_do_not_depend_on_blocks(spark):
     rng = np.random.default_rng(9)
     rows = [(uid, i, float(v)) for uid, n in ((1, 700), (2, 64), (3, 65), (4, 1)) for i, v in enumerate(rng.integers(0, 99, n))]
