@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.tables import read_table
-from .grouping import may_match
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 WINDOW = 5
@@ -201,12 +200,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their columns unchanged.
 
-    Cutoffs are certified on all labelled documents first, which alone are
-    measured for that; each document is then judged where it is read, so texts
-    are never shuffled.
+    Each document is measured once, where it is read, and written with its
+    measures: certifying the cutoffs and judging by them both read that, so
+    texts are never shuffled.
     """
     own = [F.col(f"_row.`{c}`").alias(c) for c in docs.columns]
-    labelled, _ = may_match(_needed(docs), labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)), ["doc_id"])
-    cutoffs = certified_cutoffs(measure(labelled).drop("text"), labels)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "lang", "text")
-    return judge(measure(rows), cutoffs).filter("kept").select(*own)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "lang", "text")
+    measured = cut_lineage(measure(rows).drop("text"))
+    return judge(measured, certified_cutoffs(measured, labels)).filter("kept").select(*own)

@@ -222,6 +222,17 @@ def test_binomial_tail_is_exact(spark):
         assert r.p == pytest.approx(exact if r.k < r.n * 0.05 else 1.0, rel=1e-9)
 
 
+def test_each_document_is_measured_once(spark, monkeypatch):
+    measured = []
+    measure = quality_rules.measure
+    monkeypatch.setattr(quality_rules, "measure", lambda docs: measured.append(docs) or measure(docs))
+    docs = spark.createDataFrame([(1, "en", "one two three four five six seven eight nine ten eleven"), (2, "en", "short")],
+                                 "doc_id long, lang string, text string")
+    kept = quality_rules.keep_good(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert [r.doc_id for r in kept.collect()] == [1] and kept.columns == docs.columns
+    assert len(measured) == 1
+
+
 def test_rules_reject_junk_and_keep_good_documents(spark):
     """Made-up rows: 12,000 ordinary texts and 300 full of bars, all labelled."""
     rows = spark.range(12_300).select(
