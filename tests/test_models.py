@@ -7,6 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
 from scoreloom.operators import models as M
+from scoreloom.operators import projection
 from scoreloom.operators.evaluation import auc_exact
 from scoreloom.operators.projection import exact_knn
 from scoreloom.plans import models as P
@@ -87,6 +88,20 @@ def test_exact_knn_matches_brute_force(spark):
                 assert math.isclose(got[(i, rank)][1], d, abs_tol=1e-9)
 
 
+def test_knn_sends_a_vector_once_for_many_clusters(spark, monkeypatch):
+    searched = []
+    search = projection._search
+    monkeypatch.setattr(projection, "_search", lambda queries, *rest: searched.append(queries) or search(queries, *rest))
+    # Vectors without clusters: each has to be compared with nearly all others.
+    points = np.random.default_rng(5).normal(size=(400, 16))
+    df = spark.createDataFrame([(i, list(map(float, p))) for i, p in enumerate(points)], "id long, v array<double>")
+    rows = exact_knn(df, "id", "v", 3, clusters=40).collect()
+    gaps = ((points[:, None] - points[None]) ** 2).sum(-1) + np.diag([np.inf] * 400)
+    assert {(r.id, r["rank"], r.neighbour) for r in rows} == {
+        (i, rank, j) for i, row in enumerate(gaps) for rank, j in enumerate(np.argsort(row)[:3].tolist(), start=1)}
+    assert searched[-1].count() == 400
+
+
 def test_random_fourier_matches_numpy(spark):
     df = spark.createDataFrame([(1, 0.5, -1.0), (2, 0.0, 0.0), (3, 2.0, 1.5)], "id long, a double, b double")
     out = {r["id"]: r["z"] for r in M.random_fourier(df, ["a", "b"], 16, 0.5, seed=3)
