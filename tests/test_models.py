@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 
 from scoreloom.operators import models as M
 from scoreloom.operators import projection
@@ -225,6 +226,25 @@ def test_selectors_find_the_informative_feature(spark):
     assert [f for f, _, keep in M.tree_importance_selection(train, ["a", "b", "c"]) if keep] == ["a"]
 
 
+def test_stepwise_candidates_share_their_passes(spark, monkeypatch):
+    passes = []
+    sums = M._logistic_sums
+    monkeypatch.setattr(M, "_logistic_sums", lambda data, models: passes.append(len(models)) or sums(data, models))
+    # Made-up rows: the label depends on a and b; d repeats a.
+    rng = np.random.default_rng(8)
+    values = rng.normal(size=(600, 3))
+    rows = [(*map(float, v), float(v[0]), float(v[0] - v[1] + e > 0)) for v, e in zip(values, rng.logistic(size=600))]
+    train = spark.createDataFrame(rows, "a double, b double, c double, d double, label double").cache()
+    selected, history = M.stepwise_aic(train, ["a", "b", "c", "d"])
+    chosen = []
+    for _, action, feature, aic in history:
+        chosen = [*chosen, feature] if action == "add" else [f for f in chosen if f != feature]
+        exact = GeneralizedLinearRegression(family="binomial", labelCol="label").fit(M.assemble(train, chosen)).summary.aic
+        assert math.isclose(aic, exact, rel_tol=1e-7)
+    assert chosen == selected and {"a", "b"} <= {*selected, "a" if "d" in selected else "b"} and max(passes) == 4
+    assert len(passes) <= 8 * (len(history) + 2)
+
+
 @pytest.mark.parametrize("job", [P.svm_linear, P.tree_classifier, P.gbt_classifier, P.forest_classifier, P.boost_light,
                                  P.mlp_classifier])
 def test_classifiers_rank_unseen_applications(spark, data_root, job):
