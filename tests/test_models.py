@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
 
 from scoreloom.operators import models as M
 from scoreloom.operators import projection
@@ -245,6 +246,26 @@ def test_stepwise_candidates_share_their_passes(spark, monkeypatch):
     assert len(passes) <= 8 * (len(history) + 2)
 
 
+def test_metrics_score_each_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(x):
+        scored.add(1)
+        return x / 100
+
+    rows = spark.range(100).select(F.when(F.col("id") < 60, "train").otherwise("valid").alias("sample_set"),
+                                   (F.col("id") % 3 == 0).cast("double").alias("label"), score("id").alias("p"))
+    found = M.metrics_by_set(rows.withColumn("prediction", (F.col("p") > 0.5).cast("double")))
+    assert [(name, n) for name, n, _, _ in found] == [("train", 60), ("valid", 40)]
+    ids = np.arange(100)
+    for (_, _, auc, accuracy), part in zip(found, (ids < 60, ids >= 60)):
+        good, bad = ids[part & (ids % 3 == 0)], ids[part & (ids % 3 > 0)]
+        assert math.isclose(auc, (good[:, None] > bad[None]).mean())
+        assert math.isclose(accuracy, ((ids > 50) == (ids % 3 == 0))[part].mean())
+    assert scored.value == 100
+
+
 @pytest.mark.parametrize("job", [P.svm_linear, P.tree_classifier, P.gbt_classifier, P.forest_classifier, P.boost_light,
                                  P.mlp_classifier])
 def test_classifiers_rank_unseen_applications(spark, data_root, job):
