@@ -47,6 +47,7 @@ def test_margins_by_round_reproduce_model_and_auc(spark, small_labelled):
     for k in range(1, 7):
         part = margins[margins["round"] == k]
         assert math.isclose(aucs[k - 1], brute_auc(list(part["margin"]), list(part["label"])), rel_tol=1e-12)
+    assert M.auc_by_round(model, small_labelled, "id", range_rows=20) == aucs
 
 
 def test_grouped_auc_matches_single(spark):
@@ -180,6 +181,27 @@ def test_doubling_early_stop_equals_one_long_fit(spark, small_labelled, sampled)
     assert M.evaluate_param_maps(train, valid, [params], 60, 5, "id") == [(rounds, aucs[rounds - 1])]
 
 
+def test_early_stopped_trees_are_those_of_a_fit_of_as_many_rounds(spark, small_labelled):
+    train, valid = small_labelled.where("id % 3 <> 0"), small_labelled.where("id % 3 = 0")
+    params = dict(stepSize=0.3, maxDepth=2, seed=1)
+    fits = []
+
+    class Counted(M.GBTClassifier):
+        def fit(self, *args):
+            fits.append(self.getMaxIter())
+            return super().fit(*args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(M, "GBTClassifier", Counted)
+        model, rounds, _ = M.early_stopped_gbt(train, valid, 60, 5, "id", first_fit=8, **params)
+    assert fits == [8 << i for i in range(len(fits))]  # the last fit is cut, not repeated
+    direct = M.gbt(maxIter=rounds, **params).fit(train)
+    assert rounds < fits[-1] and model.toDebugString.split("\n")[1:] == direct.toDebugString.split("\n")[1:]
+    assert list(model.treeWeights) == list(direct.treeWeights)
+    scores = [m.transform(valid).orderBy("id").select("prediction", "probability").collect() for m in (model, direct)]
+    assert scores[0] == scores[1]
+
+
 def test_saved_leaf_encoder_covers_new_orders(spark, data_root):
     rows = P.leaf_encoder_apply(spark, os.path.join(data_root, "sf0.01"), trees=8).collect()
     fitted = [r.leaves for r in rows if not r.is_new]
