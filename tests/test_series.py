@@ -243,3 +243,18 @@ def test_corridor_changes_match_a_loop(long):
         d = np.array([x[i + 1] - x[i] for i in range(len(x) - 1) if inside[i] and inside[i + 1]])
         want = (len(d), d.mean(), d.var(), abs(d).mean(), abs(d).var()) if len(d) else (0,) * 5
         assert all(_eq(g, w) for g, w in zip(tuple(r)[-5:], want)), (uid, a, b)
+
+
+def test_lag_sums_of_a_batch_keep_to_their_block_and_known_values(spark):
+    xs = {1: ([1.0, None, 3.0, 4.0], [5.0, 6.0]), 2: ([2.0, 7.0], []), 3: ([None], [])}
+    blocks = spark.createDataFrame([(u, "x", 6, 1.0, 2.0, own, own + later) for u, (own, later) in xs.items()],
+                                   "uid long, variable string, n long, v double, mu double, xs array<double>, ahead array<double>")
+    for r in S._lag_sums(blocks.coalesce(1), (1,), 3).collect():
+        own, later = xs[r.uid]
+        ahead = own + later + [None] * 4
+        for k in (1, 2, 3):
+            pairs = [(ahead[i], ahead[i + k]) for i in range(len(own))]
+            assert r.products[k - 1] == sum((a - 2) * (b - 2) for a, b in pairs if None not in (a, b))
+        triples = [t for i in range(len(own)) if None not in (t := ahead[i:i + 3])]
+        assert r.counts == [len(triples)] * 2
+        assert r.sums == [sum(x * y * z for x, y, z in triples), sum(z * z * y - y * x * x for x, y, z in triples)]
