@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..functions.time import completed_years, gap_days, parse_birthday
 from .sequence import running_aggregates
-from .skew import salted_join
 
 MANUAL_FEATURES = ["f_age", "f_history_order_num", "f_overdue_num",
                    "f_max_overdue_days", "f_mean_overdue_days"]
@@ -167,12 +166,14 @@ def lookback_features(orders: DataFrame, requests: DataFrame, features: list[Loo
                       key: str = "uid", as_of: str = "back_time", time_col: str = "create_time") -> DataFrame:
     """(request key, features): aggregates over (as-of time - days, as-of time] for every request.
 
-    A window is made of whole days and of parts of its first and last day. Parts
-    are running aggregates within a day, read off at marks put between the
-    orders; whole days come from one row per customer and day. So no order is
-    copied, however many requests a customer has, and at any time of day, and no
-    task holds more than a customer's day or a customer's list of days. Windows
-    without a value give NULL for every function.
+    A window is made of whole days and of parts of its first and last day. Marks
+    put between the orders cut such days into parts, and running aggregates over
+    parts are read off at the marks; whole days come from one row per customer
+    and day. So no order is copied, however many requests a customer has, and at
+    any time of day, and no task holds more than a customer's day or a customer's
+    list of days. Orders are sorted and shuffled as they are; only parts and days
+    have a column per aggregate. Windows without a value give NULL for every
+    function.
     """
     # The aggregates to run; features and window lengths share equal ones.
     slots: dict[str, list[str]] = {"sum": [], "max": []}
@@ -198,8 +199,7 @@ def lookback_features(orders: DataFrame, requests: DataFrame, features: list[Loo
     found = [feature(f).alias(f.name) for f in features]
     values = {f"_{kind}{i}": value for kind in slots for i, value in enumerate(slots[kind])}
     aggregate = {name: F.sum if name.startswith("_sum") else F.max for name in values}
-    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
-    priced = orders.select(key, micros.alias("_t"), *[F.expr(value).alias(name) for name, value in values.items()])
+    timed_orders = orders.where(F.col(key).isNotNull()).withColumn("_t", F.unix_micros(F.col(time_col).cast("timestamp")))
     day = F.floor(F.col("_t") / F.lit(_DAY)).alias("_day")
     times = requests.where(F.col(as_of).isNotNull() & F.col(key).isNotNull()).select(
         key, F.unix_micros(F.col(as_of).cast("timestamp")).alias("_asof")).distinct()
@@ -207,28 +207,33 @@ def lookback_features(orders: DataFrame, requests: DataFrame, features: list[Loo
     lengths = sorted({f.days for f in features})
     marks = times.select(key, "_asof", F.explode(F.array(*map(F.lit, [0, *lengths]))).alias("_back")).withColumn(
         "_t", F.col("_asof") - F.col("_back") * F.lit(_DAY))
-    stream = priced.unionByName(marks, allowMissingColumns=True).withColumn("_day", day)
-    # Marks stand behind the orders of their own time.
-    up = Window.partitionBy(key, "_day").orderBy("_t", F.col("_back").isNotNull())
-    down = Window.partitionBy(key, "_day").orderBy(F.desc("_t"), F.col("_back").isNull())
-    so_far = lambda order: order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = stream.select(key, "_asof", "_back", *[
-        F.when(F.col("_back") == 0, aggregate[name](name).over(so_far(up)))
-        .otherwise(aggregate[name](name).over(so_far(down))).alias(name) for name in values]).where("_back IS NOT NULL")
-
-    daily = priced.groupBy(key, day).agg(*[aggregate[name](name).alias(name) for name in values])
+    stream = timed_orders.unionByName(marks, allowMissingColumns=True).withColumn("_day", day)
+    # A part is a mark and the orders up to the next one. Marks stand behind the orders of their own time.
+    in_day = Window.partitionBy(key, "_day").orderBy("_t", F.col("_back").isNotNull())
+    marked = F.count("_back")
+    parts = (stream.withColumns({"_part": marked.over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                                 "_marks": marked.over(in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+             .where("_marks > 0").groupBy(key, "_day", "_part").agg(
+                 F.max("_asof").alias("_asof"), F.max("_back").alias("_back"),
+                 *[aggregate[name](F.when(F.col("_asof").isNull(), F.expr(value))).alias(name) for name, value in values.items()]))
+    before = Window.partitionBy(key, "_day").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(key, "_day").orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_marks = parts.select(key, "_asof", "_back", *[
+        F.when(F.col("_back") == 0, aggregate[name](name).over(before))
+        .otherwise(aggregate[name](name).over(after)).alias(name) for name in values]).where("_back IS NOT NULL")
+
+    daily = timed_orders.groupBy(key, day).agg(*[aggregate[name](F.expr(value)).alias(name) for name, value in values.items()])
     days = daily.unionByName(times.withColumn("_day", F.floor(F.col("_asof") / F.lit(_DAY))), allowMissingColumns=True)
     between = Window.partitionBy(key).orderBy("_day")
     whole = days.select(key, "_asof", *[
         aggregate[name](name).over(between.rangeBetween(1 - length, -1)).alias(column)
         for column, (name, length) in used.items()]).where("_asof IS NOT NULL")
 
-    totals = parts.unionByName(whole, allowMissingColumns=True).groupBy(key, "_asof").agg(*[
+    totals = at_marks.unionByName(whole, allowMissingColumns=True).groupBy(key, "_asof").agg(*[
         aggregate[name](F.when(F.col("_back").isNull(), F.col(column)).when(F.col("_back").isin(0, length), F.col(name)))
         .alias(column) for column, (name, length) in used.items()])
     timed = requests.select(request_key, key, F.unix_micros(F.col(as_of).cast("timestamp")).alias("_asof"))
-    return salted_join(timed, totals.select(key, "_asof", *found), [key, "_asof"], spread_by=[request_key]).select(
-        request_key, *[f.name for f in features])
+    return timed.join(totals.select(key, "_asof", *found), [key, "_asof"]).select(request_key, *[f.name for f in features])
 
 
 def window_features_as_of(orders: DataFrame, requests: DataFrame, request_key: str = "request_id",

@@ -218,6 +218,17 @@ def test_lookback_windows_at_any_time_of_day(spark):
             assert (got[request_id][f.name] if request_id in got else None) == pytest.approx(want)
 
 
+def test_lookback_shuffles_no_copies_and_sorts_no_raw_orders(spark, data_root, capsys):
+    from scoreloom.operators.history import Lookback, lookback_features
+    from scoreloom.sources.orders import clean_orders
+    read = lambda name: spark.read.parquet(os.path.join(data_root, "odd", f"{name}.parquet"))
+    features = [Lookback("amount", 30, "sum", "application_amount", "is_weekend = 1")]
+    lookback_features(clean_orders(read("order_log")), read("score_requests"), features).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan
+    assert "_salt" not in plan and "SortAggregate" not in plan and "birthday" not in plan
+
+
 def test_request_scores_follow_the_features(spark, data_root):
     from scoreloom.plans import requests as R
     base = os.path.join(data_root, "odd")
