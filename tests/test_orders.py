@@ -229,6 +229,15 @@ def test_lookback_shuffles_no_copies_and_sorts_no_raw_orders(spark, data_root, c
     assert "_salt" not in plan and "SortAggregate" not in plan and "birthday" not in plan
 
 
+def test_tasks_that_read_the_order_log_collect_no_orders(spark, data_root, capsys):
+    from scoreloom.sources.orders import clean_orders, latest_versions
+    log = spark.read.parquet(os.path.join(data_root, "odd", "order_log.parquet"))
+    for choose in (clean_orders, latest_versions):
+        choose(log).explain()
+        reading = capsys.readouterr().out.split("Exchange hashpartitioning(order_no")[1]
+        assert "Scan" in reading and "Aggregate" not in reading and "Sort" not in reading
+
+
 def test_request_scores_follow_the_features(spark, data_root):
     from scoreloom.plans import requests as R
     base = os.path.join(data_root, "odd")
