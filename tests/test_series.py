@@ -245,6 +245,21 @@ def test_corridor_changes_match_a_loop(long):
         assert all(_eq(g, w) for g, w in zip(tuple(r)[-5:], want)), (uid, a, b)
 
 
+def test_corridor_changes_of_a_long_series_with_gaps(spark, capsys):
+    from scoreloom.operators.quantiles import section_bounds
+    rng = np.random.default_rng(4)
+    x = [None if rng.random() < 0.1 else float(v) for v in rng.integers(0, 50, 700)]
+    long = spark.createDataFrame([(1, "v", i, len(x), v) for i, v in enumerate(x)], "uid long, variable string, pos long, n long, x double")
+    places = sorted(v for v in x if v is not None)
+    for r in S.corridor_changes(long).collect():
+        low, high = places[-(-r.a * (len(places) - 1) // 5)], places[r.b * (len(places) - 1) // 5]
+        d = [w - v for v, w in zip(x, x[1:]) if None not in (v, w) and low <= min(v, w) and max(v, w) <= high]
+        assert r.changes == len(d) and _eq(r.mean_change, np.mean(d)) and _eq(r.var_abs_change, np.var(np.abs(d)))
+    section_bounds(long, ["uid", "variable"], "x", 5).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Generate" not in plan and "_salt" not in plan  # no copies of values or of totals
+
+
 def test_lag_sums_of_a_batch_keep_to_their_block_and_known_values(spark):
     xs = {1: ([1.0, None, 3.0, 4.0], [5.0, 6.0]), 2: ([2.0, 7.0], []), 3: ([None], [])}
     blocks = spark.createDataFrame([(u, "x", 6, 1.0, 2.0, own, own + later) for u, (own, later) in xs.items()],
